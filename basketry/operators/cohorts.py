@@ -31,17 +31,20 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
-def cohort_activity(clean: DataFrame) -> DataFrame:
+def cohort_activity(clean: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
     """Each distinct (customer, invoice, month) tagged with cohort month and period.
 
     invoice_no is not output, so two invoices in one month give two equal rows.
-    The cohort lookup is an equi-join on customer; AQE broadcasts it when the
-    runtime size allows and splits skewed partitions otherwise.
+    `cohorts` (customer_id, cohort_month), e.g. from a stored profile, is
+    derived from the lines when not given. The cohort lookup is an equi-join on
+    customer; AQE broadcasts it when the runtime size allows and splits skewed
+    partitions otherwise.
     """
     invoice_months = clean.select(
         "customer_id", "invoice_no", month_start(F.col("invoice_date")).alias("order_month")
     ).distinct()
-    return invoice_months.join(customer_cohorts(clean), "customer_id").select(
+    cohorts = customer_cohorts(clean) if cohorts is None else cohorts.select("customer_id", "cohort_month")
+    return invoice_months.join(cohorts, "customer_id").select(
         "customer_id",
         "cohort_month",
         "order_month",
@@ -135,13 +138,12 @@ def retention_matrix(retention: DataFrame, periods: int = 13) -> DataFrame:
 
 
 def cohort_retention_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Retention with HyperLogLog++ distinct counts (mergeable sketches, no distinct shuffle)."""
-    tagged = clean.select(
-        "customer_id", month_start(F.col("invoice_date")).alias("order_month")
-    ).join(customer_cohorts(clean), "customer_id")
-    tagged = tagged.where(F.col("cohort_month").isNotNull()).withColumn(
-        "period_number", months_between_starts(F.col("cohort_month"), F.col("order_month"))
-    )
+    """Retention with HyperLogLog++ distinct counts: per-task sketches merged per cohort.
+
+    Customer-months (at most one row per customer and month) feed the
+    sketches, so neither count needs an exact distinct shuffle.
+    """
+    tagged = customer_months(clean)
     active = tagged.groupBy("cohort_month", "period_number").agg(
         F.approx_count_distinct("customer_id", rsd).alias("active_customers")
     )

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import month_ends
 from basketry.operators import campaigns as camp
+from basketry.operators import churn as ch
 from basketry.operators import cohorts as coh
 from basketry.operators import customers as cust
 from basketry.operators import reports as rep
 from basketry.operators import rfm
 from basketry.operators import snapshots as snap
 from basketry.operators import staging as stg
+from basketry.plans import jobs
 from basketry.plans.settings import DEFAULT, RetailSettings
-from basketry.sources.tables import read_table
+from basketry.session import scratch_folder
+from basketry.sources import workbooks as wb
+from basketry.sources.tables import TableStore, read_table
 
 
 # ---------------------------------------------------------------------------
@@ -239,3 +243,151 @@ def churn_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.groupBy("is_churned", "returned").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers")
     )
+
+
+# ---------------------------------------------------------------------------
+# Workbooks, load and marts jobs (outputs go to a fresh folder under the
+# session's shared checkpoint folder)
+# ---------------------------------------------------------------------------
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, scratch_folder(spark, purpose))
+
+
+def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sheet_rows")
+
+
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wb.read_workbooks(sheet_rows(spark, data_dir))
+
+
+def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.ingest_workbooks(sheet_rows(spark, data_dir), _store(spark, "ingest"))
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_staging(
+        raw_lines(spark, data_dir), sheet_rows(spark, data_dir), _store(spark, "staging")
+    )
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.build_marts(staged_lines(spark, data_dir), _store(spark, "marts"))
+
+
+# ---------------------------------------------------------------------------
+# Churn model
+# ---------------------------------------------------------------------------
+def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.churn_features(rfm_segments(spark, data_dir))
+
+
+def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.churn_rate(churn_features(spark, data_dir))
+
+
+def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.feature_matrix(churn_features(spark, data_dir))
+
+
+def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ch.stratified_split(churn_features(spark, data_dir), DEFAULT.test_fraction, DEFAULT.seed)
+
+
+def churn_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = churn_feature_matrix(spark, data_dir)
+    return ch.standardise(matrix, ch.scaler_stats(matrix))
+
+
+def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = ch.fit_churn_model(churn_features(spark, data_dir), DEFAULT.inverse_regularisation)
+    return ch.coefficients_table(spark, fitted)
+
+
+_churn_runs: dict[tuple[int, str], tuple[jobs.ChurnRun, TableStore, DataFrame]] = {}
+
+
+def _churn_run(spark: SparkSession, data_dir: str) -> tuple[jobs.ChurnRun, TableStore, DataFrame]:
+    """Train once per session and input folder; later churn reports reuse the stored run."""
+    key = (id(spark), data_dir)
+    if key not in _churn_runs:
+        store = _store(spark, "churn")
+        features = store.replace(churn_features(spark, data_dir), "churn_features")
+        _churn_runs[key] = (jobs.train_and_score_churn(features, store), store, features)
+    return _churn_runs[key]
+
+
+def train_and_score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _churn_run(spark, data_dir)[0].predictions
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, store, features = _churn_run(spark, data_dir)
+    return jobs.score_with_saved_model(features, store)
+
+
+def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _churn_run(spark, data_dir)[1].read("churn_feature_importance")
+
+
+def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _churn_run(spark, data_dir)[1].read("churn_classification_report")
+
+
+def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _churn_run(spark, data_dir)[1].read("churn_roc_auc")
+
+
+def churn_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, store, _ = _churn_run(spark, data_dir)
+    split = store.read("churn_split")
+    test = run.predictions.join(split.where(F.col("is_test")).select("customer_id"), "customer_id")
+    bins = 1000
+    auc = ch.roc_auc(test, bins=bins)
+    return spark.createDataFrame(
+        [(auc, test.count(), bins)], "auc double, test_rows bigint, bins bigint"
+    )
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions = _churn_run(spark, data_dir)[0].predictions
+    return rfm_segments(spark, data_dir).join(predictions, "customer_id").select(
+        "customer_id", "monetary", "frequency", "segment", "churn_probability", "churn_predicted"
+    )
+
+
+def churn_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the profile at the backtest day and score who then stayed away for 90 days."""
+    day, horizon = DEFAULT.label_backtest_day, DEFAULT.label_horizon_days
+    lines = clean(spark, data_dir)
+    prof = cust.customer_profile(cust.lines_up_to(lines, day), day, DEFAULT.churn_days)
+    segments = rfm.rfm_segments(rfm.score_customers(prof, DEFAULT.tiles, DEFAULT.weights))
+    outcomes = snap.churn_label_outcomes(lines, day, horizon, DEFAULT.churn_days).select(
+        "customer_id", (~F.col("returned")).alias("lapsed")
+    )
+    features = ch.churn_features(segments.join(outcomes, "customer_id"), label=F.col("lapsed"))
+    store = _store(spark, "churn-backtest")
+    features = store.replace(features, "backtest_features")
+    split = store.replace(
+        ch.stratified_split(features, DEFAULT.test_fraction, DEFAULT.seed), "backtest_split"
+    )
+    labelled = features.join(split.select("customer_id", "is_test"), "customer_id")
+    fitted = ch.fit_churn_model(labelled.where(~F.col("is_test")), DEFAULT.inverse_regularisation)
+    test_scored = ch.predict(fitted.model, labelled.where(F.col("is_test")).drop("is_test"))
+    auc = ch.roc_auc(test_scored)
+    summary = features.agg(
+        F.count(F.lit(1)).alias("customers"), F.avg(F.col("label").cast("double")).alias("lapsed_rate")
+    ).first()
+    test_rows = split.where(F.col("is_test")).count()
+    return spark.createDataFrame(
+        [(summary["customers"], test_rows, summary["lapsed_rate"], auc)],
+        "customers bigint, test_rows bigint, lapsed_rate double, auc double",
+    )
+
+
+def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, store, _ = _churn_run(spark, data_dir)
+    marts = _store(spark, "export-marts")
+    jobs.build_marts(staged_lines(spark, data_dir), marts)
+    marts.write(run.predictions, "churn_predictions")
+    return jobs.export_dashboard_tables(marts, _store(spark, "exports"))

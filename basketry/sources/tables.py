@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,16 +61,34 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Publish `df` as the new version of `name`; returns the version folder."""
+    def new_version_path(self, name: str) -> str:
+        """A fresh, unused version folder for `name` (not yet committed)."""
         version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.root}/{name}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        return f"{self.root}/{name}/{version}"
+
+    def write_with(self, write: Callable[[str], None], name: str) -> str:
+        """Publish a new version of `name` with a custom Spark writer called on its folder."""
+        target = self.new_version_path(name)
+        write(target)
         return target
 
+    def mark_committed(self, path: str) -> None:
+        """Create the commit marker of a version folder written by a non-DataFrame writer."""
+        fs, p = self._fs_path(f"{path}/_SUCCESS")
+        if not fs.exists(p):
+            fs.create(p, False).close()
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Publish `df` as the new version of `name` in Parquet; returns the version folder."""
+
+        def parquet(path: str) -> None:
+            writer = df.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+
+        return self.write_with(parquet, name)
+
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write a new version and return a DataFrame reading exactly that version."""
         return self.spark.read.parquet(self.write(df, name))
