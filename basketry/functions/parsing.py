@@ -54,7 +54,7 @@ def strip_space(c: Column) -> Column:
 def parse_quantity(text: Column) -> Column:
     """Integer quantity from text such as '6', ' -3 ' or '6.0'; NULL otherwise."""
     t = strip_space(null_na(text))
-    whole = F.concat(F.regexp_extract(t, _INTEGER_TEXT, 1), F.regexp_extract(t, _INTEGER_TEXT, 2))
+    whole = F.regexp_replace(t, _INTEGER_TEXT, "$1$2")
     return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
 
 
@@ -67,29 +67,24 @@ def parse_price(text: Column) -> Column:
 def parse_invoice_date(text: Column) -> Column:
     """Zone-free timestamp from 'M/d/yyyy H:mm' or 'yyyy-MM-dd HH:mm:ss'.
 
-    Impossible calendar values ('2/30/2024 8:26', '31/12/2024 10:00') and any
-    other text give NULL.
+    The shape is checked with one anchored pattern per format and the numbers
+    are taken from a single split on non-digits. Impossible calendar values
+    ('2/30/2024 8:26', '31/12/2024 10:00') and any other text give NULL.
     """
     t = null_na(text)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(t, pattern, idx).try_cast("int")
-
-    def build(pattern: str, y: int, mo: int, d: int, h: int, mi: int, s: int | None) -> Column:
-        hour, minute = part(pattern, h), part(pattern, mi)
-        second = part(pattern, s) if s else F.lit(0)
-        ok = t.rlike(pattern) & (hour < 24) & (minute < 60) & (second < 60)
-        return F.when(
-            ok,
-            F.try_make_timestamp_ntz(
-                part(pattern, y), part(pattern, mo), part(pattern, d), hour, minute, second
-            ),
-        )
-
-    return F.coalesce(
-        build(_US_MINUTES, 3, 1, 2, 4, 5, None),
-        build(_ISO_SECONDS, 1, 2, 3, 4, 5, 6),
-    )
+    us, iso = t.rlike(_US_MINUTES), t.rlike(_ISO_SECONDS)
+    parts = F.split(t, "[^0-9]+")
+
+    def num(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    year = F.when(us, num(3)).otherwise(num(1))
+    month = F.when(us, num(1)).otherwise(num(2))
+    day = F.when(us, num(2)).otherwise(num(3))
+    hour, minute = num(4), num(5)
+    second = F.when(us, F.lit(0)).otherwise(num(6))
+    ok = (us | iso) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def clean_customer_id(text: Column) -> Column:

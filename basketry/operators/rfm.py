@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.ranking import exact_ntile
+from basketry.session import ensure_checkpointing
 
 SCORE_COLUMNS = [
     "customer_id",
@@ -95,7 +96,11 @@ def score_customers(
     `within`, tiles are computed separately per group (e.g. per snapshot day).
     """
     cid = F.col("customer_id").asc()
-    scored = exact_ntile(profile, [F.col("recency_days").desc_nulls_last(), cid], tiles, "r_score", within)
+    # Materialise the input once: range partitioning samples it before the
+    # shuffle, which would otherwise recompute the whole profile aggregate.
+    ensure_checkpointing(profile.sparkSession)
+    base = profile.checkpoint(eager=True)
+    scored = exact_ntile(base, [F.col("recency_days").desc_nulls_last(), cid], tiles, "r_score", within)
     scored = exact_ntile(scored, [F.col("frequency").asc_nulls_last(), cid], tiles, "f_score", within)
     scored = exact_ntile(scored, [F.col("monetary").asc_nulls_last(), cid], tiles, "m_score", within)
     return scored.select("*", *_cell_and_score(weights))

@@ -24,6 +24,7 @@ from basketry.functions.parsing import (
     unparseable,
 )
 from basketry.functions.quality import is_clean_line, quality_status
+from basketry.sources.tables import spread
 
 # Lineage columns an export delivery carries next to the eight raw columns.
 DELIVERY_KEYS = ["source_file", "loaded_at", "line_no"]
@@ -60,6 +61,7 @@ def normalise_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     Columns listed in `keep` (lineage such as source_file) pass through first.
     """
     require_raw_columns(raw)
+    raw = spread(raw)
     parsed = {
         "invoice_no": null_na(F.col("InvoiceNo")),
         "stock_code": null_na(F.col("StockCode")),
@@ -79,6 +81,7 @@ def quarantine_bad_lines(raw: DataFrame, keys: list[str] = DELIVERY_KEYS) -> Dat
     bad_fields lists the failing raw field names in that order, comma-joined.
     NA tokens and NULLs are missing values, not failures.
     """
+    raw = spread(raw)
     checks = [
         ("Quantity", parse_quantity(F.col("Quantity"))),
         ("InvoiceDate", parse_invoice_date(F.col("InvoiceDate"))),

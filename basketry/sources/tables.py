@@ -21,6 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than cores.
+
+    Row-wise parsing runs in the scan's tasks; a folder of large files already
+    has many splits and is returned unchanged, while a single small file would
+    otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop file system)."""
 
