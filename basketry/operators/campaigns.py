@@ -52,7 +52,7 @@ class Window2:
         return cls(as_date(pre[0]), as_date(pre[1]), as_date(post[0]), as_date(post[1]))
 
 
-def _in_window(ts: Column, start: dt.date, end: dt.date, whole_end_day: bool) -> Column:
+def in_window(ts: Column, start: dt.date, end: dt.date, whole_end_day: bool) -> Column:
     """start 00:00 <= ts, and ts <= end 00:00 (dates mean midnight) or ts < end+1 00:00."""
     if whole_end_day:
         return (ts >= midnight(start)) & (ts < midnight(end + dt.timedelta(days=1)))
@@ -63,7 +63,7 @@ def _rounded(amount: Column) -> Column:
     return F.round(F.coalesce(amount, F.lit(0).cast("decimal(38,4)")), 2)
 
 
-def _uplift_from_sides(agg: DataFrame, keys: list[str]) -> DataFrame:
+def uplift_from_sides(agg: DataFrame, keys: list[str]) -> DataFrame:
     """Finish conditional aggregates into the uplift columns, keeping exact decimals.
 
     Adds pre_revenue_exact, post_revenue_exact and revenue_uplift_exact
@@ -104,14 +104,14 @@ def _side_aggregates(in_pre: Column, in_post: Column) -> list[Column]:
 def campaign_uplift_exact(clean: DataFrame, windows: Window2, whole_end_day: bool = False) -> DataFrame:
     """Uplift per customer active in either window, with exact decimal uplift kept."""
     ts = F.col("invoice_date")
-    in_pre = _in_window(ts, windows.pre_start, windows.pre_end, whole_end_day)
-    in_post = _in_window(ts, windows.post_start, windows.post_end, whole_end_day)
+    in_pre = in_window(ts, windows.pre_start, windows.pre_end, whole_end_day)
+    in_post = in_window(ts, windows.post_start, windows.post_end, whole_end_day)
     agg = (
         clean.where(in_pre | in_post)
         .groupBy("customer_id")
         .agg(*_side_aggregates(in_pre, in_post))
     )
-    return _uplift_from_sides(agg, ["customer_id"])
+    return uplift_from_sides(agg, ["customer_id"])
 
 
 def campaign_uplift(clean: DataFrame, windows: Window2, whole_end_day: bool = False) -> DataFrame:
@@ -168,7 +168,7 @@ def campaign_uplift_by_campaign(
     )
     in_pre, in_post = F.col("side") == "pre", F.col("side") == "post"
     agg = hits.groupBy("campaign_id", "customer_id").agg(*_side_aggregates(in_pre, in_post))
-    return _uplift_from_sides(agg, ["campaign_id", "customer_id"]).select(
+    return uplift_from_sides(agg, ["campaign_id", "customer_id"]).select(
         "campaign_id", *UPLIFT_COLUMNS
     )
 

@@ -31,18 +31,22 @@ def customer_cohorts(clean: DataFrame) -> DataFrame:
     )
 
 
-def cohort_activity(clean: DataFrame, cohorts: DataFrame | None = None) -> DataFrame:
+def cohort_activity(
+    clean: DataFrame | None, cohorts: DataFrame | None = None, invoice_months: DataFrame | None = None
+) -> DataFrame:
     """Each distinct (customer, invoice, month) tagged with cohort month and period.
 
     invoice_no is not output, so two invoices in one month give two equal rows.
     `cohorts` (customer_id, cohort_month), e.g. from a stored profile, is
-    derived from the lines when not given. The cohort lookup is an equi-join on
+    derived from the lines when not given, as are the distinct (customer_id,
+    invoice_no, order_month) rows `invoice_months`. The cohort lookup is an equi-join on
     customer; AQE broadcasts it when the runtime size allows and splits skewed
     partitions otherwise.
     """
-    invoice_months = clean.select(
-        "customer_id", "invoice_no", month_start(F.col("invoice_date")).alias("order_month")
-    ).distinct()
+    if invoice_months is None:
+        invoice_months = clean.select(
+            "customer_id", "invoice_no", month_start(F.col("invoice_date")).alias("order_month")
+        ).distinct()
     cohorts = customer_cohorts(clean) if cohorts is None else cohorts.select("customer_id", "cohort_month")
     return invoice_months.join(cohorts, "customer_id").select(
         "customer_id",
@@ -52,17 +56,15 @@ def cohort_activity(clean: DataFrame, cohorts: DataFrame | None = None) -> DataF
     )
 
 
-def customer_months(clean: DataFrame) -> DataFrame:
-    """Distinct (customer, order_month, cohort_month, period_number) with a known cohort.
+def tag_cohorts(pairs: DataFrame) -> DataFrame:
+    """Add cohort_month and period_number to distinct (customer_id, order_month) pairs.
 
-    order_month is NULL for undated lines of dated customers (period NULL).
+    A customer's cohort is its earliest month: a window per customer over at
+    most one row per month. Customers with no dated month are dropped.
     """
-    months = clean.select(
-        "customer_id", month_start(F.col("invoice_date")).alias("order_month")
-    ).distinct()
     cohort = F.min("order_month").over(Window.partitionBy("customer_id"))
     return (
-        months.withColumn("cohort_month", cohort)
+        pairs.withColumn("cohort_month", cohort)
         .where(F.col("cohort_month").isNotNull())
         .withColumn(
             "period_number", months_between_starts(F.col("cohort_month"), F.col("order_month"))
@@ -70,6 +72,21 @@ def customer_months(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_month_pairs(clean: DataFrame) -> DataFrame:
+    """Distinct (customer_id, order_month); order_month is NULL for undated lines."""
+    return clean.select(
+        "customer_id", month_start(F.col("invoice_date")).alias("order_month")
+    ).distinct()
+
+
+def customer_months(clean: DataFrame) -> DataFrame:
+    """Distinct (customer, order_month, cohort_month, period_number) with a known cohort.
+
+    order_month is NULL for undated lines of dated customers (period NULL).
+    """
+    return tag_cohorts(customer_month_pairs(clean))
+
+
 def retention_from_counts(active: DataFrame) -> DataFrame:
     """Add cohort size, label and rate to (cohort_month, period_number, active_customers).
 
@@ -90,14 +107,19 @@ def retention_from_counts(active: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(clean: DataFrame) -> DataFrame:
-    """Share of each monthly cohort active in each month since acquisition (%, 2 dp)."""
-    active = customer_months(clean).groupBy("cohort_month", "period_number").agg(
+def retention_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Cohort retention from distinct (customer_id, order_month) pairs."""
+    active = tag_cohorts(pairs).groupBy("cohort_month", "period_number").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
     return retention_from_counts(active)
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Share of each monthly cohort active in each month since acquisition (%, 2 dp)."""
+    return retention_from_pairs(customer_month_pairs(clean))
+
+
 def cohort_retention_from_activity(activity: DataFrame, profile: DataFrame) -> DataFrame:
     """Retention from stored cohort activity and profile tables (distinct customers)."""
     sizes = (

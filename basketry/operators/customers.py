@@ -38,6 +38,7 @@ PROFILE_COLUMNS = [
 
 # Distinct-value kinds kept in partial state, and the profile column each feeds.
 DISTINCT_KINDS = {"invoice": "invoice_no", "product": "stock_code", "country": "country"}
+DISTINCT_COUNT_NAMES = {"invoice": "frequency", "product": "unique_products", "country": "countries_count"}
 
 
 def _finish(agg: DataFrame, as_of: dt.date, churn_days: int) -> DataFrame:
@@ -129,24 +130,24 @@ def profile_distinct_values(clean: DataFrame) -> DataFrame:
     )
 
 
+def distinct_counts(distinct_values: DataFrame) -> DataFrame:
+    """Per customer: frequency, unique_products and countries_count from distinct values."""
+    return distinct_values.groupBy("customer_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(DISTINCT_COUNT_NAMES[kind]) for kind in DISTINCT_KINDS)
+    )
+
+
+def profile_from_counts(totals: DataFrame, counts: DataFrame, as_of: dt.date, churn_days: int = 90) -> DataFrame:
+    """The published profile from per-customer totals and distinct counts."""
+    agg = totals.join(counts, "customer_id", "left").fillna(0, list(DISTINCT_COUNT_NAMES.values()))
+    return _finish(agg, as_of, churn_days)
+
+
 def profile_from_partials(
     totals: DataFrame, distinct_values: DataFrame, as_of: dt.date, churn_days: int = 90
 ) -> DataFrame:
     """The published profile from partial state; equal to customer_profile on the same lines."""
-    counts = distinct_values.groupBy("customer_id").agg(
-        *(
-            F.count_if(F.col("kind") == kind).alias(name)
-            for kind, name in (
-                ("invoice", "frequency"),
-                ("product", "unique_products"),
-                ("country", "countries_count"),
-            )
-        )
-    )
-    agg = totals.join(counts, "customer_id", "left").fillna(
-        0, ["frequency", "unique_products", "countries_count"]
-    )
-    return _finish(agg, as_of, churn_days)
+    return profile_from_counts(totals, distinct_counts(distinct_values), as_of, churn_days)
 
 
 def upsert_profile_state(

@@ -47,31 +47,31 @@ def with_global_rank(
     laid = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+        .withColumn("__rank_part", F.spark_partition_id())
+        .withColumn("__rank_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
         .checkpoint(eager=True)
     )
     group = list(within)
-    per_part = laid.groupBy("_part", *group).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
+    per_part = laid.groupBy("__rank_part", *group).agg(
+        F.count(F.lit(1)).alias("__rank_cnt"), F.min("__rank_pos").alias("__rank_first")
     )
-    running = Window.partitionBy(*group).orderBy("_part")
+    running = Window.partitionBy(*group).orderBy("__rank_part")
     offsets = per_part.select(
-        "_part",
+        "__rank_part",
         *group,
-        "_first",
+        "__rank_first",
         F.coalesce(
-            F.sum("_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*group)).alias("_size"),
+            F.sum("__rank_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__rank_offset"),
+        F.sum("__rank_cnt").over(Window.partitionBy(*group)).alias("__rank_size"),
     )
     # At most (partitions + groups) rows: safe to broadcast.
-    ranked = laid.join(F.broadcast(offsets), ["_part", *group]).withColumn(
-        rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("bigint")
+    ranked = laid.join(F.broadcast(offsets), ["__rank_part", *group]).withColumn(
+        rank_col, (F.col("__rank_offset") + F.col("__rank_pos") - F.col("__rank_first")).cast("bigint")
     )
     if size_col:
-        ranked = ranked.withColumn(size_col, F.col("_size").cast("bigint"))
-    return ranked.drop("_part", "_pos", "_first", "_offset", "_size", "_cnt")
+        ranked = ranked.withColumn(size_col, F.col("__rank_size").cast("bigint"))
+    return ranked.drop("__rank_part", "__rank_pos", "__rank_first", "__rank_offset", "__rank_size", "__rank_cnt")
 
 
 def _idiv(a: Column, b: Column) -> Column:
@@ -98,7 +98,7 @@ def exact_ntile(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add column `name` = NTILE(tiles) over `order` (within groups), computed distributed."""
-    ranked = with_global_rank(df, order, "_rank0", within, size_col="_n")
-    return ranked.withColumn(name, ntile_from_rank(F.col("_rank0"), F.col("_n"), tiles)).drop(
-        "_rank0", "_n"
+    ranked = with_global_rank(df, order, "__rank0", within, size_col="__rank_n")
+    return ranked.withColumn(name, ntile_from_rank(F.col("__rank0"), F.col("__rank_n"), tiles)).drop(
+        "__rank0", "__rank_n"
     )

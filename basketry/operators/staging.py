@@ -107,27 +107,17 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def merge_deliveries(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of delivery rows into stored staged rows, by source_file.
+    """Upsert delivery rows into stored staged rows, by source_file.
 
-    For every file the delivery with the latest loaded_at wins, wherever it
-    is; when stored and new rows share that loaded_at the stored rows are kept,
-    so replaying a delivery changes nothing and order does not matter.
+    For every file only the delivery with the latest loaded_at survives,
+    wherever its rows are; rows of that delivery are united by their key
+    (source_file, loaded_at, line_no). A delivery split over several batches
+    is completed, an older delivery arriving late is ignored, and replaying a
+    delivery changes nothing.
     """
     cols = existing.columns
-    tagged = existing.withColumn("_from_batch", F.lit(False)).unionByName(
-        batch.select(*cols).withColumn("_from_batch", F.lit(True))
-    )
-    priority = F.struct(F.col("loaded_at"), (~F.col("_from_batch")).alias("stored"))
-    winner = (
-        tagged.groupBy("source_file")
-        .agg(F.max(priority).alias("w"))
-        .select(
-            "source_file",
-            F.col("w.loaded_at").alias("loaded_at"),
-            (~F.col("w.stored")).alias("_from_batch"),
-        )
-    )
-    return tagged.join(winner, ["source_file", "loaded_at", "_from_batch"], "left_semi").select(*cols)
+    union = existing.unionByName(batch.select(*cols))
+    return latest_deliveries(union).dropDuplicates(DELIVERY_KEYS).select(*cols)
 
 
 # ---------------------------------------------------------------------------

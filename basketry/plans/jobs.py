@@ -193,3 +193,34 @@ def export_dashboard_tables(marts: TableStore, exports: TableStore) -> DataFrame
         "fct_campaign_uplift": marts.read("fct_campaign_uplift"),
     }
     return export_csv_tables(tables, exports)
+
+
+# ---------------------------------------------------------------------------
+# Incremental profile maintenance
+# ---------------------------------------------------------------------------
+def upsert_profiles(
+    batch_lines: DataFrame, store: TableStore, batch_id: str, s: RetailSettings = DEFAULT
+) -> DataFrame:
+    """Merge a batch of staged lines into the stored profiles, rewriting only its customers.
+
+    Partial state (per-customer totals and distinct values) is updated for the
+    batch's customers only, then the profile table is republished. Each step is
+    tagged with batch_id, so merging the same batch again changes nothing.
+    """
+    tag = f"batch-{batch_id}"
+    if not store.has_tag("profile_totals", tag):
+        clean = stg.clean_lines(batch_lines, s.cancel_prefix)
+        if store.exists("profile_totals"):
+            totals, values = cust.upsert_profile_state(
+                store.read("profile_totals"), store.read("profile_values"), clean
+            )
+        else:
+            totals, values = cust.profile_totals(clean), cust.profile_distinct_values(clean)
+        store.write(values, "profile_values", tag=tag)
+        store.write(totals, "profile_totals", tag=tag)
+    if not store.has_tag("customer_profiles", tag):
+        profile = cust.profile_from_partials(
+            store.read("profile_totals"), store.read("profile_values"), s.as_of, s.churn_days
+        )
+        store.write(profile, "customer_profiles", tag=tag)
+    return store.read("customer_profiles")

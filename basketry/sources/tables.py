@@ -74,14 +74,18 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def new_version_path(self, name: str) -> str:
-        """A fresh, unused version folder for `name` (not yet committed)."""
-        version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def new_version_path(self, name: str, tag: str | None = None) -> str:
+        """A fresh version folder for `name` (not yet committed), optionally tagged."""
+        version = f"v{int(time.time() * 1000):015d}-{tag or uuid.uuid4().hex[:8]}"
         return f"{self.root}/{name}/{version}"
 
-    def write_with(self, write: Callable[[str], None], name: str) -> str:
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a committed version of `name` carries `tag` (e.g. a micro-batch id)."""
+        return any(v.endswith(f"-{tag}") for v in self._committed_versions(name))
+
+    def write_with(self, write: Callable[[str], None], name: str, tag: str | None = None) -> str:
         """Publish a new version of `name` with a custom Spark writer called on its folder."""
-        target = self.new_version_path(name)
+        target = self.new_version_path(name, tag)
         write(target)
         return target
 
@@ -91,7 +95,9 @@ class TableStore:
         if not fs.exists(p):
             fs.create(p, False).close()
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    def write(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, tag: str | None = None
+    ) -> str:
         """Publish `df` as the new version of `name` in Parquet; returns the version folder."""
 
         def parquet(path: str) -> None:
@@ -100,8 +106,41 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
 
-        return self.write_with(parquet, name)
+        return self.write_with(parquet, name, tag)
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, tag: str | None = None) -> DataFrame:
         """Write a new version and return a DataFrame reading exactly that version."""
-        return self.spark.read.parquet(self.write(df, name))
+        return self.spark.read.parquet(self.write(df, name, tag=tag))
+
+    # -- append-only tables: one committed part folder per tag ------------------
+    def _committed_parts(self, name: str) -> dict[str, str]:
+        """tag -> folder of the first committed part written for that tag."""
+        fs, p = self._fs_path(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return {}
+        parts: dict[str, str] = {}
+        for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+            child = status.getPath()
+            folder = child.getName()
+            if status.isDirectory() and folder.startswith("part-"):
+                if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                    tag = folder[len("part-") :].rsplit("-", 1)[0]
+                    parts.setdefault(tag, f"{self.root}/{name}/{folder}")
+        return parts
+
+    def has_part(self, name: str, tag: str) -> bool:
+        return tag in self._committed_parts(name)
+
+    def append_part(self, df: DataFrame, name: str, tag: str) -> None:
+        """Add rows to an append-only table as part `tag`, once; each attempt gets its own folder."""
+        if not self.has_part(name, tag):
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/part-{tag}-{uuid.uuid4().hex[:8]}")
+
+    def read_parts(self, name: str, schema: str | None = None) -> DataFrame:
+        """All committed parts of an append-only table (empty with `schema` when none)."""
+        parts = sorted(self._committed_parts(name).values())
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"append-only table {name!r} has no parts under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*parts)
