@@ -64,3 +64,10 @@ def assert_same_rows(spark_df, sql: str, folder: str, max_report: int = 5) -> in
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(x, y) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:max_report]}"
     return len(got)
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (NULL-safe ordering)."""
+    ra = sorted((tuple(_norm(v) for v in r) for r in a.collect()), key=_key)
+    rb = sorted((tuple(_norm(v) for v in r) for r in b.collect()), key=_key)
+    return ra == rb
