@@ -9,9 +9,9 @@ answer distributed:
 2. record each row's partition and position, then checkpoint to the shared
    checkpoint folder, because range bounds are sampled and the next steps must
    see exactly this layout even if an executor is lost;
-3. count rows per partition (and group): a table of at most
-   partitions + groups rows, whose running totals give every partition's
-   offset; it is broadcast back with that proven size bound;
+3. count rows per partition (and group): at most partitions + groups
+   numbers, collected like `RDD.zipWithIndex` does, whose running totals give
+   every partition's offset; they are broadcast back with that size bound;
 4. global rank = offset + position in partition, and the tile follows from
    the rank and the group size.
 """
@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from basketry.session import ensure_checkpointing
 
@@ -52,26 +53,40 @@ def with_global_rank(
         .checkpoint(eager=True)
     )
     group = list(within)
-    per_part = laid.groupBy("__rank_part", *group).agg(
-        F.count(F.lit(1)).alias("__rank_cnt"), F.min("__rank_pos").alias("__rank_first")
+    # Rows per (partition, group): at most partitions + groups of them, so they
+    # are collected like zipWithIndex does and turned into offsets here.
+    stats = (
+        laid.groupBy("__rank_part", *group)
+        .agg(F.count(F.lit(1)).alias("cnt"), F.min("__rank_pos").alias("first"))
+        .collect()
     )
-    running = Window.partitionBy(*group).orderBy("__rank_part")
-    offsets = per_part.select(
-        "__rank_part",
-        *group,
-        "__rank_first",
-        F.coalesce(
-            F.sum("__rank_cnt").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__rank_offset"),
-        F.sum("__rank_cnt").over(Window.partitionBy(*group)).alias("__rank_size"),
+    stats.sort(key=lambda r: (tuple(_sortable(r[g]) for g in group), r["__rank_part"]))
+    sizes: dict[tuple, int] = {}
+    for r in stats:
+        key = tuple(r[g] for g in group)
+        sizes[key] = sizes.get(key, 0) + r["cnt"]
+    rows, seen = [], {}
+    for r in stats:
+        key = tuple(r[g] for g in group)
+        before = seen.get(key, 0)
+        rows.append((r["__rank_part"], *key, before - r["first"], sizes[key]))
+        seen[key] = before + r["cnt"]
+    schema = laid.select(F.col("__rank_part").cast("int"), *group).schema
+    offsets = spark.createDataFrame(
+        rows,
+        schema.add("__rank_shift", LongType()).add("__rank_size", LongType()),
     )
-    # At most (partitions + groups) rows: safe to broadcast.
     ranked = laid.join(F.broadcast(offsets), ["__rank_part", *group]).withColumn(
-        rank_col, (F.col("__rank_offset") + F.col("__rank_pos") - F.col("__rank_first")).cast("bigint")
+        rank_col, (F.col("__rank_pos") + F.col("__rank_shift")).cast("bigint")
     )
     if size_col:
-        ranked = ranked.withColumn(size_col, F.col("__rank_size").cast("bigint"))
-    return ranked.drop("__rank_part", "__rank_pos", "__rank_first", "__rank_offset", "__rank_size", "__rank_cnt")
+        ranked = ranked.withColumn(size_col, F.col("__rank_size"))
+    return ranked.drop("__rank_part", "__rank_pos", "__rank_shift", "__rank_size")
+
+
+def _sortable(value):
+    """Sort key that places NULL group values first without comparing None to values."""
+    return (value is not None, value)
 
 
 def _idiv(a: Column, b: Column) -> Column:
