@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import as_date, midnight
 from basketry.functions.money import half_up_ratio
+from basketry.sources.tables import broadcast_if_small
 
 UPLIFT_COLUMNS = [
     "customer_id",
@@ -157,13 +158,11 @@ def campaign_uplift_by_campaign(
     one row per campaign day; it is broadcast when its row count is under
     MAX_BROADCAST_CAMPAIGN_DAYS and shuffled otherwise.
     """
-    days = campaign_days(campaigns, whole_end_day)
-    n_days = days.count()
+    days = broadcast_if_small(campaign_days(campaigns, whole_end_day), MAX_BROADCAST_CAMPAIGN_DAYS)
     lines = clean.where(F.col("invoice_date").isNotNull()).withColumn(
         "day", F.to_date(F.col("invoice_date"))
     )
-    days_side = F.broadcast(days) if n_days <= MAX_BROADCAST_CAMPAIGN_DAYS else days
-    hits = lines.join(days_side, "day").where(
+    hits = lines.join(days, "day").where(
         F.col("whole_day") | (F.col("invoice_date") == F.col("day").cast("timestamp_ntz"))
     )
     in_pre, in_post = F.col("side") == "pre", F.col("side") == "post"

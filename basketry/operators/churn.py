@@ -205,14 +205,15 @@ def fit_churn_model(
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     """(customer_id, churn_probability, churn_predicted, churn_actual) for every feature row."""
-    scored = model.transform(feature_matrix(features).withColumnRenamed("label", "label_value"))
+    matrix = feature_matrix(features).withColumn("churn_actual", F.col("label") == 1)
+    scored = model.transform(matrix.withColumnRenamed("label", "label_value"))
     prob = vector_to_array(F.col("probability"))[1]
-    actual = features.select("customer_id", F.col("label").alias("churn_actual"))
     return scored.select(
         "customer_id",
         prob.alias("churn_probability"),
         F.when(prob > 0.5, 1).otherwise(0).cast("bigint").alias("churn_predicted"),
-    ).join(actual, "customer_id")
+        "churn_actual",
+    )
 
 
 def coefficients_table(spark, fitted: FittedChurnModel, with_intercept: bool = True) -> DataFrame:

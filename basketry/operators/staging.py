@@ -190,7 +190,7 @@ def dataset_summary(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:
     customers = per_pair.where(F.col("clean_rows") > 0).agg(
         F.count_distinct("customer_id").alias("customers")
     )
-    totals = per_country.agg(
+    figures = per_country.agg(
         F.sum("rows").alias("raw_lines"),
         F.sum("clean_rows").alias("clean_lines"),
         F.sum("with_customer").alias("with_customer"),
@@ -199,14 +199,17 @@ def dataset_summary(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:
             F.struct((-F.col("with_customer")).alias("neg_n"), F.col("country").alias("name")),
         ).alias("top_country"),
         F.max("with_customer").alias("top_n"),
+        F.lit(None).cast("bigint").alias("customers"),
     )
-    # Both sides are global aggregates: exactly one row each.
-    joined = totals.crossJoin(customers)
-    return joined.select(
+    # Two single-row aggregates: stack them and keep each column's non-NULL value.
+    one_row = figures.unionByName(customers, allowMissingColumns=True).agg(
+        *(F.max(c).alias(c) for c in figures.columns)
+    )
+    return one_row.select(
         F.coalesce(F.col("raw_lines"), F.lit(0)).cast("bigint").alias("raw_lines"),
         F.coalesce(F.col("clean_lines"), F.lit(0)).cast("bigint").alias("clean_lines"),
         half_up_percent(F.col("clean_lines"), F.col("raw_lines"), 1).alias("clean_pct"),
-        F.col("customers").cast("bigint").alias("customers"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
         F.when(F.col("top_n") > 0, F.col("top_country")).alias("top_country"),
         half_up_percent(F.col("top_n"), F.col("with_customer"), 1).alias("top_country_pct"),
     )

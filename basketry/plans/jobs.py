@@ -10,6 +10,7 @@ produces along the way are published as tables next to its outputs.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -105,7 +106,9 @@ def build_marts(lines: DataFrame, store: TableStore, s: RetailSettings = DEFAULT
     """Build and publish the six customer tables in dependency order; (table_name, row_count).
 
     The clean-line filter is defined once; the profile is written first and
-    every later table reads the stored profile instead of recomputing it.
+    every later table reads the stored profile instead of recomputing it. The
+    three independent chains after it (cohorts, scores, campaign) run as
+    concurrent Spark jobs, so the cluster is not idle while one chain writes.
     """
     clean = stg.clean_lines(lines, s.cancel_prefix)
     counts: dict[str, int] = {}
@@ -113,18 +116,29 @@ def build_marts(lines: DataFrame, store: TableStore, s: RetailSettings = DEFAULT
     profile, counts["int_customers"] = _write_counted(
         store, cust.customer_profile(clean, s.as_of, s.churn_days), "int_customers"
     )
-    activity_df = coh.cohort_activity(clean, cohorts=profile)
-    activity, counts["int_cohort_orders"] = _write_counted(store, activity_df, "int_cohort_orders")
 
-    scored = rfm.score_customers(profile, s.tiles, s.weights)
-    _, counts["fct_rfm_scores"] = _write_counted(store, rfm.rfm_scores(scored), "fct_rfm_scores")
-    _, counts["fct_cohort_retention"] = _write_counted(
-        store, coh.cohort_retention_from_activity(activity, profile), "fct_cohort_retention"
-    )
-    _, counts["fct_campaign_uplift"] = _write_counted(
-        store, campaign_uplift_exact(clean, s.holiday).select(*UPLIFT_COLUMNS), "fct_campaign_uplift"
-    )
-    _, counts["rfm_segments"] = _write_counted(store, rfm.rfm_segments(scored), "rfm_segments")
+    def cohorts() -> dict[str, int]:
+        activity, n_activity = _write_counted(
+            store, coh.cohort_activity(clean, cohorts=profile), "int_cohort_orders"
+        )
+        _, n_retention = _write_counted(
+            store, coh.cohort_retention_from_activity(activity, profile), "fct_cohort_retention"
+        )
+        return {"int_cohort_orders": n_activity, "fct_cohort_retention": n_retention}
+
+    def scores() -> dict[str, int]:
+        scored = rfm.score_customers(profile, s.tiles, s.weights)
+        _, n_scores = _write_counted(store, rfm.rfm_scores(scored), "fct_rfm_scores")
+        _, n_segments = _write_counted(store, rfm.rfm_segments(scored), "rfm_segments")
+        return {"fct_rfm_scores": n_scores, "rfm_segments": n_segments}
+
+    def campaign() -> dict[str, int]:
+        uplift = campaign_uplift_exact(clean, s.holiday).select(*UPLIFT_COLUMNS)
+        return {"fct_campaign_uplift": _write_counted(store, uplift, "fct_campaign_uplift")[1]}
+
+    with ThreadPoolExecutor(max_workers=3, thread_name_prefix="marts") as pool:
+        for chain in [pool.submit(f) for f in (cohorts, scores, campaign)]:
+            counts.update(chain.result())
     rows = [(name, counts[name]) for name in MART_TABLES]
     return lines.sparkSession.createDataFrame(rows, "table_name string, row_count bigint")
 

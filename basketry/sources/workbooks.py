@@ -24,6 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
+from basketry.sources.tables import broadcast_if_small
+
+# Header rows (one per workbook) to broadcast at most; more are shuffled.
+MAX_BROADCAST_HEADERS = 1_000_000
 
 SHEET_ROWS_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_index int, cells array<string>"
 
@@ -31,13 +35,14 @@ SHEET_ROWS_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_in
 def read_workbooks(sheet_rows: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """One row per (workbook, row_index >= 1) of sheet 0, cells mapped to `columns` by header.
 
-    The header lookup is an equi-join on workbook (one header row each); AQE
-    broadcasts it when small and shuffles otherwise.
+    The header lookup is an equi-join on workbook with one header row each;
+    it is broadcast when at most MAX_BROADCAST_HEADERS workbooks are read, so a
+    very large workbook is never gathered into one join task.
     """
     first = sheet_rows.where(F.col("sheet_index") == 0)
     header = first.where(F.col("row_index") == 0).select("workbook", F.col("cells").alias("_header"))
     rows = first.where(F.col("row_index") >= 1).select("workbook", "row_index", "cells")
-    joined = rows.join(header, "workbook")
+    joined = rows.join(broadcast_if_small(header, MAX_BROADCAST_HEADERS), "workbook")
 
     def cell(name: str):
         pos = F.array_position(F.col("_header"), name)
@@ -85,7 +90,9 @@ def decode_xlsx(name: str, content: bytes) -> list[tuple]:
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
             path = target if target.startswith("xl/") else f"xl/{target}"
             data = ElementTree.fromstring(zf.read(path))
-            for row_index, row in enumerate(data.findall("m:sheetData/m:row", _NS)):
+            for position, row in enumerate(data.findall("m:sheetData/m:row", _NS)):
+                # Empty rows are left out of the XML; "r" keeps the 1-based row number.
+                row_index = int(row.get("r")) - 1 if row.get("r") else position
                 values: dict[int, str | None] = {}
                 for c in row.findall("m:c", _NS):
                     kind, v = c.get("t"), c.find("m:v", _NS)
