@@ -22,15 +22,16 @@ def is_cancellation(invoice_no: Column, cancel_prefix: str = "C") -> Column:
 def is_clean_line(cancel_prefix: str = "C") -> Column:
     """A valid sales line: a customer, not a cancellation, quantity and price > 0.
 
-    Any NULL makes the line invalid (three-valued logic collapsed to false).
+    Any NULL makes the condition NULL, which a filter drops and `count_if`
+    does not count. Kept as a plain conjunction so every part is pushed down to
+    the Parquet scan.
     """
-    cond = (
+    return (
         F.col("customer_id").isNotNull()
         & ~is_cancellation(F.col("invoice_no"), cancel_prefix)
         & (F.col("quantity") > 0)
         & (F.col("unit_price") > 0)
     )
-    return F.coalesce(cond, F.lit(False))
 
 
 def quality_status(cancel_prefix: str = "C") -> Column:

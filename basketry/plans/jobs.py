@@ -49,17 +49,22 @@ def load_staging(
 ) -> DataFrame:
     """Normalise the raw export lines (or, when there are none, the workbook lines) and
     replace the staged lines table; publishes the quality audit, date range and top
-    countries of the new table as load reports."""
+    countries of the new table as load reports, and raw lines whose values failed
+    to parse as quarantined_lines beside it (they stay staged with NULL values)."""
     if raw is not None:
         stg.require_raw_columns(raw)
+    quarantine = None
     if raw is not None and not raw.isEmpty():
         source = raw
+        quarantine = stg.quarantine_bad_lines(raw)
     elif sheet_rows is not None and not sheet_rows.isEmpty():
         source = read_workbooks(sheet_rows)
     else:
         raise ValueError("no source has rows: both the raw export lines and the workbooks are empty")
     staged, rows = _write_counted(store, stg.normalise_lines(source), STAGED_TABLE)
     log.info("staged %d lines", rows)
+    if quarantine is not None:
+        store.write(quarantine, "quarantined_lines")
     store.write(stg.quality_audit(staged, s.cancel_prefix), "load_quality_audit")
     store.write(stg.date_range(staged), "load_date_range")
     store.write(stg.top_countries(staged, 5), "load_top_countries")

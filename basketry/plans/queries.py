@@ -85,7 +85,8 @@ def normalise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stg.quarantine_bad_lines(raw_lines(spark, data_dir))
+    """Publishes the quarantine table and returns what was stored."""
+    return jobs.write_quarantine(raw_lines(spark, data_dir), _store(spark, "quarantine"))
 
 
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def quality_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stg.latest_deliveries(normalise_lines(spark, data_dir))
+    """Merges every delivery into a staged table in one commit and returns what was stored."""
+    return jobs.merge_delivery_batch(raw_lines(spark, data_dir), _store(spark, "deliveries"))
 
 
 # ---------------------------------------------------------------------------

@@ -28,3 +28,13 @@ def test_rfm_has_no_single_partition_exchange_or_python(spark):
 def test_profile_uses_partial_aggregation(spark):
     text = plan_text(q.customer_profile(spark, data_dir("sf0.001")))
     assert "partial_" in text
+
+
+def test_clean_line_conditions_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan_text(q.customer_profile(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = [line for line in text.split("\n") if "FileScan" in line][0].split("PushedFilters:")[1]
+    assert "IsNotNull(customer_id)" in pushed and "GreaterThan(quantity,0)" in pushed
