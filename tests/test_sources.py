@@ -105,3 +105,22 @@ def test_decode_xlsx(spark):
     decoded = decode_xlsx_files(spark, folder)
     assert decoded.count() == 9
     assert decoded.where(F.col("sheet_index") == 0).select("workbook").distinct().count() == 3
+
+
+def test_read_source_prefers_csv_then_workbooks(spark):
+    import pytest
+
+    from basketry.sources.exports import read_source
+
+    rows = spark.createDataFrame(
+        [("w.xlsx", 0, "Lines", 0, RAW_COLUMNS), ("w.xlsx", 0, "Lines", 1, [str(i) for i in range(8)])],
+        "workbook string, sheet_index int, sheet_name string, row_index int, cells array<string>",
+    )
+    missing = tempfile.mkdtemp(prefix="basketry-none-") + "/nothing*.csv"
+    assert read_source(spark, missing, rows).columns == RAW_COLUMNS
+    folder = tempfile.mkdtemp(prefix="basketry-csv-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="latin-1") as fh:
+        fh.write(HEADER + "\n1,A,x,1,1/1/2024 0:00,1.0,7,UK\n")
+    assert read_source(spark, folder, rows).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_source(spark, missing, None)
