@@ -41,9 +41,9 @@ _US_MINUTES = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 _ISO_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
-def null_na(c: Column) -> Column:
+def null_na(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """NULL for an NA token, the value unchanged otherwise."""
-    return F.when(~c.isin(*NA_TOKENS) | c.isNull(), c)
+    return F.when(~c.isin(*tokens) | c.isNull(), c)
 
 
 def strip_space(c: Column) -> Column:
@@ -51,27 +51,27 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def parse_quantity(text: Column) -> Column:
+def parse_quantity(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Integer quantity from text such as '6', ' -3 ' or '6.0'; NULL otherwise."""
-    t = strip_space(null_na(text))
+    t = strip_space(null_na(text, na_tokens))
     whole = F.regexp_replace(t, _INTEGER_TEXT, "$1$2")
     return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Exact decimal(18,4) price from plain decimal text; NULL for '1,25', '£2.10', 'NaN'."""
-    t = strip_space(null_na(text))
+    t = strip_space(null_na(text, na_tokens))
     return F.when(t.rlike(_PRICE_TEXT), t.try_cast(PRICE_TYPE))
 
 
-def parse_invoice_date(text: Column) -> Column:
+def parse_invoice_date(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Zone-free timestamp from 'M/d/yyyy H:mm' or 'yyyy-MM-dd HH:mm:ss'.
 
     The shape is checked with one anchored pattern per format and the numbers
     are taken from a single split on non-digits. Impossible calendar values
     ('2/30/2024 8:26', '31/12/2024 10:00') and any other text give NULL.
     """
-    t = null_na(text)
+    t = null_na(text, na_tokens)
     us, iso = t.rlike(_US_MINUTES), t.rlike(_ISO_SECONDS)
     parts = F.split(t, "[^0-9]+")
 
@@ -87,11 +87,11 @@ def parse_invoice_date(text: Column) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
-def clean_customer_id(text: Column) -> Column:
+def clean_customer_id(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Customer id with edge white space removed; whitespace-only becomes ''."""
-    return strip_space(null_na(text))
+    return strip_space(null_na(text, na_tokens))
 
 
-def unparseable(raw: Column, parsed: Column) -> Column:
+def unparseable(raw: Column, parsed: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """True when a raw value was present (not NULL, not an NA token) yet parsed to NULL."""
-    return raw.isNotNull() & ~raw.isin(*NA_TOKENS) & parsed.isNull()
+    return raw.isNotNull() & ~raw.isin(*na_tokens) & parsed.isNull()

@@ -53,29 +53,35 @@ def require_raw_columns(raw: DataFrame, required: list[str] = RAW_COLUMNS) -> No
 # ---------------------------------------------------------------------------
 # Normalising raw text
 # ---------------------------------------------------------------------------
-def normalise_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalise_lines(
+    raw: DataFrame, keep: list[str] | None = None, na_tokens: tuple[str, ...] = NA_TOKENS
+) -> DataFrame:
     """Rename the eight raw columns to staged names and parse their values.
 
     NA tokens become NULL in every column; quantity, price and date are parsed
     (unparseable text becomes NULL); the customer id loses edge white space.
-    Columns listed in `keep` (lineage such as source_file) pass through first.
+    Columns listed in `keep` (lineage such as source_file) pass through first;
+    `na_tokens` lists the exact texts that mean "no value".
     """
     require_raw_columns(raw)
     raw = spread(raw)
+    na = na_tokens
     parsed = {
-        "invoice_no": null_na(F.col("InvoiceNo")),
-        "stock_code": null_na(F.col("StockCode")),
-        "description": null_na(F.col("Description")),
-        "quantity": parse_quantity(F.col("Quantity")),
-        "invoice_date": parse_invoice_date(F.col("InvoiceDate")),
-        "unit_price": parse_price(F.col("UnitPrice")),
-        "customer_id": clean_customer_id(F.col("CustomerID")),
-        "country": null_na(F.col("Country")),
+        "invoice_no": null_na(F.col("InvoiceNo"), na),
+        "stock_code": null_na(F.col("StockCode"), na),
+        "description": null_na(F.col("Description"), na),
+        "quantity": parse_quantity(F.col("Quantity"), na),
+        "invoice_date": parse_invoice_date(F.col("InvoiceDate"), na),
+        "unit_price": parse_price(F.col("UnitPrice"), na),
+        "customer_id": clean_customer_id(F.col("CustomerID"), na),
+        "country": null_na(F.col("Country"), na),
     }
     return raw.select(*(keep or []), *(parsed[c].alias(c) for c in STAGED_COLUMNS))
 
 
-def quarantine_bad_lines(raw: DataFrame, keys: list[str] = DELIVERY_KEYS) -> DataFrame:
+def quarantine_bad_lines(
+    raw: DataFrame, keys: list[str] = DELIVERY_KEYS, na_tokens: tuple[str, ...] = NA_TOKENS
+) -> DataFrame:
     """Raw lines whose Quantity, InvoiceDate or UnitPrice text could not be parsed.
 
     bad_fields lists the failing raw field names in that order, comma-joined.
@@ -83,11 +89,13 @@ def quarantine_bad_lines(raw: DataFrame, keys: list[str] = DELIVERY_KEYS) -> Dat
     """
     raw = spread(raw)
     checks = [
-        ("Quantity", parse_quantity(F.col("Quantity"))),
-        ("InvoiceDate", parse_invoice_date(F.col("InvoiceDate"))),
-        ("UnitPrice", parse_price(F.col("UnitPrice"))),
+        ("Quantity", parse_quantity(F.col("Quantity"), na_tokens)),
+        ("InvoiceDate", parse_invoice_date(F.col("InvoiceDate"), na_tokens)),
+        ("UnitPrice", parse_price(F.col("UnitPrice"), na_tokens)),
+    ]
+    flags = [
+        F.when(unparseable(F.col(name), parsed, na_tokens), F.lit(name)) for name, parsed in checks
     ]
-    flags = [F.when(unparseable(F.col(name), parsed), F.lit(name)) for name, parsed in checks]
     bad = F.concat_ws(",", *flags)
     return raw.select(*keys, bad.alias("bad_fields")).where(F.col("bad_fields") != "")
 

@@ -69,3 +69,13 @@ def test_half_up_rounding(spark):
 def test_zero_denominator_is_null(spark):
     df = spark.createDataFrame([(Decimal("1"), 0)], "a decimal(38,4), n bigint")
     assert df.select(half_up_ratio(F.col("a"), F.col("n"), 2)).first()[0] is None
+
+
+def test_custom_na_tokens(spark):
+    from basketry.operators.staging import normalise_lines
+    from basketry.functions.parsing import RAW_COLUMNS
+
+    row = ("1", "A", "-", "5", "1/2/2024 3:04", "2.5", "?", "UK")
+    raw = spark.createDataFrame([row], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = normalise_lines(raw, na_tokens=("-", "?")).first()
+    assert got.description is None and got.customer_id is None and got.quantity == 5
