@@ -57,22 +57,27 @@ def holiday_uplift_exact(spark: SparkSession, data_dir: str, s: RetailSettings =
 # Staging and load reports
 # ---------------------------------------------------------------------------
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sales lines (customer, not cancelled, positive quantity and price) with exact revenue."""
     return clean(spark, data_dir)
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines per quality status with their share, for the load report."""
     return stg.quality_audit(staged_lines(spark, data_dir), DEFAULT.cancel_prefix)
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last invoice timestamp over lines that carry a customer."""
     return stg.date_range(staged_lines(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five countries with most lines among lines that carry a customer."""
     return stg.top_countries(staged_lines(spark, data_dir), 5)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: raw and clean lines, clean share, customers, leading country share."""
     return stg.dataset_summary(staged_lines(spark, data_dir), DEFAULT.cancel_prefix)
 
 
@@ -81,6 +86,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export rows renamed to staged columns with parsed quantity, price and date."""
     return stg.normalise_lines(raw_lines(spark, data_dir), keep=stg.DELIVERY_KEYS)
 
 
@@ -90,10 +96,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the eight required raw columns exists, and its type."""
     return stg.raw_schema_report(raw_lines(spark, data_dir))
 
 
 def quality_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality status counts and shares per export delivery, to catch bad files early."""
     return stg.quality_audit_by_delivery(normalise_lines(spark, data_dir), DEFAULT.cancel_prefix)
 
 
@@ -106,10 +114,12 @@ def merge_export_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 # Customer tables
 # ---------------------------------------------------------------------------
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer cohort, recency, frequency, spend, breadth, tenure and churn label."""
     return profile(spark, data_dir)
 
 
 def customer_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer profile as it stood at mid-year, from lines dated up to then."""
     day = DEFAULT.mid_year
     return cust.customer_profile(
         cust.lines_up_to(clean(spark, data_dir), day), day, DEFAULT.churn_days
@@ -117,56 +127,69 @@ def customer_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's invoice-months tagged with cohort month and months since acquisition."""
     return coh.cohort_activity(clean(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly cohort active in each later month."""
     return coh.cohort_retention(clean(spark, data_dir))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention pivoted: one row per cohort, periods 0-12 as columns."""
     return coh.retention_matrix(cohort_retention(spark, data_dir))
 
 
 def cohort_retention_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention from HyperLogLog distinct counts, for very long histories."""
     return coh.cohort_retention_approx(clean(spark, data_dir))
 
 
 def monthly_activity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, invoices, active and new customers and lines."""
     return coh.monthly_activity(clean(spark, data_dir))
 
 
 def monthly_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month."""
     return coh.monthly_active_customers_approx(clean(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 1-4 recency, frequency and monetary quartile scores, cell code and weighted score."""
     return rfm.rfm_scores(scored(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's RFM segment with the profile fields the dashboard shows."""
     return rfm.rfm_segments(scored(spark, data_dir))
 
 
 def rfm_quartile_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartile boundaries of recency, frequency and monetary."""
     return rfm.quartile_bounds(profile(spark, data_dir))
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RFM scores from approximate quartile boundaries; equal values score alike."""
     prof = profile(spark, data_dir)
     bounds = rfm.collect_bounds(rfm.quartile_bounds(prof))
     return rfm.approx_scores(prof, bounds, DEFAULT.weights)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and percent share per RFM segment."""
     return rep.segment_distribution(rfm_segments(spark, data_dir))
 
 
 def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per RFM segment."""
     return rep.churn_rate_by(rfm_segments(spark, data_dir), "segment")
 
 
 def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per acquisition month."""
     return rep.churn_rate_by(profile(spark, data_dir), "cohort_month")
 
 
@@ -174,23 +197,28 @@ def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 # Campaigns
 # ---------------------------------------------------------------------------
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer orders and revenue before and after the holiday campaign, and the response."""
     return camp.campaign_uplift(clean(spark, data_dir), DEFAULT.holiday)
 
 
 def campaign_uplift_whole_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holiday comparison with windows covering their whole last day."""
     return camp.campaign_uplift(clean(spark, data_dir), DEFAULT.holiday, whole_end_day=True)
 
 
 def campaign_uplift_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The before-and-after comparison for every campaign in the campaign table."""
     campaigns = read_table(spark, data_dir, "campaign_windows")
     return camp.campaign_uplift_by_campaign(clean(spark, data_dir), campaigns)
 
 
 def uplift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, total and mean revenue uplift per campaign response."""
     return camp.uplift_summary(holiday_uplift_exact(spark, data_dir))
 
 
 def uplift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign response per RFM segment: customers, total and mean revenue uplift."""
     joined = rep.uplift_with_segments(
         holiday_uplift_exact(spark, data_dir), rfm_segments(spark, data_dir)
     )
@@ -213,6 +241,7 @@ def snapshot_segments(spark: SparkSession, data_dir: str, days: list[dt.date]) -
 
 
 def segment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment sizes at every month end, re-scoring the base as it stood each time."""
     return (
         snapshot_segments(spark, data_dir, trend_days())
         .groupBy("as_of", "segment")
@@ -221,6 +250,7 @@ def segment_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers moved between segments from mid-year to the analysis day."""
     first, second = DEFAULT.mid_year, DEFAULT.as_of
     segs = snapshot_segments(spark, data_dir, [first, second])
     pairs = segs.groupBy("customer_id").agg(
@@ -236,6 +266,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day churn label at an earlier day against what customers did next."""
     outcomes = snap.churn_label_outcomes(
         clean(spark, data_dir),
         DEFAULT.label_backtest_day,
@@ -260,20 +291,24 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-sheet workbook rows as raw all-string lines, cells matched by header name."""
     return wb.read_workbooks(sheet_rows(spark, data_dir))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook lines normalised and published as the staged lines table."""
     return jobs.ingest_workbooks(sheet_rows(spark, data_dir), _store(spark, "ingest"))
 
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines (or workbooks when there are none) normalised and published."""
     return jobs.load_staging(
         raw_lines(spark, data_dir), sheet_rows(spark, data_dir), _store(spark, "staging")
     )
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds and publishes the six customer tables; returns their row counts."""
     return jobs.build_marts(staged_lines(spark, data_dir), _store(spark, "marts"))
 
 
@@ -281,27 +316,33 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Churn model
 # ---------------------------------------------------------------------------
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling rows: customers older than a day with RFM features and the churn label."""
     return ch.churn_features(rfm_segments(spark, data_dir))
 
 
 def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling customers and the share labelled churned."""
     return ch.churn_rate(churn_features(spark, data_dir))
 
 
 def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven model features with NULL as 0, and a 0/1 label."""
     return ch.feature_matrix(churn_features(spark, data_dir))
 
 
 def churn_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded stratified 80/20 train-test split of the modelling customers."""
     return ch.stratified_split(churn_features(spark, data_dir), DEFAULT.test_fraction, DEFAULT.seed)
 
 
 def churn_standardise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features as z-scores over all modelling customers."""
     matrix = churn_feature_matrix(spark, data_dir)
     return ch.standardise(matrix, ch.scaler_stats(matrix))
 
 
 def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and intercept of the L2 logistic model fitted on all modelling customers."""
     fitted = ch.fit_churn_model(churn_features(spark, data_dir), DEFAULT.inverse_regularisation)
     return ch.coefficients_table(spark, fitted)
 
@@ -320,27 +361,33 @@ def _churn_run(spark: SparkSession, data_dir: str) -> tuple[jobs.ChurnRun, Table
 
 
 def train_and_score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole churn job: split, fit, evaluate, save the model and publish predictions."""
     return _churn_run(spark, data_dir)[0].predictions
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloads the saved churn model and scores every modelling customer."""
     _, store, features = _churn_run(spark, data_dir)
     return jobs.score_with_saved_model(features, store)
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised coefficients of the trained model, most churn-raising first."""
     return _churn_run(spark, data_dir)[1].read("churn_feature_importance")
 
 
 def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out precision, recall, F1 and support per class, accuracy and averages."""
     return _churn_run(spark, data_dir)[1].read("churn_classification_report")
 
 
 def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact hold-out ROC area of the churn model."""
     return _churn_run(spark, data_dir)[1].read("churn_roc_auc")
 
 
 def churn_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC area from scores grouped into 1000 bins."""
     run, store, _ = _churn_run(spark, data_dir)
     split = store.read("churn_split")
     test = run.predictions.join(split.where(F.col("is_test")).select("customer_id"), "customer_id")
@@ -352,6 +399,7 @@ def churn_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer spend, frequency, segment and churn probability."""
     predictions = _churn_run(spark, data_dir)[0].predictions
     return rfm_segments(spark, data_dir).join(predictions, "customer_id").select(
         "customer_id", "monetary", "frequency", "segment", "churn_probability", "churn_predicted"
@@ -388,6 +436,7 @@ def churn_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the four dashboard tables as CSV folders; returns rows written."""
     run, store, _ = _churn_run(spark, data_dir)
     marts = _store(spark, "export-marts")
     jobs.build_marts(staged_lines(spark, data_dir), marts)
