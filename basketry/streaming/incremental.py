@@ -1,88 +1,73 @@
 """Exactly-once incremental aggregation with Structured Streaming.
 
-A streaming job keeps two kinds of exact, order-independent state:
-
-* **additive tables** – per-key sums, counts, minima and maxima. Each
-  micro-batch is reduced to per-key increments, which `foreachBatch` merges
-  into the stored table and publishes as a new version tagged with the batch
-  id. A batch replayed after a restart finds its tag and is skipped, so no
-  line is counted twice or lost;
-* **distinct keys** – Spark's own state store (`dropDuplicates`) remembers
-  every key seen, so each micro-batch only carries keys new to the whole
-  history; they are either appended to a table or counted into an additive
-  table.
-
-Late lines simply arrive in a later batch: sums, minima, maxima and distinct
-sets do not depend on arrival order, so results restate themselves. Progress
-is kept in each query's checkpoint folder under the shared checkpoint dir.
+All aggregate state lives in Spark's state store, so the engine's checkpoint
+gives exactly-once results across restarts:
+
+* **keyed aggregates** – a streaming `groupBy(keys).agg(...)` (sums, counts,
+  minima, maxima), optionally after `dropDuplicates` for exact distinct
+  counts, run in update mode. Each micro-batch carries the new full values of
+  the keys it changed, and `foreachBatch` upserts them into the published
+  table (a new version, tagged with the batch id, so a replayed batch does not
+  republish);
+* **distinct rows** – `dropDuplicates` in append mode: each micro-batch holds
+  only rows never seen before, appended once per batch id.
+
+No watermark is set on purpose: a line may arrive weeks late and must still
+count, so the state keeps every key. Late lines update the keys they touch and
+the published tables restate themselves. For large state use the RocksDB
+state store provider (`spark.sql.streaming.stateStore.providerClass`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.tables import TableStore
 
-MERGE_FUNCTIONS = {"sum": F.sum, "min": F.min, "max": F.max}
-
 
 def batch_tag(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
 
-def merge_increments(
-    store: TableStore, name: str, increments: DataFrame, keys: Sequence[str], ops: dict[str, str], tag: str
-) -> None:
-    """Merge per-key increments into the stored table `name` as version `tag` (once)."""
+def upsert_keys(store: TableStore, name: str, changed: DataFrame, keys: Sequence[str], tag: str) -> None:
+    """Replace the rows of `changed` keys in table `name` (NULL-safe key match), once per tag."""
     if store.has_tag(name, tag):
         return
-    union = increments.select(*keys, *ops)
     if store.exists(name):
-        union = store.read(name).select(*keys, *ops).unionByName(union)
-    merged = union.groupBy(*keys).agg(*(MERGE_FUNCTIONS[op](c).alias(c) for c, op in ops.items()))
-    store.write(merged, name, tag=tag)
+        stored = store.read(name)
+        match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(changed[k]) for k in keys])
+        kept = stored.join(changed.select(*keys), match, "left_anti")
+        changed = kept.unionByName(changed.select(*stored.columns))
+    store.write(changed, name, tag=tag)
 
 
 @dataclass
-class Additive:
-    """A per-key additive table: `build` turns a micro-batch into keys + increment columns."""
+class KeyedAggregate:
+    """A published table kept equal to a streaming aggregation keyed by `keys`."""
 
     name: str
     keys: list[str]
-    build: Callable[[DataFrame], DataFrame]
-    ops: dict[str, str]
+    aggregate: Callable[[DataFrame], DataFrame]
 
 
 @dataclass
-class DistinctKeys:
-    """Keys remembered in the state store; new keys are appended or counted per `count_by`."""
+class DistinctRows:
+    """A published append-only table of rows deduplicated on `columns` across all history."""
 
     name: str
     columns: list[str]
     select: Callable[[DataFrame], DataFrame]
-    count_by: list[str] = field(default_factory=list)
-
-    def handle(self, store: TableStore) -> Callable[[DataFrame, int], None]:
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            tag = batch_tag(batch_id)
-            if self.count_by:
-                counts = batch.groupBy(*self.count_by).agg(F.count(F.lit(1)).alias("n"))
-                merge_increments(store, self.name, counts, self.count_by, {"n": "sum"}, tag)
-            else:
-                store.append_part(batch.select(*self.columns), self.name, tag)
-
-        return apply
 
 
-def _start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool, output_mode: str = "append"):
+def _start(df: DataFrame, handler, checkpoint: str, name: str, mode: str, available_now: bool) -> StreamingQuery:
     writer = (
         df.writeStream.queryName(name)
-        .outputMode(output_mode)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
     )
@@ -90,42 +75,41 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bo
     return writer.start()
 
 
-def start_additive(
+def start_keyed(
     lines: DataFrame,
     store: TableStore,
     checkpoint_root: str,
-    query_name: str,
-    tables: Sequence[Additive],
+    spec: KeyedAggregate,
     after_batch: Callable[[TableStore, str], None] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """One stateless streaming query that merges every additive table per micro-batch."""
+    """Run `spec`'s streaming aggregation and upsert every batch of changed keys."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(batch_id)
-        batch = batch.persist()
-        try:
-            for t in tables:
-                merge_increments(store, t.name, t.build(batch), t.keys, t.ops, tag)
-        finally:
-            batch.unpersist()
+        upsert_keys(store, spec.name, batch, spec.keys, tag)
         if after_batch is not None:
             after_batch(store, tag)
 
-    return _start(lines, handle, f"{checkpoint_root}/{query_name}", query_name, available_now)
+    return _start(
+        spec.aggregate(lines), upsert, f"{checkpoint_root}/{spec.name}", spec.name, "update", available_now
+    )
 
 
 def start_distinct(
     lines: DataFrame,
     store: TableStore,
     checkpoint_root: str,
-    query_name: str,
-    spec: DistinctKeys,
+    spec: DistinctRows,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """A streaming deduplication whose new keys feed `spec`'s table."""
+    """Deduplicate `spec`'s rows in the state store and append the new ones per batch."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append_part(batch.select(*spec.columns), spec.name, batch_tag(batch_id))
+
     keyed = spec.select(lines).dropDuplicates(spec.columns)
-    return _start(keyed, spec.handle(store), f"{checkpoint_root}/{query_name}", query_name, available_now)
+    return _start(keyed, append, f"{checkpoint_root}/{spec.name}", spec.name, "append", available_now)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

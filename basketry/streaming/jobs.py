@@ -26,11 +26,11 @@ from basketry.operators import staging as stg
 from basketry.operators.campaigns import UPLIFT_COLUMNS, Window2, in_window, uplift_from_sides
 from basketry.sources.tables import TableStore
 from basketry.streaming.incremental import (
-    Additive,
-    DistinctKeys,
+    DistinctRows,
+    KeyedAggregate,
     batch_tag,
-    start_additive,
     start_distinct,
+    start_keyed,
 )
 
 LINE_SCHEMA = (
@@ -54,24 +54,17 @@ def _clean(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Quality audit: a native streaming aggregation in complete mode
+# Quality audit
 # ---------------------------------------------------------------------------
-def start_quality_audit(lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True):
-    counts = lines.groupBy(quality_status().alias("status")).agg(F.count(F.lit(1)).alias("n"))
+QUALITY_COUNTS = KeyedAggregate(
+    "quality_status_counts",
+    ["status"],
+    lambda s: s.groupBy(quality_status().alias("status")).agg(F.count(F.lit(1)).alias("n")),
+)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        if not store.has_tag("quality_status_counts", tag):
-            store.write(batch, "quality_status_counts", tag=tag)
 
-    writer = (
-        counts.writeStream.queryName("quality_audit")
-        .outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint_root}/quality_audit")
-        .foreachBatch(publish)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return [writer.start()]
+def start_quality_audit(lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True):
+    return [start_keyed(lines, store, checkpoint_root, QUALITY_COUNTS, available_now=available_now)]
 
 
 def quality_audit_result(store: TableStore) -> DataFrame:
@@ -84,30 +77,28 @@ def quality_audit_result(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Customer profile (and RFM segments re-scored after every batch)
 # ---------------------------------------------------------------------------
-PROFILE_TOTALS = Additive(
-    "customer_totals",
-    ["customer_id"],
-    lambda b: cust.profile_totals(_clean(b)),
-    {"revenue_sum": "sum", "line_count": "sum", "first_purchase_date": "min", "last_purchase_date": "max"},
-)
+PROFILE_TOTALS = KeyedAggregate("customer_totals", ["customer_id"], lambda s: cust.profile_totals(_clean(s)))
 
 
-def _profile_values(lines: DataFrame) -> DataFrame:
+def _profile_counts_stream(lines: DataFrame) -> DataFrame:
     kinds = F.array(
         *(F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in cust.DISTINCT_KINDS.items())
     )
-    return _clean(lines).select("customer_id", F.inline(kinds)).where(F.col("value").isNotNull())
+    values = _clean(lines).select("customer_id", F.inline(kinds)).where(F.col("value").isNotNull())
+    return (
+        values.dropDuplicates(["customer_id", "kind", "value"])
+        .groupBy("customer_id", "kind")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
-PROFILE_DISTINCT = DistinctKeys(
-    "customer_distinct_counts", ["customer_id", "kind", "value"], _profile_values, ["customer_id", "kind"]
-)
+PROFILE_COUNTS = KeyedAggregate("customer_distinct_counts", ["customer_id", "kind"], _profile_counts_stream)
 
 
 def start_customer_profile(lines, store, checkpoint_root, available_now=True, after_batch=None) -> list[StreamingQuery]:
     return [
-        start_additive(lines, store, checkpoint_root, "profile_totals", [PROFILE_TOTALS], after_batch, available_now),
-        start_distinct(lines, store, checkpoint_root, "profile_distinct", PROFILE_DISTINCT, available_now),
+        start_keyed(lines, store, checkpoint_root, PROFILE_TOTALS, after_batch, available_now),
+        start_keyed(lines, store, checkpoint_root, PROFILE_COUNTS, None, available_now),
     ]
 
 
@@ -129,8 +120,9 @@ def customer_profile_result(store: TableStore, as_of: dt.date, churn_days: int =
 
 
 def start_rfm_segments(lines, store, checkpoint_root, as_of: dt.date, churn_days: int = 90, available_now=True):
-    """Profile state as above; after every additive batch the whole base is re-scored and
-    the segments table replaced (quartiles are relative, so any batch can move anyone)."""
+    """Profile state as above; after every batch of profile totals the whole base is
+    re-scored and the segments table replaced (quartiles are relative, so any batch can
+    move anyone)."""
 
     def rescore(st: TableStore, tag: str) -> None:
         publish_rfm_segments(st, as_of, churn_days, tag)
@@ -146,11 +138,10 @@ def publish_rfm_segments(store: TableStore, as_of: dt.date, churn_days: int = 90
 # ---------------------------------------------------------------------------
 # Cohorts
 # ---------------------------------------------------------------------------
-CUSTOMER_FIRST_PURCHASE = Additive(
+FIRST_PURCHASE = KeyedAggregate(
     "customer_first_purchase",
     ["customer_id"],
-    lambda b: _clean(b).groupBy("customer_id").agg(F.min("invoice_date").alias("first_purchase")),
-    {"first_purchase": "min"},
+    lambda s: _clean(s).groupBy("customer_id").agg(F.min("invoice_date").alias("first_purchase")),
 )
 
 
@@ -160,13 +151,13 @@ def _invoice_months(lines: DataFrame) -> DataFrame:
     )
 
 
-INVOICE_MONTHS = DistinctKeys("invoice_months", ["customer_id", "invoice_no", "order_month"], _invoice_months)
+INVOICE_MONTHS = DistinctRows("invoice_months", ["customer_id", "invoice_no", "order_month"], _invoice_months)
 
 
 def start_cohort_activity(lines, store, checkpoint_root, available_now=True):
     return [
-        start_additive(lines, store, checkpoint_root, "first_purchase", [CUSTOMER_FIRST_PURCHASE], None, available_now),
-        start_distinct(lines, store, checkpoint_root, "invoice_months", INVOICE_MONTHS, available_now),
+        start_keyed(lines, store, checkpoint_root, FIRST_PURCHASE, None, available_now),
+        start_distinct(lines, store, checkpoint_root, INVOICE_MONTHS, available_now),
     ]
 
 
@@ -182,11 +173,11 @@ def _customer_months(lines: DataFrame) -> DataFrame:
     return _clean(lines).select("customer_id", month_start(F.col("invoice_date")).alias("order_month"))
 
 
-CUSTOMER_MONTHS = DistinctKeys("customer_months", ["customer_id", "order_month"], _customer_months)
+CUSTOMER_MONTHS = DistinctRows("customer_months", ["customer_id", "order_month"], _customer_months)
 
 
 def start_cohort_retention(lines, store, checkpoint_root, available_now=True):
-    return [start_distinct(lines, store, checkpoint_root, "customer_months", CUSTOMER_MONTHS, available_now)]
+    return [start_distinct(lines, store, checkpoint_root, CUSTOMER_MONTHS, available_now)]
 
 
 def cohort_retention_result(store: TableStore) -> DataFrame:
@@ -202,41 +193,41 @@ def _dated(lines: DataFrame) -> DataFrame:
     )
 
 
-MONTH_TOTALS = Additive(
+MONTH_TOTALS = KeyedAggregate(
     "month_totals",
     ["activity_month"],
-    lambda b: _dated(b).groupBy("activity_month").agg(
+    lambda s: _dated(s).groupBy("activity_month").agg(
         F.sum("revenue").alias("revenue_sum"), F.count(F.lit(1)).alias("lines")
     ),
-    {"revenue_sum": "sum", "lines": "sum"},
 )
-CUSTOMER_FIRST_MONTH = Additive(
+FIRST_MONTH = KeyedAggregate(
     "customer_first_month",
     ["customer_id"],
-    lambda b: _dated(b).groupBy("customer_id").agg(F.min("activity_month").alias("first_month")),
-    {"first_month": "min"},
+    lambda s: _dated(s).groupBy("customer_id").agg(F.min("activity_month").alias("first_month")),
 )
 
 
-def _month_values(lines: DataFrame) -> DataFrame:
+def _month_counts_stream(lines: DataFrame) -> DataFrame:
     kinds = F.array(
         F.struct(F.lit("invoice").alias("kind"), F.col("invoice_no").alias("value")),
         F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("value")),
     )
-    return _dated(lines).select("activity_month", F.inline(kinds))
+    return (
+        _dated(lines)
+        .select("activity_month", F.inline(kinds))
+        .dropDuplicates(["activity_month", "kind", "value"])
+        .groupBy("activity_month", "kind")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
 
-MONTH_DISTINCT = DistinctKeys(
-    "month_distinct_counts", ["activity_month", "kind", "value"], _month_values, ["activity_month", "kind"]
-)
+MONTH_COUNTS = KeyedAggregate("month_distinct_counts", ["activity_month", "kind"], _month_counts_stream)
 
 
 def start_monthly_kpis(lines, store, checkpoint_root, available_now=True):
     return [
-        start_additive(
-            lines, store, checkpoint_root, "month_totals", [MONTH_TOTALS, CUSTOMER_FIRST_MONTH], None, available_now
-        ),
-        start_distinct(lines, store, checkpoint_root, "month_distinct", MONTH_DISTINCT, available_now),
+        start_keyed(lines, store, checkpoint_root, spec, None, available_now)
+        for spec in (MONTH_TOTALS, FIRST_MONTH, MONTH_COUNTS)
     ]
 
 
@@ -278,23 +269,25 @@ def _sided(lines: DataFrame, windows: Window2) -> DataFrame:
 
 
 def start_campaign_uplift(lines, store, checkpoint_root, windows: Window2, available_now=True):
-    totals = Additive(
+    totals = KeyedAggregate(
         "campaign_side_totals",
         ["customer_id", "side"],
-        lambda b: _sided(b, windows).groupBy("customer_id", "side").agg(
+        lambda s: _sided(s, windows).groupBy("customer_id", "side").agg(
             F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("lines")
         ),
-        {"rev": "sum", "lines": "sum"},
     )
-    orders = DistinctKeys(
+    orders = KeyedAggregate(
         "campaign_side_orders",
-        ["customer_id", "side", "invoice_no"],
-        lambda s: _sided(s, windows).select("customer_id", "side", "invoice_no"),
         ["customer_id", "side"],
+        lambda s: _sided(s, windows)
+        .select("customer_id", "side", "invoice_no")
+        .dropDuplicates(["customer_id", "side", "invoice_no"])
+        .groupBy("customer_id", "side")
+        .agg(F.count(F.lit(1)).alias("n")),
     )
     return [
-        start_additive(lines, store, checkpoint_root, "campaign_totals", [totals], None, available_now),
-        start_distinct(lines, store, checkpoint_root, "campaign_orders", orders, available_now),
+        start_keyed(lines, store, checkpoint_root, totals, None, available_now),
+        start_keyed(lines, store, checkpoint_root, orders, None, available_now),
     ]
 
 
@@ -314,7 +307,6 @@ def campaign_uplift_result(store: TableStore) -> DataFrame:
     return uplift_from_sides(agg, ["customer_id"]).select(*UPLIFT_COLUMNS)
 
 
-
 # ---------------------------------------------------------------------------
 # Export deliveries: upsert re-sent files
 # ---------------------------------------------------------------------------

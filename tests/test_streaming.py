@@ -50,12 +50,15 @@ def test_profile_and_retention_stream_with_restart(spark):
     assert same_rows(sj.cohort_retention_result(store), retention)
 
 
-def test_replayed_batch_is_skipped(spark):
-    from basketry.streaming.incremental import merge_increments
+def test_upsert_replaces_changed_keys_once(spark):
+    from basketry.streaming.incremental import upsert_keys
 
     store = TableStore(spark, tempfile.mkdtemp(prefix="basketry-state-"))
-    inc = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
-    merge_increments(store, "t", inc, ["k"], {"n": "sum"}, "b000000000001")
-    merge_increments(store, "t", inc, ["k"], {"n": "sum"}, "b000000000001")
-    merge_increments(store, "t", inc, ["k"], {"n": "sum"}, "b000000000002")
-    assert {r.k: r.n for r in store.read("t").collect()} == {"a": 4, "b": 2}
+    first = spark.createDataFrame([("a", 2), ("b", 1), (None, 7)], "k string, n bigint")
+    upsert_keys(store, "t", first, ["k"], "b000000000001")
+    changed = spark.createDataFrame([("a", 5), (None, 8)], "k string, n bigint")
+    upsert_keys(store, "t", changed, ["k"], "b000000000002")
+    upsert_keys(store, "t", spark.createDataFrame([("a", 99)], "k string, n bigint"), ["k"], "b000000000002")
+    assert sorted(store.read("t").collect(), key=lambda r: str(r.k)) == sorted(
+        [("a", 5), ("b", 1), (None, 8)], key=lambda r: str(r[0])
+    )
