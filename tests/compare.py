@@ -58,7 +58,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, max_report: int = 5) -> in
     assert list(spark_df.columns) == cols, f"columns differ: {spark_df.columns} vs {cols}"
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference SQL {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(x, y) for x, y in zip(g, w))]
