@@ -38,8 +38,18 @@ def month_label(month: Column) -> Column:
 
 
 def midnight(day: dt.date) -> Column:
-    """A date literal as a zone-free timestamp at 00:00."""
-    return F.lit(dt.datetime(day.year, day.month, day.day))
+    """00:00 of `day` as a zone-free timestamp literal.
+
+    A typed TIMESTAMP_NTZ literal, not `lit(datetime)`: the latter is a zoned
+    instant built in the Python process's zone and would shift against
+    zone-free columns whenever that zone differs from the session's.
+    """
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'")
+
+
+def midnight_after(day: dt.date, days: int = 1) -> Column:
+    """00:00 of the day `days` after `day`: the exclusive end of 'on or before day'."""
+    return midnight(day + dt.timedelta(days=days))
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:

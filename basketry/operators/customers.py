@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.dates import days_until, month_start
+from basketry.functions.dates import days_until, midnight_after, month_start
 from basketry.functions.money import REVENUE_TYPE, half_up_ratio, round_money
 
 PROFILE_COLUMNS = [
@@ -85,8 +85,7 @@ def lines_up_to(clean: DataFrame, as_of: dt.date) -> DataFrame:
 
     The bound is a plain timestamp comparison, so it is pushed to the scan.
     """
-    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return clean.where(F.col("invoice_date") < F.lit(end))
+    return clean.where(F.col("invoice_date") < midnight_after(as_of))
 
 
 # ---------------------------------------------------------------------------

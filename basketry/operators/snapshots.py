@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.dates import days_until, month_start
+from basketry.functions.dates import days_until, midnight_after, month_start
 from basketry.functions.money import half_up_ratio, round_money
 from basketry.operators.customers import DISTINCT_KINDS, PROFILE_COLUMNS
 
@@ -45,7 +45,7 @@ def snapshot_profiles(
     days = sorted(set(snapshots))
     last = days[-1]
     dated = clean.where(
-        F.col("invoice_date") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
+        F.col("invoice_date") < midnight_after(last)
     ).withColumn("bucket", _bucket(F.to_date(F.col("invoice_date")), days))
 
     totals = dated.groupBy("customer_id", "bucket").agg(
@@ -122,15 +122,15 @@ def churn_label_outcomes(clean: DataFrame, as_of: dt.date, horizon_days: int = 9
     One aggregation over clean dated lines up to as_of + horizon: the last
     purchase on or before as_of gives the label, any line after it `returned`.
     """
-    cut = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    end = dt.datetime.combine(as_of + dt.timedelta(days=horizon_days + 1), dt.time())
+    cut = midnight_after(as_of)
+    end = midnight_after(as_of, horizon_days + 1)
     ts = F.col("invoice_date")
     per_customer = (
-        clean.where(ts < F.lit(end))
+        clean.where(ts < end)
         .groupBy("customer_id")
         .agg(
-            F.max(F.when(ts < F.lit(cut), ts)).alias("last_before"),
-            F.count_if(ts >= F.lit(cut)).alias("later_lines"),
+            F.max(F.when(ts < cut, ts)).alias("last_before"),
+            F.count_if(ts >= cut).alias("later_lines"),
         )
         .where(F.col("last_before").isNotNull())
     )
