@@ -2,8 +2,8 @@
 
 Exact scores use the distributed n-tile of `ranking`, ordered by the metric
 and broken by customer_id, so 4 is best on every axis and the result is
-reproducible. The ranking carries every profile column through, so segments
-need no join back to the profile.
+reproducible. Scores are joined back to the profile, so segments carry every
+profile column.
 
 Approximate scores instead share one set of quantile boundaries computed with
 `percentile_approx` in a single aggregation; equal values always score alike.
@@ -94,15 +94,26 @@ def score_customers(
     r_score tiles recency_days descending with NULL last; f_score frequency and
     m_score the rounded monetary ascending; ties break by customer_id. With
     `within`, tiles are computed separately per group (e.g. per snapshot day).
+
+    Each tile is computed on narrow (key, metric) rows, so only those move
+    through the range shuffles and checkpoints; the three scores are then
+    joined back to the profile on its key.
     """
+    keys = [*within, "customer_id"]
     cid = F.col("customer_id").asc()
-    # Materialise the input once: range partitioning samples it before the
-    # shuffle, which would otherwise recompute the whole profile aggregate.
+    # Materialise the input once: each ranking samples it before its shuffle,
+    # which would otherwise recompute the whole profile aggregate.
     ensure_checkpointing(profile.sparkSession)
     base = profile.checkpoint(eager=True)
-    scored = exact_ntile(base, [F.col("recency_days").desc_nulls_last(), cid], tiles, "r_score", within)
-    scored = exact_ntile(scored, [F.col("frequency").asc_nulls_last(), cid], tiles, "f_score", within)
-    scored = exact_ntile(scored, [F.col("monetary").asc_nulls_last(), cid], tiles, "m_score", within)
+    orders = {
+        "r_score": ("recency_days", F.col("recency_days").desc_nulls_last()),
+        "f_score": ("frequency", F.col("frequency").asc_nulls_last()),
+        "m_score": ("monetary", F.col("monetary").asc_nulls_last()),
+    }
+    scored = base
+    for score, (metric, order) in orders.items():
+        tiled = exact_ntile(base.select(*keys, metric), [order, cid], tiles, score, within)
+        scored = scored.join(tiled.select(*keys, score), keys)
     return scored.select("*", *_cell_and_score(weights))
 
 
