@@ -38,3 +38,18 @@ def test_clean_line_conditions_reach_the_scan(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = [line for line in text.split("\n") if "FileScan" in line][0].split("PushedFilters:")[1]
     assert "IsNotNull(customer_id)" in pushed and "GreaterThan(quantity,0)" in pushed
+
+
+def test_no_python_udf_in_core_queries(spark):
+    names = ["customer_profile", "cohort_retention", "rfm_segments", "campaign_uplift_by_campaign",
+             "monthly_activity_kpis", "normalise_lines", "segment_trend_monthly", "read_workbooks"]
+    for name in names:
+        text = plan_text(getattr(q, name)(spark, data_dir("sf0.001")))
+        assert "PythonUDF" not in text and "EvalPython" not in text, name
+
+
+def test_command_line_runs_a_query(spark, capsys):
+    from basketry.__main__ import main
+
+    assert main(["query", "top_countries", "--data", data_dir("sf0.001")]) == 0
+    assert "country" in capsys.readouterr().out
