@@ -12,6 +12,7 @@ Approximate scores instead share one set of quantile boundaries computed with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -110,10 +111,17 @@ def score_customers(
         "f_score": ("frequency", F.col("frequency").asc_nulls_last()),
         "m_score": ("monetary", F.col("monetary").asc_nulls_last()),
     }
+
+    def tile(score: str) -> DataFrame:
+        metric, order = orders[score]
+        return exact_ntile(base.select(*keys, metric), [order, cid], tiles, score, within)
+
+    # The three tiles are independent: their layout jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=3, thread_name_prefix="rfm") as pool:
+        tiled = dict(zip(orders, pool.map(tile, orders)))
     scored = base
-    for score, (metric, order) in orders.items():
-        tiled = exact_ntile(base.select(*keys, metric), [order, cid], tiles, score, within)
-        scored = scored.join(tiled.select(*keys, score), keys)
+    for score in orders:
+        scored = scored.join(tiled[score].select(*keys, score), keys)
     return scored.select("*", *_cell_and_score(weights))
 
 
