@@ -44,8 +44,23 @@ RAW_SCHEMA = (
 )
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, schema: str = LINE_SCHEMA) -> DataFrame:
-    """Parquet files landing in `folder`, oldest first, `files_per_batch` per micro-batch."""
+def line_stream(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = 1,
+    schema: str = LINE_SCHEMA,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Parquet files landing in `folder`, oldest first, `files_per_batch` per micro-batch.
+
+    A stateful query keeps its number of state partitions (the shuffle
+    partitions at its first start) for life. `state_partitions` sets it for
+    queries over this stream without touching the caller's session: the stream
+    is read through a session clone sharing the same SparkContext.
+    """
+    if state_partitions is not None:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
