@@ -1,5 +1,6 @@
 """Whole jobs: versioned publishing, load checks, delivery merges and incremental profiles."""
 
+import os
 import tempfile
 
 import pytest
@@ -80,3 +81,37 @@ def test_upsert_touches_only_batch_customers(spark):
     new_totals, _ = cust.upsert_profile_state(totals, values, batch)
     changed = new_totals.subtract(totals).select("customer_id").distinct().collect()
     assert len(changed) <= 1
+
+
+def test_export_dashboard_tables(spark):
+    marts, exports = new_store(spark), new_store(spark)
+    jobs.build_marts(read_table(spark, data_dir("sf0.001"), "invoice_lines"), marts)
+    predictions = spark.createDataFrame(
+        [("c, 1", 0.25, 0, False), ('c "2"', 0.75, 1, True)],
+        "customer_id string, churn_probability double, churn_predicted bigint, churn_actual boolean",
+    )
+    marts.write(predictions, "churn_predictions")
+    counts = {r.table_name: r.row_count for r in jobs.export_dashboard_tables(marts, exports).collect()}
+    assert counts["churn_predictions"] == 2 and counts["rfm_segments"] == marts.read("rfm_segments").count()
+    text = "".join(
+        open(os.path.join(exports.path("churn_predictions"), f)).read()
+        for f in sorted(os.listdir(exports.path("churn_predictions")))
+        if f.endswith(".csv")
+    )
+    assert text.startswith("customer_id,churn_probability") and '"c, 1"' in text and '"c ""2"""' in text
+    back = spark.read.option("header", True).csv(exports.path("fct_cohort_retention"))
+    keys = [
+        (r.cohort_month, r.period_number is None, int(r.period_number or 0)) for r in back.collect()
+    ]
+    assert keys == sorted(keys) and len(keys) == counts["fct_cohort_retention"]
+
+
+def test_load_staging_falls_back_to_workbooks(spark):
+    store = new_store(spark)
+    raw = read_table(spark, data_dir("sf0.001"), "invoice_lines_raw")
+    sheets = read_table(spark, data_dir("sf0.001"), "sheet_rows")
+    staged = jobs.load_staging(raw.limit(0), sheets, store)
+    expected = sheets.where((F.col("sheet_index") == 0) & (F.col("row_index") >= 1)).count()
+    assert staged.count() == expected
+    assert staged.columns == ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
+                              "unit_price", "customer_id", "country"]
