@@ -217,29 +217,59 @@ def export_dashboard_tables(marts: TableStore, exports: TableStore) -> DataFrame
 # ---------------------------------------------------------------------------
 # Incremental profile maintenance
 # ---------------------------------------------------------------------------
+PROFILE_TOTALS_SCHEMA = (
+    "customer_id string, revenue_sum decimal(38,4), line_count bigint, "
+    "first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, batch_seq bigint"
+)
+PROFILE_VALUES_SCHEMA = "customer_id string, kind string, value string"
+
+
+def _latest_per_customer(parts: DataFrame) -> DataFrame:
+    """Each customer's row from the newest batch that touched it."""
+    cols = [c for c in parts.columns if c not in ("customer_id", "batch_seq")]
+    latest = parts.groupBy("customer_id").agg(
+        F.max_by(F.struct(*cols), F.col("batch_seq")).alias("row"), F.max("batch_seq").alias("batch_seq")
+    )
+    return latest.select("customer_id", *(F.col(f"row.{c}").alias(c) for c in cols), "batch_seq")
+
+
+def current_profiles(store: TableStore) -> DataFrame:
+    """The stored customer profiles: for each customer the row of its latest batch."""
+    return _latest_per_customer(store.read_parts("customer_profiles")).drop("batch_seq")
+
+
 def upsert_profiles(
     batch_lines: DataFrame, store: TableStore, batch_id: str, s: RetailSettings = DEFAULT
 ) -> DataFrame:
     """Merge a batch of staged lines into the stored profiles, rewriting only its customers.
 
-    Partial state (per-customer totals and distinct values) is updated for the
-    batch's customers only, then the profile table is republished. Each step is
-    tagged with batch_id, so merging the same batch again changes nothing.
+    The stored tables are append-only parts, one per batch: per-customer totals,
+    the distinct (customer, kind, value) rows first seen in that batch, and the
+    finished profile rows. A batch writes rows for the customers it touches and
+    nobody else; readers take each customer's newest row. Every part is tagged
+    with batch_id, so merging the same batch again changes nothing.
     """
-    tag = f"batch-{batch_id}"
-    if not store.has_tag("profile_totals", tag):
+    if store.has_part("profile_totals", batch_id):
+        seq = store.read_part("profile_totals", batch_id).agg(F.max("batch_seq")).first()[0]
+    else:
+        seq = store.part_count("profile_totals") + 1
         clean = stg.clean_lines(batch_lines, s.cancel_prefix)
-        if store.exists("profile_totals"):
-            totals, values = cust.upsert_profile_state(
-                store.read("profile_totals"), store.read("profile_values"), clean
-            )
-        else:
-            totals, values = cust.profile_totals(clean), cust.profile_distinct_values(clean)
-        store.write(values, "profile_values", tag=tag)
-        store.write(totals, "profile_totals", tag=tag)
-    if not store.has_tag("customer_profiles", tag):
-        profile = cust.profile_from_partials(
-            store.read("profile_totals"), store.read("profile_values"), s.as_of, s.churn_days
+        batch_totals = cust.profile_totals(clean)
+        touched = batch_totals.select("customer_id")
+        stored_totals = _latest_per_customer(store.read_parts("profile_totals", PROFILE_TOTALS_SCHEMA))
+        merged = cust.merge_totals(
+            stored_totals.join(touched, "customer_id", "left_semi").drop("batch_seq"), batch_totals
+        ).withColumn("batch_seq", F.lit(seq).cast("bigint"))
+        stored_values = store.read_parts("profile_values", PROFILE_VALUES_SCHEMA)
+        new_values = cust.profile_distinct_values(clean).join(
+            stored_values, ["customer_id", "kind", "value"], "left_anti"
         )
-        store.write(profile, "customer_profiles", tag=tag)
-    return store.read("customer_profiles")
+        store.append_part(new_values, "profile_values", batch_id)
+        store.append_part(merged, "profile_totals", batch_id)
+    if not store.has_part("customer_profiles", batch_id):
+        totals = _latest_per_customer(store.read_parts("profile_totals"))
+        touched = totals.where(F.col("batch_seq") == F.lit(seq)).drop("batch_seq")
+        values = store.read_parts("profile_values").join(touched.select("customer_id"), "customer_id", "left_semi")
+        profile = cust.profile_from_partials(touched, values, s.as_of, s.churn_days)
+        store.append_part(profile.withColumn("batch_seq", F.lit(seq).cast("bigint")), "customer_profiles", batch_id)
+    return current_profiles(store)

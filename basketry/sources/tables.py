@@ -141,6 +141,12 @@ class TableStore:
     def has_part(self, name: str, tag: str) -> bool:
         return tag in self._committed_parts(name)
 
+    def part_count(self, name: str) -> int:
+        return len(self._committed_parts(name))
+
+    def read_part(self, name: str, tag: str) -> DataFrame:
+        return self.spark.read.parquet(self._committed_parts(name)[tag])
+
     def append_part(self, df: DataFrame, name: str, tag: str) -> None:
         """Add rows to an append-only table as part `tag`, once; each attempt gets its own folder."""
         if not self.has_part(name, tag):

@@ -67,10 +67,16 @@ def test_profile_upsert_equals_full_rebuild(spark):
     first, second = lines.randomSplit([0.5, 0.5], seed=3)
     store = new_store(spark)
     jobs.upsert_profiles(first, store, "one")
+    after_first = jobs.current_profiles(store)
     jobs.upsert_profiles(second, store, "two")
     merged = jobs.upsert_profiles(second, store, "two")
     full = q.profile(spark, data_dir("sf0.001"))
     assert same_rows(merged, full)
+    # The second batch wrote rows only for the customers it touched.
+    touched = stg.clean_lines(second).select("customer_id").distinct().count()
+    parts = store.read_parts("customer_profiles")
+    assert parts.where(F.col("batch_seq") == 2).count() == touched
+    assert after_first.count() == parts.where(F.col("batch_seq") == 1).count()
 
 
 def test_upsert_touches_only_batch_customers(spark):
