@@ -24,10 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
-from basketry.sources.tables import broadcast_if_small
-
-# Header rows (one per workbook) to broadcast at most; more are shuffled.
-MAX_BROADCAST_HEADERS = 1_000_000
 
 SHEET_ROWS_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_index int, cells array<string>"
 
@@ -35,14 +31,15 @@ SHEET_ROWS_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_in
 def read_workbooks(sheet_rows: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """One row per (workbook, row_index >= 1) of sheet 0, cells mapped to `columns` by header.
 
-    The header lookup is an equi-join on workbook with one header row each;
-    it is broadcast when at most MAX_BROADCAST_HEADERS workbooks are read, so a
-    very large workbook is never gathered into one join task.
+    The header lookup is an equi-join on workbook with one header row each.
+    AQE measures the header side at run time: it is broadcast when small, and
+    otherwise the join's skew handling splits a very large workbook over tasks.
+    Counting headers up front would cost a second scan of the cell rows.
     """
     first = sheet_rows.where(F.col("sheet_index") == 0)
     header = first.where(F.col("row_index") == 0).select("workbook", F.col("cells").alias("_header"))
     rows = first.where(F.col("row_index") >= 1).select("workbook", "row_index", "cells")
-    joined = rows.join(broadcast_if_small(header, MAX_BROADCAST_HEADERS), "workbook")
+    joined = rows.join(header, "workbook")
 
     def cell(name: str):
         pos = F.array_position(F.col("_header"), name)
