@@ -11,6 +11,7 @@ result then equals the batch query over all lines seen so far.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,7 +79,10 @@ QUALITY_COUNTS = KeyedAggregate(
 )
 
 
-def start_quality_audit(lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True):
+def start_quality_audit(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Line counts per quality status, a state-store aggregation."""
     return [start_keyed(lines, store, checkpoint_root, QUALITY_COUNTS, available_now=available_now)]
 
 
@@ -110,7 +114,14 @@ def _profile_counts_stream(lines: DataFrame) -> DataFrame:
 PROFILE_COUNTS = KeyedAggregate("customer_distinct_counts", ["customer_id", "kind"], _profile_counts_stream)
 
 
-def start_customer_profile(lines, store, checkpoint_root, available_now=True, after_batch=None) -> list[StreamingQuery]:
+def start_customer_profile(
+    lines: DataFrame,
+    store: TableStore,
+    checkpoint_root: str,
+    available_now: bool = True,
+    after_batch: Callable[[TableStore, str], None] | None = None,
+) -> list[StreamingQuery]:
+    """Per-customer totals and exact distinct counts, each a state-store aggregation."""
     return [
         start_keyed(lines, store, checkpoint_root, PROFILE_TOTALS, after_batch, available_now),
         start_keyed(lines, store, checkpoint_root, PROFILE_COUNTS, None, available_now),
@@ -134,7 +145,14 @@ def customer_profile_result(store: TableStore, as_of: dt.date, churn_days: int =
     return cust.profile_from_counts(store.read("customer_totals"), _profile_counts(store), as_of, churn_days)
 
 
-def start_rfm_segments(lines, store, checkpoint_root, as_of: dt.date, churn_days: int = 90, available_now=True):
+def start_rfm_segments(
+    lines: DataFrame,
+    store: TableStore,
+    checkpoint_root: str,
+    as_of: dt.date,
+    churn_days: int = 90,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
     """Profile state as above; after every batch of profile totals the whole base is
     re-scored and the segments table replaced (quartiles are relative, so any batch can
     move anyone)."""
@@ -169,7 +187,10 @@ def _invoice_months(lines: DataFrame) -> DataFrame:
 INVOICE_MONTHS = DistinctRows("invoice_months", ["customer_id", "invoice_no", "order_month"], _invoice_months)
 
 
-def start_cohort_activity(lines, store, checkpoint_root, available_now=True):
+def start_cohort_activity(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """First purchase per customer, and distinct (customer, invoice, month) rows."""
     return [
         start_keyed(lines, store, checkpoint_root, FIRST_PURCHASE, None, available_now),
         start_distinct(lines, store, checkpoint_root, INVOICE_MONTHS, available_now),
@@ -191,7 +212,10 @@ def _customer_months(lines: DataFrame) -> DataFrame:
 CUSTOMER_MONTHS = DistinctRows("customer_months", ["customer_id", "order_month"], _customer_months)
 
 
-def start_cohort_retention(lines, store, checkpoint_root, available_now=True):
+def start_cohort_retention(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Distinct (customer, month) pairs; retention is computed from them on read."""
     return [start_distinct(lines, store, checkpoint_root, CUSTOMER_MONTHS, available_now)]
 
 
@@ -239,7 +263,10 @@ def _month_counts_stream(lines: DataFrame) -> DataFrame:
 MONTH_COUNTS = KeyedAggregate("month_distinct_counts", ["activity_month", "kind"], _month_counts_stream)
 
 
-def start_monthly_kpis(lines, store, checkpoint_root, available_now=True):
+def start_monthly_kpis(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Monthly totals, first month per customer and distinct counts per month."""
     return [
         start_keyed(lines, store, checkpoint_root, spec, None, available_now)
         for spec in (MONTH_TOTALS, FIRST_MONTH, MONTH_COUNTS)
@@ -283,7 +310,10 @@ def _sided(lines: DataFrame, windows: Window2) -> DataFrame:
     return _clean(lines).withColumn("side", F.explode(sides))
 
 
-def start_campaign_uplift(lines, store, checkpoint_root, windows: Window2, available_now=True):
+def start_campaign_uplift(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, windows: Window2, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Per (customer, window side) revenue and lines, and distinct invoices."""
     totals = KeyedAggregate(
         "campaign_side_totals",
         ["customer_id", "side"],
@@ -325,7 +355,9 @@ def campaign_uplift_result(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Export deliveries: upsert re-sent files
 # ---------------------------------------------------------------------------
-def start_merge_exports(raw_rows: DataFrame, store: TableStore, checkpoint_root: str, available_now=True):
+def start_merge_exports(
+    raw_rows: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
+) -> list[StreamingQuery]:
     """Merge each micro-batch of raw export rows into the staged deliveries table by file."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
