@@ -36,8 +36,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     Row-wise parsing runs in the scan's tasks; a folder of large files already
     has many splits and is returned unchanged, while a single small file would
-    otherwise be parsed by one task.
+    otherwise be parsed by one task. Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
