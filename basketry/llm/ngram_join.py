@@ -73,7 +73,7 @@ def word_sets(texts: pa.Array, n: int, levels: np.ndarray | None = None):
 
 def _node(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """One hash for each set, whatever the order of its n-grams; 0 for the empty set."""
-    sums = np.concatenate([[0], np.cumsum(scramble(hashes ^ STEPS[0]), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(hashes ^ STEPS[0]), dtype=np.uint64)])
     return np.where(np.diff(bounds) > 0, scramble(sums[bounds[1:]] - sums[bounds[:-1]] + np.uint64(1)), 0).astype(np.uint64).view(np.int64)
 
 

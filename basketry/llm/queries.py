@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import line_dedup, mixing, packing, sharding
+from basketry.llm import graph_search, line_dedup, mixing, ngram_join, packing, sharding, vector_dedup
 from basketry.session import ensure_checkpointing
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -45,3 +45,19 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat an earlier line of the corpus, but for one character at most."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return graph_search.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.98."""
+    return vector_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_groups(_table(spark, folder, "documents"), n=3, percent=90)
