@@ -20,7 +20,7 @@ from basketry.session import ensure_checkpointing
 
 DEGREE, BEAM, RELAX = 32, 64, 1.2
 #: Vectors in a shard, about, and queries that walk a shard's graph together.
-SHARD_ROWS, QUERY_ROWS = 8192, 512
+SHARD_ROWS, QUERY_ROWS = 4096, 512
 
 
 def _distances(rows: np.ndarray, norms: np.ndarray, query: np.ndarray, ids: np.ndarray) -> np.ndarray:

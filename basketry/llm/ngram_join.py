@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, scramble, span_hashes, text_bytes, text_slices, word_bounds
@@ -30,15 +30,16 @@ from basketry.session import ensure_checkpointing
 SLOTS = 1 << 16
 #: Parts of the hash range for the last filter before pairs are verified.
 PARTS = 16
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 STEPS = np.random.default_rng(9).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_sets(texts: pa.Array, n: int, levels: np.ndarray | None = None):
     """Distinct n-gram hashes of each text, ascending, and where each text's set starts (one more: the end).
 
-    Also returns the slots of all words, or with `levels` each n-gram's rarity. A text of
-    fewer than n words has its whole word sequence as its only n-gram.
+    Then the slots of all words or, with `levels`, the n-grams in an order for the whole
+    corpus: how common their words are, before most of their hash. A text of fewer than n
+    words has its whole word sequence as its only n-gram.
     """
     data, bounds = text_bytes(texts)
     data = LOWER[data]
@@ -50,25 +51,29 @@ def word_sets(texts: pa.Array, n: int, levels: np.ndarray | None = None):
     before = np.concatenate([[0], np.cumsum(grams)])
     at = np.repeat(first[:-1] - before[:-1], grams) + np.arange(before[-1])
     last = np.repeat(first[1:], grams)
-    hashes, rarity = np.repeat(np.minimum(counts, n), grams).astype(np.uint64), np.zeros(len(at), np.int64)
+    hashes, common = np.repeat(np.minimum(counts, n), grams).astype(np.uint64), np.zeros(len(at), np.uint64)
     for k in range(n):
         inside = at + k < last
         word = np.minimum(at + k, len(words) - 1)
         hashes += np.where(inside, words[word], 0).astype(np.uint64) * STEPS[k]
         if levels is not None:
-            rarity += np.where(inside, levels[slots[word]], 0)
+            common += np.where(inside, levels[slots[word]], 0).astype(np.uint64)
     hashes = scramble(hashes)
-    if levels is None:
-        for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
-            hashes[a:b].sort()
-    else:
-        order = np.lexsort((hashes, rarity, np.repeat(np.arange(len(counts)), grams)))
-        hashes = hashes[order]
-    keep = np.ones(len(hashes), bool)
-    keep[1:] = hashes[1:] != hashes[:-1]
-    keep[before[:-1][grams > 0]] = True
-    sizes = np.concatenate([[0], np.cumsum(keep)])[before]
-    return hashes[keep], sizes, slots
+    ordered = None if levels is None else (common << np.uint64(48)) | (hashes >> np.uint64(16))
+    for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
+        hashes[a:b].sort()
+        if ordered is not None:
+            ordered[a:b].sort()
+    hashes, bounds = _distinct(hashes, before)
+    return hashes, bounds, slots if ordered is None else _distinct(ordered, before)[0]
+
+
+def _distinct(ordered: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Drop repeats within each of the ascending runs that start at `before`."""
+    keep = np.ones(len(ordered), bool)
+    keep[1:] = ordered[1:] != ordered[:-1]
+    keep[before[:-1][np.diff(before) > 0]] = True
+    return ordered[keep], np.concatenate([[0], np.cumsum(keep)])[before]
 
 
 def _node(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -123,12 +128,12 @@ def _prefixes(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Data
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            hashes, bounds, _ = word_sets(part.column("text"), n, levels)
+            hashes, bounds, ordered = word_sets(part.column("text"), n, levels)
             sizes = np.diff(bounds)
             length = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
             before = np.cumsum(length) - length
             place = np.arange(length.sum()) - np.repeat(before, length)
-            grams = hashes[np.repeat(bounds[:-1], length) + place].view(np.int64)
+            grams = ordered[np.repeat(bounds[:-1], length) + place].view(np.int64)
             columns = [grams, np.repeat(_node(hashes, bounds), length), np.repeat(sizes, length).astype(np.int32), place.astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["gram", "node", "size", "place"])
 
@@ -193,6 +198,12 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         both = F.col("n_a") + F.col("n_b")
         return pairs.join(one, "a").join(two, "b").where(apart * (100 + percent) <= both * (100 - percent)).select("a", "b")
 
+    def possible(other: str) -> Column:
+        """Whether lengths, and the n-grams left after the shared one, allow a similar pair."""
+        size, place = F.col(f"{other}size"), F.col(f"{other}place")
+        left = F.least(size - place, F.col("size") - F.col("place"))
+        return (F.least(size, "size") * 100 >= F.greatest(size, "size") * percent) & (left * (100 + percent) >= percent * (size + F.col("size")))
+
     links = entries.sparkSession.createDataFrame([], "a long, b long")
     groups = None
     length_class = F.floor(F.log("size") / -np.log(percent / 100)) if percent < 100 else F.col("size")
@@ -200,10 +211,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         members = entries if groups is None else entries.join(groups, "node", "left")
         members = members.withColumn("group", F.col("node") if groups is None else F.coalesce("component", "node")).withColumn("class", length_class)
         largest = members.groupBy("gram", "class", "group").agg(
-            F.count("*").alias("rows"), F.min_by("node", F.xxhash64("node", "gram", F.lit(turn))).alias("pivot")
+            F.count("*").alias("rows"), F.min_by(F.struct("node", "size", "place"), F.xxhash64("node", "gram", F.lit(turn))).alias("pivot")
         ).groupBy("gram", "class").agg(F.max_by(F.struct("group", "pivot"), F.struct("rows", F.xxhash64("pivot", F.lit(turn)))).alias("top"))
-        partners = members.join(largest, ["gram", "class"]).where("group <> top.group").groupBy("node").agg(
-            F.min_by("top.pivot", F.xxhash64("top.pivot", "node", F.lit(turn))).alias("pivot")
+        partners = members.join(largest, ["gram", "class"]).where("group <> top.group").where(possible("top.pivot.")).groupBy("node").agg(
+            F.min_by("top.pivot.node", F.xxhash64("top.pivot.node", "node", F.lit(turn))).alias("pivot")
         )
         pairs = partners.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         links = links.unionByName(_verified(plausible(pairs), sets, percent)).checkpoint()
@@ -215,12 +226,10 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups")
     ).where("groups > 1")
     open_ = members.join(largest.select("gram", "top"), "gram")
-    few = open_.where("group <> top").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")))
-    possible = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place")) * (100 + percent) >= percent * (F.col("size_a") + F.col("size"))
-    long_enough = F.least("size_a", "size") * 100 >= F.greatest("size_a", "size") * percent
-    once = (F.col("group") == F.col("top")) | (F.col("node_a") < F.col("node"))
-    crossing = few.join(open_, "gram").where((F.col("group") != F.col("group_a")) & long_enough & possible & once)
-    pairs = crossing.select(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b")).distinct()
+    few = open_.where("group <> top").select("gram", F.struct("node", "group", "size", "place").alias("few"))
+    once = (F.col("group") == F.col("top")) | (F.col("few.node") < F.col("node"))
+    crossing = few.join(open_, "gram").where((F.col("group") != F.col("few.group")) & possible("few.") & once)
+    pairs = crossing.select(F.least("node", "few.node").alias("a"), F.greatest("node", "few.node").alias("b")).distinct()
     links = links.unionByName(_verified(plausible(pairs), sets, percent))
     groups = connected_components(links)
 
