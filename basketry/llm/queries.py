@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import graph_search, line_dedup, mixing, ngram_join, packing, sharding, vector_dedup
+from basketry.llm import (
+    graph_search, language_model, line_dedup, mixing, ngram_join, packing, sharding, suffix_dedup, toxicity, vector_dedup,
+)
 from basketry.session import ensure_checkpointing
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -61,3 +63,31 @@ def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.similar_groups(_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def _fold(doc_id: str = "doc_id") -> Column:
+    """A fifth of the documents has each number from 0 to 4."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5, F.lit(2))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; the labels of fold 0 are held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labelled = docs.where(_fold() != 0).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(docs, labelled)
+    return scored.select(
+        "doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; fold 1 is held out of the model and its counts."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, docs.where(_fold() != 1))
+    return scored.select("doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one holds."""
+    cleaned = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
