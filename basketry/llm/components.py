@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregate and the rounds grow with the logarithm of the longest chain, so neither a
     node with very many links nor a large component gathers in one task.
     """
-    ensure_checkpointing(links.sparkSession)
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct().checkpoint()
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
     state = None
     while True:
         # u: smaller end, v: larger end.
@@ -26,10 +25,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v").select("v", "u", "m")
-        edges = (
+        edges = stored(
             small.select(F.col("u").alias("v"), F.col("m").alias("u"))
             .unionByName(small.select("v", F.col("m").alias("u")))
-            .where("u <> v").distinct().checkpoint()
+            .where("u <> v").distinct()
         )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:

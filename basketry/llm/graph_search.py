@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.vectors import matrix, usable
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 DEGREE, BEAM, RELAX = 32, 64, 1.2
 #: Vectors in a shard, about, and queries that walk a shard's graph together.
@@ -160,8 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, beam: int = 2 *
     answer to it; ties go to the smaller id. Rows whose vector is null, zero or not
     finite, or whose id is null, take no part. Queries meet every shard in blocks.
     """
-    ensure_checkpointing(vectors.sparkSession)
-    index = build_index(vectors.where("vec_id is not null"), k + 1).checkpoint()
+    index = stored(build_index(vectors.where("vec_id is not null"), k + 1))
     shards = index.select("shard")
     asked = queries.where(usable("embedding") & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"])
     blocks = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, round(asked.count() / QUERY_ROWS))))).groupBy("block").agg(

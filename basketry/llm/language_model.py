@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.gru import Adam, Params, backward, forward, gru_params, step
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 HIDDEN, CLASSES, PER_CLASS = 24, 48, 48
 #: Words whose counts every task holds (16 bytes each); the counts of all others are joined.
@@ -183,8 +183,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     runs of anything but ASCII white space, and each document ends with one more token, so
     null and empty texts have one. Columns named like the new ones are replaced.
     """
-    ensure_checkpointing(docs.sparkSession)
-    counts = count_words(training).checkpoint()
+    counts = stored(count_words(training))
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     vocabulary = Vocabulary(top, n_tokens, n_words)
@@ -230,7 +229,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
     added = "n_tokens long, known double, logs double, outside double, outside_logs double, others array<long>, model double"
-    parts = docs.mapInArrow(score, ", ".join([*fields, added])).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    parts = stored(docs.mapInArrow(score, ", ".join([*fields, added])).withColumn("row", F.monotonically_increasing_id()))
     # Words that are not frequent get their counts by a join; unseen ones have none.
     others = parts.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"), F.count("n").alias("more_known")

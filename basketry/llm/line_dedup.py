@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import BASE, BYTE_CODE, powers, scramble, text_bytes, text_slices
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 BLOCKS = 3
 
@@ -79,51 +79,52 @@ def repeated_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
     dropped if some earlier line is the same or one edit away, whether or not that line
     is itself dropped.
     """
-    ensure_checkpointing(docs.sparkSession)
-    keyed = _keyed_lines(docs, min_length).checkpoint()
-    firsts = keyed.groupBy("key").agg(F.min("at").alias("first"))
-
-    # Lines that agree with a different line outside one block, and that block's characters.
-    blocks = F.array(*[
-        F.struct(
-            F.col(f"rest_{longer}{k}").alias("rest"),
-            (F.floor((F.col("n") - longer) * k / BLOCKS) + 1).alias("lo"),
-            (F.floor((F.col("n") - longer) * (k + 1) / BLOCKS) + longer).alias("hi"),
-        )
-        for longer in (0, 1) for k in range(BLOCKS)
-    ])
-    rests = keyed.select("at", "key", "n", F.inline(blocks))
-    shared = rests.groupBy("rest").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("rest")
-    met = rests.join(shared, "rest", "left_semi").groupBy("key", "n", "lo", "hi").agg(F.min("at").alias("at"))
-    texts = docs.select("doc_id", "text")
-    near = met.join(texts, F.col("at.doc_id").eqNullSafe(F.col("doc_id"))).withColumn(
-        "line", F.get(F.split("text", "\n"), F.col("at.line_no"))
-    ).select("key", "n", "lo", "hi", "at", "line").where("length(line) = n").distinct()
-    one_less = F.concat(
-        F.substring(F.col("line"), F.lit(1), F.col("cut") - 1), F.substring(F.col("line"), F.col("cut") + 1, F.col("n"))
+    keyed = stored(_keyed_lines(docs, min_length))
+    firsts = keyed.groupBy("key").agg(F.min("at").alias("first"), F.first("n").alias("n"))
+
+    # Lines that agree with a different line outside one block.
+    rests = keyed.select("key", F.posexplode(F.array(*[f"rest_{longer}{k}" for longer in (0, 1) for k in range(BLOCKS)])).alias("block", "rest"))
+    shared = stored(rests.groupBy("rest").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("rest"))
+    met = stored(rests.join(shared, "rest", "left_semi").groupBy("key").agg(F.collect_set("block").alias("blocks")))
+    met = stored(firsts.join(met, "key"))
+    near = stored(
+        docs.select("doc_id", "text").join(met, F.col("first.doc_id").eqNullSafe(F.col("doc_id")))
+        .select("key", "first", "n", "blocks", F.get(F.split("text", "\n"), F.col("first.line_no")).alias("line"))
+        .where("length(line) = n").dropDuplicates(["key"])
     )
-    line = F.struct("at", "line")
-    deleted = near.withColumn("cut", F.explode(F.sequence("lo", "hi"))).where("cut <= n").select(
-        F.xxhash64(one_less).alias("variant"), "cut", "n", "at", "key", "line"
+
+    # All ways to leave out one character of those blocks; place 0 stands for the whole line.
+    longer, k = F.floor(F.col("block") / BLOCKS), F.col("block") % BLOCKS
+    lo = F.floor((F.col("n") - longer) * k / BLOCKS) + 1
+    hi = F.floor((F.col("n") - longer) * (k + 1) / BLOCKS) + longer
+    places = near.withColumn("block", F.explode("blocks")).where(lo <= hi).select("key", "first", "n", "line", F.explode(F.sequence(lo, hi)).alias("cut"))
+    one_less = F.concat(
+        F.substring(F.col("line"), F.lit(1), (F.col("cut") - 1).cast("int")), F.substring(F.col("line"), (F.col("cut") + 1).cast("int"), F.col("n").cast("int"))
     )
-    whole = near.select(F.xxhash64("line").alias("variant"), F.lit(0).alias("cut"), "n", "at", "key", "line").distinct()
-    variants = deleted.unionByName(whole)
-    # Same length, same place: one character replaced. A whole line and a variant: one character added.
-    replaced = deleted.groupBy("variant", "cut", "n").agg(F.min(line).alias("kept"), F.count_if(F.lit(True)).alias("rows")).where("rows > 1")
+    line = F.struct("first", "key").alias("line")
+    deleted = places.select(F.xxhash64(one_less).alias("variant"), "cut", "n", line).distinct()
+    whole = near.select(F.xxhash64("line").alias("variant"), F.lit(0).cast("long").alias("cut"), "n", line)
+    variants = stored(deleted.unionByName(whole))
+
+    # Same length and place: one character replaced. A whole line and a variant: one character added.
+    replaced = variants.where("cut > 0").groupBy("variant", "cut", "n").agg(F.min("line").alias("kept"), F.count("*").alias("rows")).where("rows > 1")
     added = variants.groupBy("variant").agg(
-        F.min(F.when(F.col("cut") == 0, line)).alias("short"), F.min(F.when(F.col("cut") > 0, line)).alias("long")
+        F.min(F.when(F.col("cut") == 0, F.col("line"))).alias("short"), F.min(F.when(F.col("cut") > 0, F.col("line"))).alias("long")
     ).where("short is not null and long is not null")
     pairs = (
-        deleted.join(replaced.select("variant", "cut", "n", "kept"), ["variant", "cut", "n"])
-        .select("key", "at", "line", "kept")
-        .unionByName(deleted.join(added, "variant").select("key", "at", "line", F.col("short").alias("kept")))
-        .unionByName(whole.join(added, "variant").select("key", "at", "line", F.col("long").alias("kept")))
-        .where((F.col("kept.at") < F.col("at")) & (F.levenshtein("line", "kept.line", 1) >= 0))
+        variants.join(replaced, ["variant", "cut", "n"]).select("line", "kept")
+        .unionByName(variants.join(added, "variant").select("line", F.when(F.col("cut") > 0, F.col("short")).otherwise(F.col("long")).alias("kept")))
+        .where(F.col("kept.first") < F.col("line.first")).distinct()
+    )
+    texts = near.select(F.col("key").alias("text_key"), F.col("line").alias("text"))
+    verified = (
+        pairs.join(texts, F.col("line.key") == F.col("text_key")).select("line", "kept", F.col("text").alias("own"))
+        .join(texts, F.col("kept.key") == F.col("text_key")).where(F.levenshtein("own", "text", 1) >= 0)
     )
-    earlier = pairs.groupBy("key").agg(F.min("kept.at").alias("near"))
+    earlier = stored(verified.groupBy("line.key").agg(F.min("kept.first").alias("near")))
     return (
         keyed.select("key", "at")
-        .join(firsts, "key")
+        .join(firsts.select("key", "first"), "key")
         .join(earlier, "key", "left")
         .withColumn("kept", F.least("first", F.coalesce("near", "first")))
         .where(F.col("kept") < F.col("at"))

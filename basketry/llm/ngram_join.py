@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, scramble, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.components import connected_components
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 #: Word counts are kept in this many slots; they only decide the order of n-grams.
 SLOTS = 1 << 16
@@ -165,14 +165,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     ASCII white space. Texts without words, null ones included, link with nothing. Rows
     may share a doc_id or have none; extra columns are ignored.
     """
-    ensure_checkpointing(docs.sparkSession)
-    described = _describe(docs, n).checkpoint()
+    described = stored(_describe(docs, n))
     rows = described.where("counts is null").select("doc_id", "node", "size", "parts")
     levels = _word_levels(described.where("counts is not null").select("counts"))
 
     grams = _prefixes(docs, n, percent, levels)
     shared = grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("gram")
-    entries = grams.join(shared, "gram", "left_semi").distinct().checkpoint()
+    entries = stored(grams.join(shared, "gram", "left_semi").distinct())
 
     # Whole sets of the documents that may have a partner, one document for each set.
     asked = rows.join(entries.select("node").distinct(), "node", "left_semi")
@@ -186,7 +185,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(keep)), sets], ["node", "grams"])
 
     texts = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("node", "text")
-    sets = texts.mapInArrow(whole_sets, "node long, grams binary").dropDuplicates(["node"]).checkpoint()
+    sets = stored(texts.mapInArrow(whole_sets, "node long, grams binary").dropDuplicates(["node"]))
     spread = asked.groupBy("node").agg(F.first("parts").alias("parts"), F.first("size").alias("n"))
 
     def plausible(pairs: DataFrame) -> DataFrame:
@@ -217,8 +216,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             F.min_by("top.pivot.node", F.xxhash64("top.pivot.node", "node", F.lit(turn))).alias("pivot")
         )
         pairs = partners.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        links = links.unionByName(_verified(plausible(pairs), sets, percent)).checkpoint()
-        groups = connected_components(links).checkpoint()
+        links = stored(links.unionByName(_verified(plausible(pairs), sets, percent)))
+        groups = stored(connected_components(links))
 
     # What is left: members outside their bucket's largest group, against all of other groups.
     members = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
@@ -233,7 +232,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links = links.unionByName(_verified(plausible(pairs), sets, percent))
     groups = connected_components(links)
 
-    named = rows.join(groups, "node", "left").checkpoint()
+    named = stored(rows.join(groups, "node", "left"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     equal = named.where("component is null and size > 0").groupBy("node").agg(F.min("doc_id").alias("equal_id"))
     return named.join(names, "component", "left").join(equal, "node", "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.llm import (
     graph_search, language_model, line_dedup, mixing, ngram_join, packing, sharding, suffix_dedup, toxicity, vector_dedup,
 )
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -26,8 +26,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, at most three epochs of any."""
     sized = mixing.measured(_table(spark, folder, "documents")).select("doc_id", "source", "size", "mix_order")
-    ensure_checkpointing(spark)
-    return mixing.mix(sized.checkpoint()).select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+    return mixing.mix(stored(sized)).select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

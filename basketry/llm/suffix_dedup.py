@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import BASE, BYTE_CODE, powers, scramble, text_bytes, text_slices
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 GRAM = 24
+#: One in so many runs cuts a stretch.
+CUT_EVERY = 2
 #: Entries that a task collects before it deals them out.
 DEALT = 2_000_000
-FIELDS = (5, 5, 4)
+FIELDS = (4, 5, 4)
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -90,7 +92,7 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
             # however frequent they are.
             order, several, first = _repeated(gram, doc)
             gram, doc, place = gram[order], doc[order], place[order]
-            bucket = (gram >> np.uint64(40)).astype(np.int64) % buckets
+            bucket = (gram >> np.uint64(32)).astype(np.int64) % buckets
             rows = []
             for settled, own in ((False, first | ~several), (True, several)):
                 own = np.flatnonzero(own)
@@ -152,7 +154,13 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
                 change = np.zeros(len(text) + 2, np.int64)
                 np.add.at(change, np.clip(places - (length - GRAM), 0, len(text) - length), 1)
                 np.add.at(change, np.clip(places + 1, 0, len(text) - length + 1), -1)
-                rows += [(i, a, text[a : b + length - 1]) for a, b in zip(*(x.tolist() for x in _runs(np.cumsum(change) > 0)), strict=True)]
+                marked = np.cumsum(change) > 0
+                starts, ends = _runs(marked)
+                # Cuts that depend on the text alone make most pieces of near copies equal.
+                head = np.frombuffer(text, np.uint8)[places[:, None] + np.arange(8)].copy().view(np.uint64).ravel()
+                cuts = places[(scramble(head) % np.uint64(CUT_EVERY) == 0) & marked[places]]
+                starts, ends = np.union1d(starts, cuts), np.union1d(ends, np.setdiff1d(cuts, starts))
+                rows += [(i, a, text[a : b + length - 1]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             at = pa.array([r[0] for r in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column("key").take(at), part.column("owner").take(at), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.binary())],
@@ -219,10 +227,10 @@ def _earlier_suffixes(stretches: DataFrame, length: int) -> DataFrame:
         yield from pa.table({"stretch_id": taken["stretch_id"], "at": taken["at"], "owner": taken["owner"], "least": least[group[keep]], "edge": suffix}).combine_chunks().to_batches()
 
     partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
+    found = stored(
         stretches.mapInArrow(suffixes, "suffix binary, stretch_id long, at long, owner long")
         .repartitionByRange(partitions, "suffix", "stretch_id")
-        .mapInArrow(compare, "stretch_id long, at long, owner long, least long, edge binary").checkpoint()
+        .mapInArrow(compare, "stretch_id long, at long, owner long, least long, edge binary")
     )
     edges = found.where("edge is not null").groupBy("edge").agg(F.min("least").alias("across"))
     return found.join(edges, "edge", "left").where("least(least, across) < owner").select("stretch_id", "at")
@@ -236,14 +244,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Rows with one doc_id do not repeat each other. A null text is empty. `kept` is binary,
     because a repeat may begin or end within a character.
     """
-    ensure_checkpointing(docs.sparkSession)
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     keyed = docs.select("doc_id", "text", owner.alias("owner"), F.xxhash64("doc_id", "text").alias("key"))
     runs = shared_runs(keyed, length)
     short = F.col("key").bitwiseAND(F.lit(2**40 - 1))
-    stretches = _stretches(keyed.join(runs, short == F.col("short_key")), length).withColumn("stretch_id", F.xxhash64("stretch")).checkpoint()
+    stretches = stored(_stretches(keyed.join(runs, short == F.col("short_key")), length).withColumn("stretch_id", F.xxhash64("stretch")))
     distinct = stretches.groupBy("stretch_id").agg(F.min("owner").alias("owner"), F.first("stretch").alias("stretch"))
     earlier = _earlier_suffixes(distinct, length).groupBy("stretch_id").agg(F.collect_list("at").alias("at"))
 

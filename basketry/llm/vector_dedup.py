@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
 from basketry.llm.vectors import matrix, usable
-from basketry.session import ensure_checkpointing
+from basketry.llm.storage import stored
 
 #: Members of a group that are compared with each other in one piece.
 BLOCK = 1024
@@ -117,13 +117,12 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, passes: int = 1
     of one label are compared once and counted as often as they occur. All usable vectors
     must have one length. Extra columns are ignored.
     """
-    ensure_checkpointing(vectors.sparkSession)
     usable_row = usable("embedding") & F.col("label").isNotNull()
     keyed = vectors.select("vec_id", "label", "embedding", F.when(usable_row, F.xxhash64("label", "embedding")).alias("key"))
-    distinct = keyed.where("key is not null").groupBy("key").agg(
+    distinct = stored(keyed.where("key is not null").groupBy("key").agg(
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
-    ).checkpoint()
-    members = connected_components(near_links(distinct, threshold, passes, window)).withColumnRenamed("node", "key").checkpoint()
+    ))
+    members = stored(connected_components(near_links(distinct, threshold, passes, window)).withColumnRenamed("node", "key"))
 
     # Each group is cut into blocks; every block meets every block of its group.
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
