@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import line_dedup, mixing, ngram_join, packing, toxicity
-from basketry.session import ensure_checkpointing, scratch_folder
+from basketry.llm.storage import stored
+from basketry.session import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +42,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights."""
-    ensure_checkpointing(spark)
     sized = mixing.measured(docs)
     # The plan is made from narrow rows; documents are read again only to be repeated.
-    plan = mixing.mix(sized.select("doc_id", "source", "size", "mix_order").checkpoint())
+    plan = mixing.mix(stored(sized.select("doc_id", "source", "size", "mix_order")))
     times = plan.select(F.col("mix_order").alias("planned"), F.round("repeats").cast("int").alias("times")).where("times > 0").dropDuplicates(["planned"])
     order = F.xxhash64("doc_id", "text")
     return docs.join(times, order == F.col("planned")).withColumn("turn", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
