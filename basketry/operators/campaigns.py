@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import as_date, midnight
 from basketry.functions.money import half_up_ratio
-from basketry.sources.tables import broadcast_if_small
 
 UPLIFT_COLUMNS = [
     "customer_id",
@@ -35,8 +34,6 @@ UPLIFT_COLUMNS = [
     "campaign_response",
 ]
 
-# Rows of the campaign-day table to broadcast at most; larger tables shuffle.
-MAX_BROADCAST_CAMPAIGN_DAYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -128,13 +125,14 @@ def campaign_days(campaigns: DataFrame, whole_end_day: bool = False) -> DataFram
     """(campaign_id, side, day, whole_day) for every calendar day a window touches.
 
     With dates meaning midnight, a window's last day only counts at 00:00,
-    so that day is flagged whole_day = false.
+    so that day is flagged whole_day = false. A window that ends before it
+    starts touches no day.
     """
     sides = []
     for side in ("pre", "post"):
         start, end = F.col(f"{side}_start"), F.col(f"{side}_end")
         sides.append(
-            campaigns.select(
+            campaigns.where(start <= end).select(
                 "campaign_id",
                 F.lit(side).alias("side"),
                 F.explode(F.sequence(start, end)).alias("day"),
@@ -155,10 +153,9 @@ def campaign_uplift_by_campaign(
     """The uplift table for every campaign at once, keyed by (campaign_id, customer_id).
 
     Lines join the campaign-day table on their calendar day. That table has
-    one row per campaign day; it is broadcast when its row count is under
-    MAX_BROADCAST_CAMPAIGN_DAYS and shuffled otherwise.
+    one row per campaign day; Spark broadcasts it when it is small.
     """
-    days = broadcast_if_small(campaign_days(campaigns, whole_end_day), MAX_BROADCAST_CAMPAIGN_DAYS)
+    days = campaign_days(campaigns, whole_end_day)
     lines = clean.where(F.col("invoice_date").isNotNull()).withColumn(
         "day", F.to_date(F.col("invoice_date"))
     )

@@ -147,23 +147,3 @@ def profile_from_partials(
 ) -> DataFrame:
     """The published profile from partial state; equal to customer_profile on the same lines."""
     return profile_from_counts(totals, distinct_counts(distinct_values), as_of, churn_days)
-
-
-def upsert_profile_state(
-    totals: DataFrame, distinct_values: DataFrame, batch_clean: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of clean lines into partial state, touching only its customers.
-
-    Customers absent from the batch keep their stored rows untouched (an anti
-    join); customers in the batch get their totals and distinct values merged.
-    """
-    batch_totals = profile_totals(batch_clean)
-    batch_values = profile_distinct_values(batch_clean)
-    touched = batch_totals.select("customer_id")
-    kept_totals = totals.join(touched, "customer_id", "left_anti")
-    merged_totals = merge_totals(totals.join(touched, "customer_id", "left_semi"), batch_totals)
-    new_totals = kept_totals.unionByName(merged_totals)
-    new_values = distinct_values.unionByName(batch_values).dropDuplicates(
-        ["customer_id", "kind", "value"]
-    )
-    return new_totals, new_values

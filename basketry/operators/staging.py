@@ -24,7 +24,6 @@ from basketry.functions.parsing import (
     unparseable,
 )
 from basketry.functions.quality import is_clean_line, quality_status
-from basketry.sources.tables import spread
 
 # Lineage columns an export delivery carries next to the eight raw columns.
 DELIVERY_KEYS = ["source_file", "loaded_at", "line_no"]
@@ -64,7 +63,6 @@ def normalise_lines(
     `na_tokens` lists the exact texts that mean "no value".
     """
     require_raw_columns(raw)
-    raw = spread(raw)
     na = na_tokens
     parsed = {
         "invoice_no": null_na(F.col("InvoiceNo"), na),
@@ -85,9 +83,9 @@ def quarantine_bad_lines(
     """Raw lines whose Quantity, InvoiceDate or UnitPrice text could not be parsed.
 
     bad_fields lists the failing raw field names in that order, comma-joined.
-    NA tokens and NULLs are missing values, not failures.
+    NA tokens and NULLs are missing values, not failures. Of `keys`, the columns that
+    the lines have are returned.
     """
-    raw = spread(raw)
     checks = [
         ("Quantity", parse_quantity(F.col("Quantity"), na_tokens)),
         ("InvoiceDate", parse_invoice_date(F.col("InvoiceDate"), na_tokens)),
@@ -97,7 +95,8 @@ def quarantine_bad_lines(
         F.when(unparseable(F.col(name), parsed, na_tokens), F.lit(name)) for name, parsed in checks
     ]
     bad = F.concat_ws(",", *flags)
-    return raw.select(*keys, bad.alias("bad_fields")).where(F.col("bad_fields") != "")
+    present = [k for k in keys if k in raw.columns]
+    return raw.select(*present, bad.alias("bad_fields")).where(F.col("bad_fields") != "")
 
 
 # ---------------------------------------------------------------------------

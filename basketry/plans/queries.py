@@ -347,17 +347,11 @@ def churn_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.coefficients_table(spark, fitted)
 
 
-_churn_runs: dict[tuple[int, str], tuple[jobs.ChurnRun, TableStore, DataFrame]] = {}
-
-
 def _churn_run(spark: SparkSession, data_dir: str) -> tuple[jobs.ChurnRun, TableStore, DataFrame]:
-    """Train once per session and input folder; later churn reports reuse the stored run."""
-    key = (id(spark), data_dir)
-    if key not in _churn_runs:
-        store = _store(spark, "churn")
-        features = store.replace(churn_features(spark, data_dir), "churn_features")
-        _churn_runs[key] = (jobs.train_and_score_churn(features, store), store, features)
-    return _churn_runs[key]
+    """Train on the folder's current lines; returns the run, its stored tables and the features."""
+    store = _store(spark, "churn")
+    features = store.replace(churn_features(spark, data_dir), "churn_features")
+    return jobs.train_and_score_churn(features, store), store, features
 
 
 def train_and_score_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,14 @@ EXPORT_ENCODING = "ISO-8859-1"
 
 
 def read_export_csv(spark: SparkSession, path: str, columns: list[str] = RAW_COLUMNS) -> DataFrame:
-    """Every column of the export files as a string; empty fields come back as NULL."""
-    schema = ", ".join(f"`{c}` string" for c in columns)
+    """The named columns of the export files as strings; empty fields come back as NULL.
+
+    Columns are matched by the header's names; others are dropped. All files of one
+    path must have the same header, or reading them fails.
+    """
     raw = (
-        spark.read.schema(schema)
-        .option("header", True)
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("encoding", EXPORT_ENCODING)
         .option("quote", '"')
         .option("escape", '"')
@@ -33,6 +36,8 @@ def read_export_csv(spark: SparkSession, path: str, columns: list[str] = RAW_COL
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    if missing := [c for c in columns if c not in raw.columns]:
+        raise ValueError(f"export files lack the columns {', '.join(missing)}")
     return raw.select(*(F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns))
 
 

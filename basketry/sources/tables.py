@@ -14,7 +14,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,30 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `df` when a count shows at most `max_rows` rows; otherwise leave it to shuffle.
-
-    For lookup tables whose size is bounded in practice (one row per workbook,
-    per campaign day) but not by construction.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer splits than cores.
-
-    Row-wise parsing runs in the scan's tasks; a folder of large files already
-    has many splits and is returned unchanged, while a single small file would
-    otherwise be parsed by one task. Streams are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class TableStore:
     """Versioned Parquet tables under one root folder (any Hadoop file system)."""
 

@@ -1,32 +1,19 @@
-"""Workbook exports: cell rows to raw invoice lines, and decoding .xlsx files on executors.
+"""Workbook exports: cell rows to raw invoice lines.
 
 A workbook arrives as rows of cells (`sheet_rows`: workbook, sheet_index,
 sheet_name, row_index, cells). Only the first sheet holds lines; its row 0
 is the header, and each later row's k-th cell belongs to the column named by
 the header's k-th cell. Columns are matched by exact name, so header order
 does not matter and extra columns (e.g. Comment) are dropped.
-
-`decode_xlsx_files` produces those cell rows from .xlsx files: Spark lists
-and reads the files as binary, and each task unzips its own workbooks with
-the standard library, so decoding runs in parallel across executors.
 """
 
 from __future__ import annotations
 
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
 
-SHEET_ROWS_SCHEMA = "workbook string, sheet_index int, sheet_name string, row_index int, cells array<string>"
-
 
 def read_workbooks(sheet_rows: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """One row per (workbook, row_index >= 1) of sheet 0, cells mapped to `columns` by header.
@@ -39,84 +26,16 @@ def read_workbooks(sheet_rows: DataFrame, columns: list[str] = RAW_COLUMNS) -> D
     first = sheet_rows.where(F.col("sheet_index") == 0)
     header = first.where(F.col("row_index") == 0).select("workbook", F.col("cells").alias("_header"))
     rows = first.where(F.col("row_index") >= 1).select("workbook", "row_index", "cells")
-    joined = rows.join(header, "workbook")
+    joined = rows.join(header, "workbook", "left").withColumn(
+        "_header",
+        F.coalesce(
+            F.col("_header"),
+            F.raise_error(F.concat(F.lit("workbook without a header row: "), F.col("workbook"))).cast("array<string>"),
+        ),
+    )
 
     def cell(name: str):
         pos = F.array_position(F.col("_header"), name)
         return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(name)
 
     return joined.select("workbook", F.col("row_index").cast("int"), *(cell(c) for c in columns))
-
-
-# ---------------------------------------------------------------------------
-# .xlsx decoding (Office Open XML spreadsheet: a zip of XML parts)
-# ---------------------------------------------------------------------------
-_NS = {
-    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-    "p": "http://schemas.openxmlformats.org/package/2006/relationships",
-}
-_CELL_REF = re.compile(r"([A-Z]+)")
-
-
-def _column_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
-    idx = 0
-    for ch in letters:
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
-
-
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def decode_xlsx(name: str, content: bytes) -> list[tuple]:
-    """Cell rows (workbook, sheet_index, sheet_name, row_index, cells) of one .xlsx file."""
-    out = []
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = set(zf.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ElementTree.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        rels = ElementTree.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
-        book = ElementTree.fromstring(zf.read("xl/workbook.xml"))
-        for sheet_index, sheet in enumerate(book.findall("m:sheets/m:sheet", _NS)):
-            target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            data = ElementTree.fromstring(zf.read(path))
-            for position, row in enumerate(data.findall("m:sheetData/m:row", _NS)):
-                # Empty rows are left out of the XML; "r" keeps the 1-based row number.
-                row_index = int(row.get("r")) - 1 if row.get("r") else position
-                values: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    kind, v = c.get("t"), c.find("m:v", _NS)
-                    if kind == "s" and v is not None:
-                        value = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        value = _text(c)
-                    else:
-                        value = v.text if v is not None else None
-                    values[_column_index(c.get("r"))] = value
-                width = max((k for k, v in values.items() if v is not None), default=-1) + 1
-                cells = [values.get(k) for k in range(width)]
-                out.append((name, sheet_index, sheet.get("name"), row_index, cells))
-    return out
-
-
-def decode_xlsx_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Cell rows of every .xlsx file matching `path_glob`, decoded in parallel by executors."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                rows.extend(decode_xlsx(path.rsplit("/", 1)[-1], bytes(content)))
-            yield pd.DataFrame(
-                rows, columns=["workbook", "sheet_index", "sheet_name", "row_index", "cells"]
-            )
-
-    return files.select("path", "content").mapInPandas(decode, SHEET_ROWS_SCHEMA)

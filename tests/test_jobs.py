@@ -79,16 +79,6 @@ def test_profile_upsert_equals_full_rebuild(spark):
     assert after_first.count() == parts.where(F.col("batch_seq") == 1).count()
 
 
-def test_upsert_touches_only_batch_customers(spark):
-    lines = read_table(spark, data_dir("sf0.001"), "invoice_lines")
-    clean = stg.clean_lines(lines)
-    totals, values = cust.profile_totals(clean), cust.profile_distinct_values(clean)
-    batch = clean.where(F.col("customer_id") == clean.select("customer_id").first()[0]).limit(3)
-    new_totals, _ = cust.upsert_profile_state(totals, values, batch)
-    changed = new_totals.subtract(totals).select("customer_id").distinct().collect()
-    assert len(changed) <= 1
-
-
 def test_export_dashboard_tables(spark):
     marts, exports = new_store(spark), new_store(spark)
     jobs.build_marts(read_table(spark, data_dir("sf0.001"), "invoice_lines"), marts)

@@ -1,17 +1,16 @@
 """CSV exports, workbook rows and .xlsx decoding."""
 
 import datetime as dt
-import io
 import os
 import tempfile
-import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
 from basketry.operators.staging import normalise_lines
 from basketry.sources.csv_files import read_export_csv, write_export_csv
-from basketry.sources.workbooks import decode_xlsx, decode_xlsx_files, read_workbooks
+from basketry.sources.workbooks import read_workbooks
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -69,42 +68,24 @@ def test_read_workbooks_maps_cells_by_header(spark):
     assert got[2].Quantity is None and got[2].StockCode == "S2"
 
 
-def _tiny_xlsx() -> bytes:
-    """A minimal made-up workbook: a shared-string header row and one line, plus a notes sheet."""
-    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    files = {
-        "xl/workbook.xml": f'<workbook {ns} {rel}><sheets><sheet name="Lines" sheetId="1" r:id="rId1"/>'
-        f'<sheet name="Notes" sheetId="2" r:id="rId2"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Target="worksheets/sheet2.xml"/>'
-        "</Relationships>",
-        "xl/sharedStrings.xml": f"<sst {ns}><si><t>InvoiceNo</t></si><si><t>Quantity</t></si><si><t>Mug</t></si></sst>",
-        "xl/worksheets/sheet1.xml": f'<worksheet {ns}><sheetData>'
-        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
-        '<row r="2"><c r="A2" t="inlineStr"><is><t>C42</t></is></c><c r="C2"><v>3</v></c></row>'
-        "</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>2</v></c></row></sheetData></worksheet>',
-    }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as zf:
-        for name, body in files.items():
-            zf.writestr(name, body)
-    return buf.getvalue()
-
-
-def test_decode_xlsx(spark):
-    rows = decode_xlsx("book.xlsx", _tiny_xlsx())
-    assert rows[0] == ("book.xlsx", 0, "Lines", 0, ["InvoiceNo", "Quantity"])
-    assert rows[1] == ("book.xlsx", 0, "Lines", 1, ["C42", None, "3"])
-    assert rows[2] == ("book.xlsx", 1, "Notes", 0, ["Mug"])
-    folder = tempfile.mkdtemp(prefix="basketry-xlsx-")
-    for i in range(3):
-        with open(os.path.join(folder, f"book{i}.xlsx"), "wb") as fh:
-            fh.write(_tiny_xlsx())
-    decoded = decode_xlsx_files(spark, folder)
-    assert decoded.count() == 9
-    assert decoded.where(F.col("sheet_index") == 0).select("workbook").distinct().count() == 3
+def test_workbook_without_header_fails_by_name(spark):
+    rows = [("headless.xlsx", 0, "Lines", 1, ["10"])]
+    sheet_rows = spark.createDataFrame(
+        rows, "workbook string, sheet_index int, sheet_name string, row_index int, cells array<string>"
+    )
+    with pytest.raises(Exception, match="headless.xlsx"):
+        read_workbooks(sheet_rows).collect()
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    names = ["StockCode", "InvoiceNo", "Extra", "Quantity", "Description", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    (tmp_path / "export.csv").write_text(",".join(names) + "\nS1,10,x,2,Mug,,1.5,C,UK\n")
+    got = read_export_csv(spark, str(tmp_path)).first()
+    assert (got.InvoiceNo, got.StockCode, got.Quantity, got.InvoiceDate) == ("10", "S1", "2", None)
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "export.csv").write_text("InvoiceNo,Quantity\n1,2\n")
+    with pytest.raises(ValueError, match="StockCode"):
+        read_export_csv(spark, str(tmp_path / "short"))
 
 
 def test_read_source_prefers_csv_then_workbooks(spark):
