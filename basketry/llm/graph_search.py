@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from basketry.llm.vectors import matrix, usable
 from basketry.llm.storage import stored
 
-DEGREE, BEAM, RELAX = 32, 64, 1.2
+DEGREE, BEAM, RELAX = 24, 40, 1.2
 #: Vectors in a shard, about, and queries that walk a shard's graph together.
-SHARD_ROWS, QUERY_ROWS = 4096, 512
+SHARD_ROWS, QUERY_ROWS = 2048, 512
 
 
 def _distances(rows: np.ndarray, norms: np.ndarray, query: np.ndarray, ids: np.ndarray) -> np.ndarray:
