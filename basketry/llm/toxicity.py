@@ -21,7 +21,7 @@ from basketry.llm.gru import Adam, Params, backward, forward, gru_params, sigmoi
 WINDOW, STRIDE, HIDDEN = 64, 48, 8
 SLOTS, GRAM = 1 << 18, 5
 #: Clean and toxic documents the network learns from, at most, and the longest text among them.
-SAMPLE, SAMPLE_BYTES = (6000, 3000), 50_000
+SAMPLE, SAMPLE_BYTES = (4000, 2000), 50_000
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, ...]:
