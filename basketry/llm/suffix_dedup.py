@@ -4,9 +4,9 @@ A passage counts as repeated from `length` bytes on. Sorting every suffix of a c
 would move `length` times its size, so texts are first thinned out: of every `length`
 bytes, the run of GRAM bytes with the smallest hash is looked up in the whole corpus, and
 only stretches whose run occurs elsewhere go on. Equal stretches are kept once. Their
-suffixes are range-partitioned by sampled splitters, sorted within each partition by a
-multikey quicksort on eight bytes at a time, and compared with their neighbours; suffixes
-at the edge of a partition are compared across it.
+suffixes are range-partitioned by sampled splitters on the bytes that lead from that run
+on, sorted within each partition by a multikey quicksort on eight bytes at a time, and
+compared with their neighbours; suffixes at the edge of a partition are compared across it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ GRAM = 24
 CUT_EVERY = 2
 #: Entries that a task collects before it deals them out.
 DEALT = 2_000_000
+#: Suffixes that a task writes out and sorts at a time; those of one anchor stay together.
+SORTED = 1_000_000
+#: A piece of text and its anchor's distance in it share one number; distances are below this.
+ROOM = 1 << 20
 FIELDS = (4, 5, 4)
 
 
@@ -38,13 +42,18 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[: len(x) - (width - size)], x[width - size :]) if width > size else x
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each place on."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODE[data] * powers(BASE, len(data)), dtype=np.uint64)])
+    return scramble((sums[GRAM:] - sums[:-GRAM]) * powers(pow(BASE, -1, 2**64), len(data))[: len(data) - GRAM + 1])
+
+
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the runs that are the smallest of some `length` bytes of one text."""
     width = length - GRAM + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODE[data] * powers(BASE, len(data)), dtype=np.uint64)])
-    hashes = scramble((sums[GRAM:] - sums[:-GRAM]) * powers(pow(BASE, -1, 2**64), len(data))[: len(data) - GRAM + 1])
+    hashes = _gram_hashes(data)
     # Runs that reach into the next text take no part.
     across = (bounds[1:-1, None] - np.arange(1, GRAM)).ravel()
     hashes[across[(across >= 0) & (across < len(hashes))]] = np.uint64(2**64 - 1)
@@ -192,44 +201,68 @@ def multikey_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(new) - 1
 
 
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... for counts[0] numbers, then the same from starts[1] on, and so on."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def _earlier_suffixes(stretches: DataFrame, length: int) -> DataFrame:
-    """(stretch_id, at): suffixes of which an equal one has a smaller owner. Owners are numbers."""
+    """(stretch_id, at): suffixes of which an equal one has a smaller owner. Owners are numbers.
+
+    Suffixes that are equal for `length` bytes have their anchor, the first of the runs with
+    the smallest hash there, at the same distance. So neighbouring suffixes with one anchor
+    travel as one piece of text, to the partition in whose range the anchor's bytes fall.
+    """
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "stretch", 1 << 17):
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "stretch"):
             data, bounds = text_bytes(part.column("stretch"))
-            counts = np.diff(bounds) - length + 1
-            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            starts = at + np.repeat(bounds[:-1], counts)
-            text = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
-            own = pa.array(np.repeat(np.arange(part.num_rows), counts))
-            suffix = pa.FixedSizeBinaryArray.from_buffers(pa.binary(length), len(at), [None, pa.py_buffer(text.tobytes())])
+            starts = _spread(bounds[:-1], np.diff(bounds) - length + 1)
+            # The place in the lower half makes the first of equal runs the smallest.
+            ranked = _gram_hashes(data) >> np.uint64(32) << np.uint64(32) | np.arange(len(data) - GRAM + 1, dtype=np.uint64)
+            anchor = (_sliding(ranked, length - GRAM + 1, np.minimum)[starts] & np.uint64(2**32 - 1)).astype(np.int64)
+            new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            first, sizes = starts[new], np.diff(np.append(new, len(starts))) + length - 1
+            own = np.searchsorted(bounds, first, "right") - 1
+            offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            piece = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data[_spread(first, sizes)])])
+            place = (first - bounds[own]) * ROOM + anchor[new] - first
             yield pa.RecordBatch.from_arrays(
-                [suffix.cast(pa.binary()), part.column("stretch_id").take(own), pa.array(at), part.column("owner").take(own)], ["suffix", "stretch_id", "at", "owner"]
+                [piece, part.column("stretch_id").take(pa.array(own)), pa.array(place), part.column("owner").take(pa.array(own))], ["piece", "stretch_id", "place", "owner"]
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is None:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
-        data = np.concatenate([text_bytes(c)[0] for c in table["suffix"].chunks]).reshape(-1, length)
-        words = np.zeros((len(data), -(-length // 8) * 8), np.uint8)
-        words[:, :length] = data
-        order, group = multikey_order(words.view(">u8").astype(np.uint64))
-        owner = table["owner"].to_numpy()[order]
-        least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, group, owner)
-        # Equal suffixes may go on in the next partition; both sides tell their least owner.
-        edge = (group == 0) | (group == group[-1])
-        keep = np.flatnonzero(edge | (least[group] < owner))
-        taken = table.take(pa.array(order[keep]))
-        suffix = pa.array([x if e else None for x, e in zip(taken["suffix"].to_pylist(), edge[keep], strict=True)], pa.binary())
-        yield from pa.table({"stretch_id": taken["stretch_id"], "at": taken["at"], "owner": taken["owner"], "least": least[group[keep]], "edge": suffix}).combine_chunks().to_batches()
+        data, bounds = text_bytes(pa.concat_arrays([b.column("piece").cast(pa.large_binary()) for b in batches]))
+        stretch, place, owner = (np.concatenate([b.column(c).to_numpy() for b in batches]) for c in ("stretch_id", "place", "owner"))
+        grams = np.lib.stride_tricks.sliding_window_view(data, GRAM)[bounds[:-1] + place % ROOM]
+        order, gram = multikey_order(grams.view(">u8").astype(np.uint64))
+        counts = np.diff(bounds)[order] - length + 1
+        # Suffixes are written out and sorted for some anchors at a time.
+        before = (np.cumsum(counts) - counts)[np.searchsorted(gram, gram)] // SORTED
+        for rows in np.split(np.arange(len(order)), np.flatnonzero(np.diff(before)) + 1):
+            own, n = order[rows], counts[rows]
+            text = np.zeros((n.sum(), -(-length // 8) * 8), np.uint8)
+            text[:, :length] = np.lib.stride_tricks.sliding_window_view(data, length)[_spread(bounds[own], n)]
+            by_text, group = multikey_order(text.view(">u8").astype(np.uint64))
+            owners = np.repeat(owner[own], n)[by_text]
+            least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
+            np.minimum.at(least, group, owners)
+            # The first and last anchor may go on in the next partition; both sides tell their least owner.
+            edge = np.repeat((gram[rows] == 0) | (gram[rows] == gram[-1]), n)[by_text]
+            keep = np.flatnonzero(edge | (least[group] < owners))
+            at = by_text[keep]
+            suffix = pa.array([text[i, :length].tobytes() if e else None for i, e in zip(at, edge[keep], strict=True)], pa.binary())
+            columns = np.repeat(stretch[own], n)[at], _spread(place[own] // ROOM, n)[at], owners[keep], least[group[keep]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), suffix], ["stretch_id", "at", "owner", "least", "edge"])
 
     partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leading = F.substring("piece", (F.col("place") % ROOM + 1).cast("int"), F.lit(GRAM))
     found = stored(
-        stretches.mapInArrow(suffixes, "suffix binary, stretch_id long, at long, owner long")
-        .repartitionByRange(partitions, "suffix", "stretch_id")
+        stretches.mapInArrow(pieces, "piece binary, stretch_id long, place long, owner long")
+        .repartitionByRange(partitions, leading, "stretch_id")
         .mapInArrow(compare, "stretch_id long, at long, owner long, least long, edge binary")
     )
     edges = found.where("edge is not null").groupBy("edge").agg(F.min("least").alias("across"))
