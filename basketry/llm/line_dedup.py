@@ -105,6 +105,9 @@ def repeated_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
     deleted = places.select(F.xxhash64(one_less).alias("variant"), "cut", "n", line).distinct()
     whole = near.select(F.xxhash64("line").alias("variant"), F.lit(0).cast("long").alias("cut"), "n", line)
     variants = stored(deleted.unionByName(whole))
+    # Most variants are met by no other line. Narrow rows tell which, before whole ones are grouped.
+    met_again = stored(variants.groupBy("variant").agg(F.count("*").alias("rows")).where("rows > 1").select("variant"))
+    variants = stored(variants.join(met_again, "variant", "left_semi"))
 
     # Same length and place: one character replaced. A whole line and a variant: one character added.
     replaced = variants.where("cut > 0").groupBy("variant", "cut", "n").agg(F.min("line").alias("kept"), F.count("*").alias("rows")).where("rows > 1")
