@@ -266,7 +266,9 @@ def _earlier_suffixes(stretches: DataFrame, length: int) -> DataFrame:
         .mapInArrow(compare, "stretch_id long, at long, owner long, least long, edge binary")
     )
     edges = found.where("edge is not null").groupBy("edge").agg(F.min("least").alias("across"))
-    return found.join(edges, "edge", "left").where("least(least, across) < owner").select("stretch_id", "at")
+    # Most suffixes are at no edge; they stay out of the join, where nulls would gather in one task.
+    across = found.join(edges, "edge").where("least(least, across) < owner")
+    return found.where("edge is null").select("stretch_id", "at").unionByName(across.select("stretch_id", "at"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
