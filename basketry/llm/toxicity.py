@@ -152,8 +152,13 @@ def train(texts: list[str], labels: list[int], epochs: int = 6, seed: int = 0) -
     for side in (0, 1):
         told = _weights([t for t, h in zip(texts, half, strict=True) if h != side], labels[half != side])
         own = np.flatnonzero(half == side)
-        inputs, first = _inputs(pa.array([texts[i] for i in own], pa.string()), *told)
-        text, start, length = _windows(first)
+        # Slice by slice, since hashing takes many times the memory of the text.
+        batch = pa.RecordBatch.from_arrays([pa.array([texts[i] for i in own], pa.string())], ["text"])
+        parts = [_inputs(part.column("text"), *told) for part in text_slices(iter([batch]))]
+        if not parts:
+            continue
+        inputs = np.concatenate([x for x, _ in parts])
+        text, start, length = _windows(np.append(0, np.cumsum(np.concatenate([np.diff(first) for _, first in parts]))))
         if not len(text):
             continue
         x = _gather(inputs, start, length)
