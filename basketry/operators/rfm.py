@@ -182,15 +182,18 @@ def quartile_bounds(
 
 
 def approx_scores(profile: DataFrame, bounds: dict[str, list[float]], weights=DEFAULT_WEIGHTS) -> DataFrame:
-    """Scores from fixed boundaries: equal metric values always get equal scores."""
+    """Scores from quartile boundaries: equal metric values always get equal scores.
+
+    A customer without a dated purchase has the recency score 4, as in the exact scores.
+    """
 
     def above(col: str) -> Column:
-        return sum((F.col(col) > F.lit(b)).cast("bigint") for b in bounds[col])
+        return sum(((F.col(col) > F.lit(b)).cast("bigint") for b in bounds[col]), F.lit(0))
 
-    recency_better = sum((F.lit(b) > F.col("recency_days")).cast("bigint") for b in bounds["recency_days"])
+    recency_better = sum(((F.lit(b) > F.col("recency_days")).cast("bigint") for b in bounds["recency_days"]), F.lit(0))
     scored = profile.select(
         "customer_id",
-        F.when(F.col("recency_days").isNull(), F.lit(len(bounds["recency_days"]) + 1))
+        F.when(F.col("recency_days").isNull(), F.lit(4))
         .otherwise(1 + recency_better)
         .cast("bigint")
         .alias("r_score"),

@@ -25,7 +25,7 @@ from basketry.operators import snapshots as snap
 from basketry.operators import staging as stg
 from basketry.plans import jobs
 from basketry.plans.settings import DEFAULT, RetailSettings
-from basketry.session import scratch_folder
+from basketry.session import ensure_checkpointing, scratch_folder
 from basketry.sources import workbooks as wb
 from basketry.sources.tables import TableStore, read_table
 
@@ -173,7 +173,9 @@ def rfm_quartile_bounds_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from approximate quartile boundaries; equal values score alike."""
-    prof = profile(spark, data_dir)
+    # Both steps read the stored metrics, so the lines are aggregated once.
+    ensure_checkpointing(spark)
+    prof = profile(spark, data_dir).select("customer_id", *rfm.RFM_METRICS).checkpoint()
     bounds = rfm.collect_bounds(rfm.quartile_bounds(prof))
     return rfm.approx_scores(prof, bounds, DEFAULT.weights)
 

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import rfm
 from basketry.plans import queries
 from basketry.plans.reference_sql import reference_sql
 from compare import data_dir, duckdb_rows
@@ -64,3 +65,11 @@ def test_approx_scores_equal_for_equal_values(spark):
     for metric, score in (("frequency", "f_score"), ("monetary", "m_score"), ("recency_days", "r_score")):
         spread = joined.groupBy(metric).agg(F.countDistinct(score).alias("k")).where("k > 1").count()
         assert spread == 0, metric
+
+
+def test_approx_scores_without_dates_or_customers(spark):
+    schema = "customer_id string, recency_days int, frequency bigint, monetary double"
+    undated = spark.createDataFrame([("a", None, 1, 5.0), ("b", None, 2, 7.0)], schema)
+    for profile, recency_scores in ((undated, [4, 4]), (undated.limit(0), [])):
+        scores = rfm.approx_scores(profile, rfm.collect_bounds(rfm.quartile_bounds(profile)))
+        assert [r.r_score for r in scores.collect()] == recency_scores
