@@ -30,7 +30,8 @@ DEALT = 2_000_000
 SORTED = 1_000_000
 #: A piece of text and its anchor's distance in it share one number; distances are below this.
 ROOM = 1 << 20
-FIELDS = (4, 5, 4)
+#: Bytes that a run's hash, its document's whole key and its place take when packed.
+FIELDS = (4, 8, 4)
 
 
 def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -89,7 +90,7 @@ def _repeated(gram: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def shared_runs(docs: DataFrame, length: int) -> DataFrame:
-    """(short_key, places): runs of each document that may stand in another one. docs has key and text."""
+    """(run_key, places): runs of each document that may stand in another one. docs has key and text."""
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
             if not len(at):
                 continue
             owner = np.searchsorted(bounds, at, "right") - 1
-            waiting.append((gram, part.column("key").to_numpy().view(np.uint64)[owner] & np.uint64(2**40 - 1), (at - bounds[owner]).astype(np.uint64)))
+            waiting.append((gram, part.column("key").to_numpy().view(np.uint64)[owner], (at - bounds[owner]).astype(np.uint64)))
             size += len(at)
             if size >= DEALT:
                 yield dealt()
@@ -137,11 +138,11 @@ def shared_runs(docs: DataFrame, length: int) -> DataFrame:
                     keep = order[several]
                 found.append((doc[keep].astype(np.int64), place[keep].astype(np.int64)))
         doc, place = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"short_key": doc, "place": place})
+        return pa.table({"run_key": doc, "place": place})
 
     return docs.select("key", "text").mapInArrow(deal, "bucket long, settled boolean, packed binary").groupBy("bucket").applyInArrow(
-        meet, "short_key long, place long"
-    ).groupBy("short_key").agg(F.collect_set("place").alias("places"))
+        meet, "run_key long, place long"
+    ).groupBy("run_key").agg(F.collect_set("place").alias("places"))
 
 
 def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,8 +285,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     keyed = docs.select("doc_id", "text", owner.alias("owner"), F.xxhash64("doc_id", "text").alias("key"))
     runs = shared_runs(keyed, length)
-    short = F.col("key").bitwiseAND(F.lit(2**40 - 1))
-    stretches = stored(_stretches(keyed.join(runs, short == F.col("short_key")), length).withColumn("stretch_id", F.xxhash64("stretch")))
+    stretches = stored(_stretches(keyed.join(runs, F.col("key") == F.col("run_key")), length).withColumn("stretch_id", F.xxhash64("stretch")))
     distinct = stretches.groupBy("stretch_id").agg(F.min("owner").alias("owner"), F.first("stretch").alias("stretch"))
     earlier = _earlier_suffixes(distinct, length).groupBy("stretch_id").agg(F.collect_list("at").alias("at"))
 

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from basketry.llm.suffix_dedup import remove_repeats
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -30,3 +32,13 @@ def test_equals_looking_up_every_window(spark):
     got = remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_documents_whose_keys_differ_in_high_bits_only(spark):
+    passage = "a passage of more than fifty bytes that only two documents share"
+    # Made-up documents, with ids for which the low 40 bits of their keys are equal.
+    rows = [(332881, "first " + passage), (2898570, passage + " and a longer end than the other text has")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert docs.select(F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**40 - 1))).distinct().count() == 1
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(docs).collect()}
+    assert got == {332881: rows[0][1], 2898570: " and a longer end than the other text has"}
