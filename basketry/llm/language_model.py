@@ -5,6 +5,9 @@ then predicts each word from the words before it: first the word's class, then t
 within its class. The most frequent words have classes of equal size; all other words,
 unseen ones included, form one more class, in which they keep their unigram shares. The
 network's state runs through a document from its first word to its end.
+
+The network starts from a few documents on the driver. Then every task goes on from there
+with its own documents, and the tasks' networks are averaged, until all documents were read.
 """
 
 from __future__ import annotations
@@ -19,13 +22,18 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.gru import Adam, Params, backward, forward, gru_params, step
+from basketry.llm.sampling import distinct_texts
 from basketry.llm.storage import stored
 
 HIDDEN, CLASSES, PER_CLASS = 24, 48, 48
 #: Words whose counts every task holds (16 bytes each); the counts of all others are joined.
 FREQUENT = 1 << 18
-#: Documents the network learns from, and the longest text among them; counts cover all documents.
+#: Documents that give the network its start, and the longest text among them. It then learns from all.
 SAMPLE, SAMPLE_BYTES = 1500, 30_000
+#: Parts of the documents, after each of which the tasks' networks are averaged; the first part's learning rate.
+ROUNDS, RATE = 4, 0.01
+#: Words that a task learns from at a time, and parameters that are averaged at a time.
+LEARNT, SLICE = 1_000_000, 4096
 #: Steps between two updates in training, and two softmaxes in scoring. The state is carried over.
 SPAN = 24
 #: The key of the end of a document, which counts as a word.
@@ -129,29 +137,85 @@ def train(documents: list[np.ndarray], counts: np.ndarray, epochs: int = 3, seed
     adam = Adam(p, 0.01)
     for epoch in range(epochs):
         adam.rate = 0.01 / (1 + 2 * epoch)
-        # The documents follow each other in parallel streams.
-        stream = np.concatenate([documents[i] for i in rng.permutation(len(documents))])
-        width = max(1, min(64, len(stream) // (4 * SPAN)))
-        stream = stream[: len(stream) // width * width].reshape(width, -1).T
-        h = np.zeros((width, HIDDEN), np.float32)
-        for start in range(0, len(stream) - 1, SPAN):
-            given, asked = stream[start : start + SPAN], stream[start + 1 : start + SPAN + 1]
-            given = given[: len(asked)]
-            states, cache = forward(p["E"][given], p["U"], h)
-            flat, places = states.reshape(-1, HIDDEN), asked.ravel()
-            g = {k: np.zeros_like(v) for k, v in p.items()}
-            d = np.exp(_log_softmax(flat @ p["C"] + p["c"]))
-            d[np.arange(len(places)), places // PER_CLASS] -= 1
-            g["C"], g["c"], back = flat.T @ d, d.sum(0), d @ p["C"].T
-            for c, rows in _by_class(places):
-                d = np.exp(_log_softmax(flat[rows] @ p["W"][c] + p["w"][c]))
-                d[np.arange(len(rows)), places[rows] % PER_CLASS] -= 1
-                g["W"][c], g["w"][c] = flat[rows].T @ d, d.sum(0)
-                back[rows] += d @ p["W"][c].T
-            dx, g["U"] = backward(back.reshape(states.shape), cache, p["U"])
-            np.add.at(g["E"], given.ravel(), dx.reshape(-1, 3 * HIDDEN))
-            adam.update({k: v / len(places) for k, v in g.items()})
-            h = states[-1]
+        learn(np.concatenate([documents[i] for i in rng.permutation(len(documents))]), adam, 64)
+    return p
+
+
+def learn(stream: np.ndarray, adam: Adam, width: int) -> None:
+    """Read documents that follow each other once, in at most `width` parallel streams, and update the network."""
+    p = adam.params
+    width = max(1, min(width, len(stream) // (4 * SPAN)))
+    # The last stream is filled up from the start of the first.
+    stream = np.resize(stream, -(-len(stream) // width) * width).reshape(width, -1).T
+    h = np.zeros((width, HIDDEN), np.float32)
+    for start in range(0, len(stream) - 1, SPAN):
+        given, asked = stream[start : start + SPAN], stream[start + 1 : start + SPAN + 1]
+        given = given[: len(asked)]
+        states, cache = forward(p["E"][given], p["U"], h)
+        flat, places = states.reshape(-1, HIDDEN), asked.ravel()
+        g = {k: np.zeros_like(v) for k, v in p.items()}
+        d = np.exp(_log_softmax(flat @ p["C"] + p["c"]))
+        d[np.arange(len(places)), places // PER_CLASS] -= 1
+        g["C"], g["c"], back = flat.T @ d, d.sum(0), d @ p["C"].T
+        for c, rows in _by_class(places):
+            d = np.exp(_log_softmax(flat[rows] @ p["W"][c] + p["w"][c]))
+            d[np.arange(len(rows)), places[rows] % PER_CLASS] -= 1
+            g["W"][c], g["w"][c] = flat[rows].T @ d, d.sum(0)
+            back[rows] += d @ p["W"][c].T
+        dx, g["U"] = backward(back.reshape(states.shape), cache, p["U"])
+        order = np.argsort(given, axis=None, kind="stable")
+        first = np.flatnonzero(np.diff(given.ravel()[order], prepend=-1))
+        g["E"][given.ravel()[order[first]]] = np.add.reduceat(dx.reshape(-1, 3 * HIDDEN)[order], first)
+        adam.update({k: v / len(places) for k, v in g.items()})
+        h = states[-1]
+
+
+def train_on_all(training: DataFrame, vocabulary: Vocabulary, p: Params) -> Params:
+    """Go on training with every document, in the tasks that read them.
+
+    Each round takes its share of every task's documents; the networks that come out are
+    averaged by the words they have read. Tasks add them up slice by slice, so the driver
+    receives one network a round, however many tasks there are.
+    """
+    sc = training.sparkSession.sparkContext
+    texts = training.select("text", F.monotonically_increasing_id().alias("row"))
+    words, kind = sc.broadcast(vocabulary), "slice long, words long, sums binary"
+
+    def rows(found: dict[int, tuple[int, np.ndarray]]) -> pa.RecordBatch:
+        columns = pa.array([*found], pa.int64()), pa.array([n for n, _ in found.values()], pa.int64()), pa.array([x.tobytes() for _, x in found.values()], pa.binary())
+        return pa.RecordBatch.from_arrays([*columns], ["slice", "words", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            for k, n, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                before = found.get(k, (0, 0))
+                found[k] = before[0] + n, before[1] + np.frombuffer(sums)
+        yield rows(found)
+
+    for turn in range(ROUNDS):
+        start = sc.broadcast(p)
+
+        def fit(batches: Iterator[pa.RecordBatch], start=start, rate=RATE / (1 + turn)) -> Iterator[pa.RecordBatch]:
+            adam = Adam({k: v.copy() for k, v in start.value.items()}, rate)
+            waiting, size, total = [], 0, 0
+            for part in text_slices(batches):
+                waiting.append(words.value.find(_tokens(part.column("text"))[0])[1].astype(np.int32))
+                size += len(waiting[-1])
+                total += len(waiting[-1])
+                if size >= LEARNT:
+                    learn(np.concatenate(waiting), adam, 256)
+                    waiting, size = [], 0
+            if waiting:
+                learn(np.concatenate(waiting), adam, 256)
+            sums = np.concatenate([v.ravel() for v in adam.params.values()]).astype(np.float64) * total
+            yield rows({k: (total, sums[k : k + SLICE]) for k in range(0, len(sums), SLICE) if total})
+
+        own = texts.where(F.col("row") % ROUNDS == turn).select("text").mapInArrow(fit, kind)
+        means = [np.frombuffer(r["sums"]) / r["words"] for r in sorted(own.repartition("slice").mapInArrow(add, kind).collect(), key=lambda r: r["slice"])]
+        if means:
+            flat = np.split(np.concatenate(means).astype(np.float32), np.cumsum([v.size for v in p.values()])[:-1])
+            p = {k: x.reshape(v.shape) for (k, v), x in zip(p.items(), flat, strict=True)}
     return p
 
 
@@ -179,7 +243,7 @@ def document_scores(places: np.ndarray, bounds: np.ndarray, p: Params) -> np.nda
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Add n_tokens, n_known, train_tokens, base_score and score (log10) to every document.
 
-    Both tables have a text; the model learns from `training`. Words are lower-cased (A-Z)
+    Both tables have a text; the model learns from all of `training`. Words are lower-cased (A-Z)
     runs of anything but ASCII white space, and each document ends with one more token, so
     null and empty texts have one. Columns named like the new ones are replaced.
     """
@@ -187,8 +251,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     vocabulary = Vocabulary(top, n_tokens, n_words)
-    sample = training.where(F.octet_length("text") <= SAMPLE_BYTES).select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()
-    model = train([vocabulary.find(_tokens(pa.array([r.text], pa.string()))[0])[1] for r in sample], np.sort(top["n"].to_numpy())[::-1].astype(float))
+    sample = distinct_texts(training.where(F.octet_length("text") <= SAMPLE_BYTES), SAMPLE)
+    model = train([vocabulary.find(_tokens(pa.array([text], pa.string()))[0])[1] for text in sample], np.sort(top["n"].to_numpy())[::-1].astype(float))
+    model = train_on_all(training, vocabulary, model)
     model["end"] = vocabulary.find(np.array([END]))[1]
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import language_model as lm
 from basketry.llm import toxicity
+from basketry.llm.sampling import distinct_texts
 from tests.llm.rows import SCHEMA, documents, prose
 
 #: Made-up insults for the test.
@@ -82,6 +83,23 @@ def test_model_beats_word_counts_and_counts_are_exact(spark):
     assert lm.score_documents(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_model_learns_from_documents_beyond_its_start(spark, monkeypatch):
+    monkeypatch.setattr(lm, "SAMPLE", 0)
+    rng = random.Random(8)
+    # Made-up texts in which each word tells the next one.
+    rows = [(i, " ".join(f"w{(k + i) % 40}" for k in range(rng.randrange(100, 200)))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score, base = lm.score_documents(docs, docs.where("doc_id % 5 <> 1")).where("doc_id % 5 = 1").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.9 * base
+
+
+def test_samples_count_copies_once(spark):
+    # Made-up texts, one of which fills most of the table.
+    table = spark.createDataFrame([("copy",)] * 500 + [(f"text {i}",) for i in range(30)] + [(None,)], "text string")
+    assert sorted(distinct_texts(table, 100)) == sorted(["copy", *(f"text {i}" for i in range(30))])
+    assert len(set(distinct_texts(table, 20))) == 20 and distinct_texts(table.limit(0), 5) == []
+
+
 def test_probabilities_sum_to_one():
     p = lm.train([np.arange(300) % 90] * 3, np.arange(5000, 0, -1.0), epochs=1)
     places = np.arange(lm.CLASSES * lm.PER_CLASS + 1)
