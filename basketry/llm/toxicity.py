@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, scramble, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.gru import Adam, Params, backward, forward, gru_params, sigmoid
+from basketry.llm.sampling import distinct_texts
 
 WINDOW, STRIDE, HIDDEN = 64, 48, 8
 SLOTS, GRAM = 1 << 18, 5
@@ -206,13 +207,13 @@ def predict(texts: pa.Array, p: Params) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add `toxicity` (0 to 1) to every document, learned from labelled rows (text, toxic).
 
-    At most SAMPLE labelled rows, in an order that depends on their text
+    At most SAMPLE different labelled texts, in an order that depends on them
     alone, reach the driver for training; every document is scored as a whole. Null and
     empty texts score 0. A column already named toxicity is replaced.
     """
     known = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    rows = [r for label in (0, 1) for r in known.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(SAMPLE[label]).collect()]
-    model = docs.sparkSession.sparkContext.broadcast(train([r.text for r in rows], [r.toxic for r in rows]))
+    rows = [(text, label) for label in (0, 1) for text in distinct_texts(known.where(F.col("toxic") == label), SAMPLE[label])]
+    model = docs.sparkSession.sparkContext.broadcast(train([text for text, _ in rows], [label for _, label in rows]))
     docs = docs.drop("toxicity")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs.limit(0), labelled.limit(0)).count() == 0
 
 
+def test_copies_of_a_toxic_text_leave_room_for_others(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", (400, 200))
+    # A made-up toxic text that comes first in the sample's order.
+    made_up = spark.range(1000).select(F.concat(F.lit("copied words "), "id").alias("text"))
+    copy = made_up.orderBy(F.xxhash64("text")).first().text
+    labelled = spark.createDataFrame(made_up_labels() + [(copy, 1)] * 300, "text string, toxic int")
+    tests = made_up_labels(200, seed=2)
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(tests)], "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, labelled).collect()}
+    assert np.mean([(got[i] >= 0.5) == bool(y) for i, (_, y) in enumerate(tests)]) >= 0.95
+
+
 def test_gradients_of_the_toxicity_network():
     rng = np.random.default_rng(0)
     p = toxicity.train(["a b c d e f", "zorb c d e g"] * 4, [0, 1] * 4, epochs=1)
