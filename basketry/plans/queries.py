@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import month_ends
+from basketry.operators import affinity, lifetime, returns
 from basketry.operators import campaigns as camp
 from basketry.operators import churn as ch
 from basketry.operators import cohorts as coh
@@ -195,6 +196,29 @@ def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.churn_rate_by(profile(spark, data_dir), "cohort_month")
 
 
+def net_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's revenue with cancellations netted against the sales they reverse."""
+    return returns.net_customer_revenue(staged_lines(spark, data_dir), DEFAULT.cancel_prefix)
+
+
+def survival_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each segment's customers still buying after so many days."""
+    return lifetime.survival_curves(rfm_segments(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend so far and the spend still to come of every customer, from cohort retention."""
+    months = coh.customer_month_pairs(clean(spark, data_dir))
+    return lifetime.customer_lifetime_value(
+        profile(spark, data_dir), months, coh.retention_from_pairs(months), DEFAULT.as_of
+    )
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought by the same customers, for every product."""
+    return affinity.product_affinity(affinity.purchases(clean(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Campaigns
 # ---------------------------------------------------------------------------
