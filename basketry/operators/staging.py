@@ -136,13 +136,14 @@ def clean_lines(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:
 
 
 def quality_audit(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:
-    """Row count and percentage (1 dp, half up) per quality status."""
+    """Row count and percentage (1 dp, half up) per quality status, largest first."""
     counts = lines.groupBy(quality_status(cancel_prefix).alias("status")).agg(
         F.count(F.lit(1)).alias("n")
     )
     # At most five rows: the total is a window over a bounded, tiny result.
     total = F.sum("n").over(Window.partitionBy())
-    return counts.select("status", "n", half_up_percent(F.col("n"), total, 1).alias("pct"))
+    audit = counts.select("status", "n", half_up_percent(F.col("n"), total, 1).alias("pct"))
+    return audit.orderBy(F.desc("n"), "status")
 
 
 def quality_audit_by_delivery(lines: DataFrame, cancel_prefix: str = "C") -> DataFrame:

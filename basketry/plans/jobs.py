@@ -23,7 +23,7 @@ from basketry.operators import rfm
 from basketry.operators import staging as stg
 from basketry.operators.campaigns import UPLIFT_COLUMNS, campaign_uplift_exact
 from basketry.plans.settings import DEFAULT, RetailSettings
-from basketry.sources.csv_files import export_csv_tables
+from basketry.sources.csv_files import export_csv_tables, read_export_folder
 from basketry.sources.tables import TableStore
 from basketry.sources.workbooks import read_workbooks
 
@@ -71,6 +71,30 @@ def load_staging(
     return staged
 
 
+def load_csv_exports(folder: str, store: TableStore, s: RetailSettings = DEFAULT, multi_line: bool = True) -> DataFrame:
+    """Load every CSV export below a folder as the new staged lines table and print the load report.
+
+    Columns are matched by each file's header. Nothing is replaced if a file lacks a required
+    column or the folder has no files (see `read_export_folder`).
+    """
+    staged = load_staging(read_export_folder(store.spark, folder, multi_line=multi_line), None, store, s)
+    print(load_report(store))
+    return staged
+
+
+def load_report(store: TableStore) -> str:
+    """The stored report of the last load as text: quality statuses, date range and top countries."""
+    statuses = store.read("load_quality_audit").orderBy(F.desc("n"), "status").collect()
+    dates = store.read("load_date_range").first()
+    countries = store.read("load_top_countries").orderBy(F.desc("n"), F.asc_nulls_last("country")).collect()
+    return "\n".join([
+        f"{sum(r.n for r in statuses):,} lines staged",
+        *(f"  {r.status:<20}{r.n:>14,}{r.pct:>7.1f}%" for r in statuses),
+        f"invoices from {dates.first_invoice_date} to {dates.last_invoice_date}",
+        *(f"  {r.country or '(none)':<20}{r.n:>14,}" for r in countries),
+    ])
+
+
 def ingest_workbooks(sheet_rows: DataFrame, store: TableStore) -> DataFrame:
     """Decode every workbook's first sheet into staged lines, keeping workbook and row_index."""
     lines = stg.normalise_lines(read_workbooks(sheet_rows), keep=["workbook", "row_index"])

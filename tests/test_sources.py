@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
 from basketry.operators.staging import normalise_lines
-from basketry.sources.csv_files import read_export_csv, write_export_csv
+from basketry.plans import jobs
+from basketry.sources.csv_files import read_export_csv, read_export_folder, write_export_csv
+from basketry.sources.tables import TableStore
 from basketry.sources.workbooks import read_workbooks
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -105,3 +107,33 @@ def test_read_source_prefers_csv_then_workbooks(spark):
     assert read_source(spark, folder, rows).count() == 1
     with pytest.raises(FileNotFoundError):
         read_source(spark, missing, None)
+
+
+def test_folder_of_exports_with_different_headers(spark, tmp_path):
+    # Made-up export files: reordered columns, further columns with repeated and empty names, a quoted line break.
+    (tmp_path / "a.csv").write_text(HEADER + '\n1,A,"two\nlines",1,1/1/2024 0:00,1.0,7,UK\n')
+    (tmp_path / "below").mkdir()
+    names = ["Country", "Note", *RAW_COLUMNS[:-1], "Note", ""]
+    (tmp_path / "below" / "b.CSV").write_bytes((",".join(names) + "\nÉire,x,2,B,Mug,2,,2.0,8,y,\n").encode("latin-1"))
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "c.csv").write_text("unfinished")
+    got = {r.InvoiceNo: r for r in read_export_folder(spark, str(tmp_path)).collect()}
+    assert set(got) == {"1", "2"} and got["1"].Description == "two\nlines"
+    assert (got["2"].Country, got["2"].CustomerID, got["2"].InvoiceDate) == ("Éire", "8", None)
+    (tmp_path / "d.csv").write_text("InvoiceNo,Quantity,StockCode,Description,InvoiceDate,UnitPrice,Country\n")
+    with pytest.raises(ValueError, match="d.csv lacks CustomerID"):
+        read_export_folder(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no .csv files"):
+        read_export_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_loading_a_folder_replaces_staged_lines_and_reports(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    store = TableStore(spark, str(tmp_path / "store"))
+    for day, rows in (("1", "1,A,x,1,1/{d}/2024 0:00,1.0,7,UK\nC2,A,x,-1,1/{d}/2024 9:00,1.0,7,UK\n"), ("2", "3,A,x,1,1/{d}/2024 0:00,1.0,7,France\n" * 3)):
+        (tmp_path / "in" / f"{day}.csv").write_text(HEADER + "\n" + rows.format(d=day))
+        staged = jobs.load_csv_exports(str(tmp_path / "in"), store)
+    assert staged.count() == store.read("invoice_lines").count() == 5
+    report = capsys.readouterr().out.split("5 lines staged")[1].split("\n")
+    assert report[1].split() == ["clean", "4", "80.0%"] and report[2].split() == ["cancellation", "1", "20.0%"]
+    assert report[3] == "invoices from 2024-01-01 00:00:00 to 2024-01-02 00:00:00" and report[4].split() == ["France", "3"]
