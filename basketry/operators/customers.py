@@ -41,7 +41,7 @@ DISTINCT_KINDS = {"invoice": "invoice_no", "product": "stock_code", "country": "
 DISTINCT_COUNT_NAMES = {"invoice": "frequency", "product": "unique_products", "country": "countries_count"}
 
 
-def _finish(agg: DataFrame, as_of: dt.date, churn_days: int) -> DataFrame:
+def finish_profile(agg: DataFrame, as_of: dt.date, churn_days: int) -> DataFrame:
     """Turn per-customer raw aggregates into the published profile columns."""
     recency = days_until(F.col("last_purchase_date"), as_of)
     return agg.select(
@@ -77,7 +77,7 @@ def customer_profile(clean: DataFrame, as_of: dt.date, churn_days: int = 90) ->
         F.count_distinct("stock_code").alias("unique_products"),
         F.count_distinct("country").alias("countries_count"),
     )
-    return _finish(agg, as_of, churn_days)
+    return finish_profile(agg, as_of, churn_days)
 
 
 def lines_up_to(clean: DataFrame, as_of: dt.date) -> DataFrame:
@@ -101,16 +101,14 @@ def profile_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(*parts: DataFrame) -> DataFrame:
-    """Combine per-customer totals from several sources (sums add, dates take min/max)."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("customer_id").agg(
+def merge_totals(parts: DataFrame) -> DataFrame:
+    """One row per customer from totals with distinct counts (sums and counts add, dates take min and max)."""
+    return parts.groupBy("customer_id").agg(
         F.sum("revenue_sum").cast(REVENUE_TYPE).alias("revenue_sum"),
         F.sum("line_count").alias("line_count"),
         F.min("first_purchase_date").alias("first_purchase_date"),
         F.max("last_purchase_date").alias("last_purchase_date"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in DISTINCT_COUNT_NAMES.values()),
     )
 
 
@@ -134,16 +132,3 @@ def distinct_counts(distinct_values: DataFrame) -> DataFrame:
     return distinct_values.groupBy("customer_id").agg(
         *(F.count_if(F.col("kind") == kind).alias(DISTINCT_COUNT_NAMES[kind]) for kind in DISTINCT_KINDS)
     )
-
-
-def profile_from_counts(totals: DataFrame, counts: DataFrame, as_of: dt.date, churn_days: int = 90) -> DataFrame:
-    """The published profile from per-customer totals and distinct counts."""
-    agg = totals.join(counts, "customer_id", "left").fillna(0, list(DISTINCT_COUNT_NAMES.values()))
-    return _finish(agg, as_of, churn_days)
-
-
-def profile_from_partials(
-    totals: DataFrame, distinct_values: DataFrame, as_of: dt.date, churn_days: int = 90
-) -> DataFrame:
-    """The published profile from partial state; equal to customer_profile on the same lines."""
-    return profile_from_counts(totals, distinct_counts(distinct_values), as_of, churn_days)

@@ -10,6 +10,7 @@ produces along the way are published as tables next to its outputs.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from basketry.operators import staging as stg
 from basketry.operators.campaigns import UPLIFT_COLUMNS, campaign_uplift_exact
 from basketry.plans.settings import DEFAULT, RetailSettings
 from basketry.sources.csv_files import export_csv_tables, read_export_folder
+from basketry.sources.deliveries import DeliveryLog
 from basketry.sources.tables import TableStore
 from basketry.sources.workbooks import read_workbooks
 
@@ -103,14 +105,21 @@ def ingest_workbooks(sheet_rows: DataFrame, store: TableStore) -> DataFrame:
     return staged
 
 
-def merge_delivery_batch(batch_raw: DataFrame, store: TableStore, name: str = "staged_deliveries") -> DataFrame:
-    """Upsert normalised export deliveries into the stored table by source_file, in one commit."""
+def merge_delivery_batch(batch_raw: DataFrame, store: TableStore) -> DataFrame:
+    """Add whole export deliveries to the staged lines and return the lines now in force.
+
+    Only lines of deliveries newer than the stored one of the same file are written, so merging a
+    delivery again writes nothing. All files of the batch take over together.
+    """
+    log = DeliveryLog(store)
     batch = stg.latest_deliveries(stg.normalise_lines(batch_raw, keep=stg.DELIVERY_KEYS))
-    if store.exists(name):
-        merged = stg.merge_deliveries(store.read(name), batch)
-    else:
-        merged = batch
-    return store.replace(merged, name)
+    if store.part_count(log.lines):
+        known = log.complete().select("source_file", F.col("loaded_at").alias("known"))
+        batch = batch.join(known, "source_file", "left").where("known IS NULL OR loaded_at > known").drop("known")
+    run = uuid.uuid4().hex
+    log.append(batch, run, "whole")
+    log.close(run)
+    return log.read()
 
 
 def write_quarantine(raw: DataFrame, store: TableStore) -> DataFrame:
@@ -241,25 +250,12 @@ def export_dashboard_tables(marts: TableStore, exports: TableStore) -> DataFrame
 # ---------------------------------------------------------------------------
 # Incremental profile maintenance
 # ---------------------------------------------------------------------------
-PROFILE_TOTALS_SCHEMA = (
-    "customer_id string, revenue_sum decimal(38,4), line_count bigint, "
-    "first_purchase_date timestamp_ntz, last_purchase_date timestamp_ntz, batch_seq bigint"
-)
 PROFILE_VALUES_SCHEMA = "customer_id string, kind string, value string"
 
 
-def _latest_per_customer(parts: DataFrame) -> DataFrame:
-    """Each customer's row from the newest batch that touched it."""
-    cols = [c for c in parts.columns if c not in ("customer_id", "batch_seq")]
-    latest = parts.groupBy("customer_id").agg(
-        F.max_by(F.struct(*cols), F.col("batch_seq")).alias("row"), F.max("batch_seq").alias("batch_seq")
-    )
-    return latest.select("customer_id", *(F.col(f"row.{c}").alias(c) for c in cols), "batch_seq")
-
-
-def current_profiles(store: TableStore) -> DataFrame:
-    """The stored customer profiles: for each customer the row of its latest batch."""
-    return _latest_per_customer(store.read_parts("customer_profiles")).drop("batch_seq")
+def current_profiles(store: TableStore, s: RetailSettings = DEFAULT) -> DataFrame:
+    """The profiles of all stored customers as they stand on the day of analysis."""
+    return cust.finish_profile(store.newest("profile_totals", ["customer_id"]), s.as_of, s.churn_days)
 
 
 def upsert_profiles(
@@ -267,33 +263,22 @@ def upsert_profiles(
 ) -> DataFrame:
     """Merge a batch of staged lines into the stored profiles, rewriting only its customers.
 
-    The stored tables are append-only parts, one per batch: per-customer totals,
-    the distinct (customer, kind, value) rows first seen in that batch, and the
-    finished profile rows. A batch writes rows for the customers it touches and
-    nobody else; readers take each customer's newest row. Every part is tagged
-    with batch_id, so merging the same batch again changes nothing.
+    Two tables are kept: the distinct (customer, kind, value) rows behind the distinct counts, of which
+    a batch appends those never seen before, and the totals and counts of each customer, of
+    which it appends the customers it touches. What depends on the day of analysis is
+    computed on reading. Every part is tagged with batch_id, so merging the same batch again
+    changes nothing, also after a failure between the two.
     """
-    if store.has_part("profile_totals", batch_id):
-        seq = store.read_part("profile_totals", batch_id).agg(F.max("batch_seq")).first()[0]
-    else:
-        seq = store.part_count("profile_totals") + 1
+    if not store.has_part("profile_totals", batch_id):
         clean = stg.clean_lines(batch_lines, s.cancel_prefix)
-        batch_totals = cust.profile_totals(clean)
-        touched = batch_totals.select("customer_id")
-        stored_totals = _latest_per_customer(store.read_parts("profile_totals", PROFILE_TOTALS_SCHEMA))
-        merged = cust.merge_totals(
-            stored_totals.join(touched, "customer_id", "left_semi").drop("batch_seq"), batch_totals
-        ).withColumn("batch_seq", F.lit(seq).cast("bigint"))
-        stored_values = store.read_parts("profile_values", PROFILE_VALUES_SCHEMA)
-        new_values = cust.profile_distinct_values(clean).join(
-            stored_values, ["customer_id", "kind", "value"], "left_anti"
-        )
-        store.append_part(new_values, "profile_values", batch_id)
-        store.append_part(merged, "profile_totals", batch_id)
-    if not store.has_part("customer_profiles", batch_id):
-        totals = _latest_per_customer(store.read_parts("profile_totals"))
-        touched = totals.where(F.col("batch_seq") == F.lit(seq)).drop("batch_seq")
-        values = store.read_parts("profile_values").join(touched.select("customer_id"), "customer_id", "left_semi")
-        profile = cust.profile_from_partials(touched, values, s.as_of, s.churn_days)
-        store.append_part(profile.withColumn("batch_seq", F.lit(seq).cast("bigint")), "customer_profiles", batch_id)
-    return current_profiles(store)
+        if not store.has_part("profile_values", batch_id):
+            known = store.read_parts("profile_values", PROFILE_VALUES_SCHEMA)
+            new = cust.profile_distinct_values(clean).join(known, ["customer_id", "kind", "value"], "left_anti")
+            store.append_part(new, "profile_values", batch_id)
+        counts = cust.distinct_counts(store.read_part("profile_values", batch_id))
+        batch = cust.profile_totals(clean).join(counts, "customer_id", "left")
+        if store.part_count("profile_totals"):
+            stored = store.newest("profile_totals", ["customer_id"])
+            batch = batch.unionByName(stored.join(batch.select("customer_id"), "customer_id", "left_semi"))
+        store.upsert(cust.merge_totals(batch), "profile_totals", ["customer_id"], batch_id)
+    return current_profiles(store, s)

@@ -14,6 +14,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SUMMARY = "summary"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -137,3 +140,49 @@ class TableStore:
                 raise FileNotFoundError(f"append-only table {name!r} has no parts under {self.root}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*parts)
+
+    # -- tables of changing rows: each write appends only the keys it changes ----
+    #: After so many parts all rows are written once more as a part of their own, so that reads stay short.
+    PARTS_PER_SUMMARY = 24
+
+    def upsert(self, changed: DataFrame, name: str, keys: list[str], tag: str) -> None:
+        """Give the `keys` of `changed` new rows, once for each tag. Rows of other keys are not written.
+
+        One job at a time may write to a table; readers are never disturbed.
+        """
+        if self.has_part(name, tag):
+            return
+        number = self.part_count(name) + 1
+        self.append_part(changed.withColumn("_part", F.lit(number).cast("bigint")), name, tag)
+        if number % self.PARTS_PER_SUMMARY == 0:
+            summary = self.newest(name, keys).withColumn("_part", F.lit(number + 1).cast("bigint"))
+            self.append_part(summary, name, f"{_SUMMARY}{number + 1}")
+
+    def newest(self, name: str, keys: list[str]) -> DataFrame:
+        """The latest row of every key of a table kept by `upsert`."""
+        summaries = [int(tag.removeprefix(_SUMMARY)) for tag in self._committed_parts(name) if tag.startswith(_SUMMARY)]
+        # Each file has one part number, so Parquet's statistics leave out all files before the last summary.
+        rows = self.read_parts(name).where(F.col("_part") >= max(summaries, default=0))
+        others = [c for c in rows.columns if c not in (*keys, "_part")]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "_part").alias("_row"))
+        return newest.select(*(F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in rows.columns if c != "_part"))
+
+
+class Releases:
+    """Several tables that readers see change together.
+
+    A job writes all its tables to the store that `start` returns, then calls `publish`. Until then,
+    and after a failure, `current` is the store of the release before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._all = TableStore(spark, root)
+
+    def start(self) -> TableStore:
+        return TableStore(self._all.spark, self._all.new_version_path("releases"))
+
+    def publish(self, release: TableStore) -> None:
+        self._all.mark_committed(release.root)
+
+    def current(self) -> TableStore:
+        return TableStore(self._all.spark, self._all.path("releases"))

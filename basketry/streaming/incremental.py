@@ -1,28 +1,24 @@
 """Exactly-once incremental aggregation with Structured Streaming.
 
-All aggregate state lives in Spark's state store, so the engine's checkpoint
-gives exactly-once results across restarts:
-
-* **keyed aggregates** – a streaming `groupBy(keys).agg(...)` (sums, counts,
-  minima, maxima), optionally after `dropDuplicates` for exact distinct
-  counts, run in update mode. Each micro-batch carries the new full values of
-  the keys it changed, and `foreachBatch` upserts them into the published
-  table (a new version, tagged with the batch id, so a replayed batch does not
-  republish);
-* **distinct rows** – `dropDuplicates` in append mode: each micro-batch holds
-  only rows never seen before, appended once per batch id.
-
-No watermark is set on purpose: a line may arrive weeks late and must still
-count, so the state keeps every key. Late lines update the keys they touch and
-the published tables restate themselves. For large state use the RocksDB
-state store provider (`spark.sql.streaming.stateStore.providerClass`).
+* **keyed aggregates** - a streaming `groupBy(keys).agg(...)` (sums, counts, minima, maxima),
+  optionally after `dropDuplicates` for exact distinct counts, run in update mode. Its state
+  lives in Spark's state store. Each micro-batch carries the new full values of the keys it
+  changed, and `foreachBatch` appends just those to the published table;
+* **distinct rows** - `dropDuplicates` in append mode: each micro-batch holds only rows
+  never seen before, appended once;
+* **batches** - a job that merges each micro-batch into tables of its own.
+
+Whatever a batch writes is tagged with the checkpoint and the batch's number, so a batch that
+is run again after a failure does not write twice, and a stream with a new checkpoint is
+not mistaken for the old one. No watermark is set on purpose: a line may arrive weeks late
+and must still count, so the state keeps every key. For large state use the RocksDB state
+store provider (`spark.sql.streaming.stateStore.providerClass`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,20 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.sources.tables import TableStore
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def run_of(batch: DataFrame) -> str:
+    """The identity of the stream that a micro-batch belongs to: it lives as long as the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId").replace("-", "")
 
 
-def upsert_keys(store: TableStore, name: str, changed: DataFrame, keys: Sequence[str], tag: str) -> None:
-    """Replace the rows of `changed` keys in table `name` (NULL-safe key match), once per tag."""
-    if store.has_tag(name, tag):
-        return
-    if store.exists(name):
-        stored = store.read(name)
-        match = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(changed[k]) for k in keys])
-        kept = stored.join(changed.select(*keys), match, "left_anti")
-        changed = kept.unionByName(changed.select(*stored.columns))
-    store.write(changed, name, tag=tag)
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    return f"{run_of(batch)}-{batch_id:012d}"
 
 
 @dataclass
@@ -54,6 +43,9 @@ class KeyedAggregate:
     keys: list[str]
     aggregate: Callable[[DataFrame], DataFrame]
 
+    def read(self, store: TableStore) -> DataFrame:
+        return store.newest(self.name, self.keys)
+
 
 @dataclass
 class DistinctRows:
@@ -64,11 +56,12 @@ class DistinctRows:
     select: Callable[[DataFrame], DataFrame]
 
 
-def _start(df: DataFrame, handler, checkpoint: str, name: str, mode: str, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_root: str, name: str, available_now: bool = True, mode: str = "append") -> StreamingQuery:
+    """Run `handler` on every micro-batch, with progress kept below `checkpoint_root`."""
     writer = (
         df.writeStream.queryName(name)
         .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{checkpoint_root}/{name}")
         .foreachBatch(handler)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -76,40 +69,25 @@ def _start(df: DataFrame, handler, checkpoint: str, name: str, mode: str, availa
 
 
 def start_keyed(
-    lines: DataFrame,
-    store: TableStore,
-    checkpoint_root: str,
-    spec: KeyedAggregate,
-    after_batch: Callable[[TableStore, str], None] | None = None,
-    available_now: bool = True,
+    lines: DataFrame, store: TableStore, checkpoint_root: str, spec: KeyedAggregate, available_now: bool = True
 ) -> StreamingQuery:
-    """Run `spec`'s streaming aggregation and upsert every batch of changed keys."""
+    """Run `spec`'s streaming aggregation and append the changed keys of every batch."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        upsert_keys(store, spec.name, batch, spec.keys, tag)
-        if after_batch is not None:
-            after_batch(store, tag)
+        store.upsert(batch, spec.name, spec.keys, batch_tag(batch, batch_id))
 
-    return _start(
-        spec.aggregate(lines), upsert, f"{checkpoint_root}/{spec.name}", spec.name, "update", available_now
-    )
+    return start_batches(spec.aggregate(lines), upsert, checkpoint_root, spec.name, available_now, "update")
 
 
 def start_distinct(
-    lines: DataFrame,
-    store: TableStore,
-    checkpoint_root: str,
-    spec: DistinctRows,
-    available_now: bool = True,
+    lines: DataFrame, store: TableStore, checkpoint_root: str, spec: DistinctRows, available_now: bool = True
 ) -> StreamingQuery:
     """Deduplicate `spec`'s rows in the state store and append the new ones per batch."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        store.append_part(batch.select(*spec.columns), spec.name, batch_tag(batch_id))
+        store.append_part(batch.select(*spec.columns), spec.name, batch_tag(batch, batch_id))
 
-    keyed = spec.select(lines).dropDuplicates(spec.columns)
-    return _start(keyed, append, f"{checkpoint_root}/{spec.name}", spec.name, "append", available_now)
+    return start_batches(spec.select(lines).dropDuplicates(spec.columns), append, checkpoint_root, spec.name, available_now)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -10,9 +10,6 @@ result then equals the batch query over all lines seen so far.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,15 +18,20 @@ from basketry.functions.dates import month_start
 from basketry.functions.money import half_up_percent, round_money
 from basketry.functions.quality import quality_status
 from basketry.operators import cohorts as coh
-from basketry.operators import customers as cust
 from basketry.operators import rfm
 from basketry.operators import staging as stg
 from basketry.operators.campaigns import UPLIFT_COLUMNS, Window2, in_window, uplift_from_sides
+from basketry.plans.jobs import upsert_profiles
+from basketry.plans.settings import DEFAULT, RetailSettings
+from basketry.sources.deliveries import DeliveryLog
 from basketry.sources.tables import TableStore
 from basketry.streaming.incremental import (
     DistinctRows,
     KeyedAggregate,
+    await_all,
     batch_tag,
+    run_of,
+    start_batches,
     start_distinct,
     start_keyed,
 )
@@ -87,85 +89,42 @@ def start_quality_audit(
 
 
 def quality_audit_result(store: TableStore) -> DataFrame:
-    counts = store.read("quality_status_counts")
+    counts = QUALITY_COUNTS.read(store)
     # At most five statuses: a window over the tiny result.
     total = F.sum("n").over(Window.partitionBy())
-    return counts.select("status", "n", half_up_percent(F.col("n"), total, 1).alias("pct"))
+    return counts.select("status", "n", half_up_percent(F.col("n"), total, 1).alias("pct")).orderBy(F.desc("n"), "status")
 
 
 # ---------------------------------------------------------------------------
-# Customer profile (and RFM segments re-scored after every batch)
+# Customer profile, and RFM segments re-scored after every batch
 # ---------------------------------------------------------------------------
-PROFILE_TOTALS = KeyedAggregate("customer_totals", ["customer_id"], lambda s: cust.profile_totals(_clean(s)))
-
-
-def _profile_counts_stream(lines: DataFrame) -> DataFrame:
-    kinds = F.array(
-        *(F.struct(F.lit(k).alias("kind"), F.col(c).alias("value")) for k, c in cust.DISTINCT_KINDS.items())
-    )
-    values = _clean(lines).select("customer_id", F.inline(kinds)).where(F.col("value").isNotNull())
-    return (
-        values.dropDuplicates(["customer_id", "kind", "value"])
-        .groupBy("customer_id", "kind")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-PROFILE_COUNTS = KeyedAggregate("customer_distinct_counts", ["customer_id", "kind"], _profile_counts_stream)
-
-
 def start_customer_profile(
-    lines: DataFrame,
-    store: TableStore,
-    checkpoint_root: str,
-    available_now: bool = True,
-    after_batch: Callable[[TableStore, str], None] | None = None,
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True, s: RetailSettings = DEFAULT
 ) -> list[StreamingQuery]:
-    """Per-customer totals and exact distinct counts, each a state-store aggregation."""
-    return [
-        start_keyed(lines, store, checkpoint_root, PROFILE_TOTALS, after_batch, available_now),
-        start_keyed(lines, store, checkpoint_root, PROFILE_COUNTS, None, available_now),
-    ]
-
-
-def _profile_counts(store: TableStore) -> DataFrame:
-    schema = "customer_id string, kind string, n bigint"
-    counts = store.read("customer_distinct_counts") if store.exists("customer_distinct_counts") else (
-        store.spark.createDataFrame([], schema)
-    )
-    return counts.groupBy("customer_id").agg(
-        *(
-            F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0)).alias(name)
-            for kind, name in cust.DISTINCT_COUNT_NAMES.items()
-        )
-    )
+    """Merge every batch of lines into the stored profiles: totals and distinct counts change together."""
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_profiles(batch, store, batch_tag(batch, batch_id), s)
 
-def customer_profile_result(store: TableStore, as_of: dt.date, churn_days: int = 90) -> DataFrame:
-    return cust.profile_from_counts(store.read("customer_totals"), _profile_counts(store), as_of, churn_days)
+    return [start_batches(lines, merge, checkpoint_root, "customer_profile", available_now)]
 
 
 def start_rfm_segments(
-    lines: DataFrame,
-    store: TableStore,
-    checkpoint_root: str,
-    as_of: dt.date,
-    churn_days: int = 90,
-    available_now: bool = True,
+    lines: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True, s: RetailSettings = DEFAULT
 ) -> list[StreamingQuery]:
-    """Profile state as above; after every batch of profile totals the whole base is
-    re-scored and the segments table replaced (quartiles are relative, so any batch can
-    move anyone)."""
-
-    def rescore(st: TableStore, tag: str) -> None:
-        publish_rfm_segments(st, as_of, churn_days, tag)
+    """Merge every batch into the profiles, then score all customers anew and replace the segments table.
 
-    return start_customer_profile(lines, store, checkpoint_root, available_now, after_batch=rescore)
+    Quartiles are relative, so any batch can move anyone. One query does both, so each version of
+    `rfm_segments` holds exactly the lines seen up to its batch.
+    """
 
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch, batch_id)
+        if not store.has_tag("rfm_segments", tag):
+            profiles = upsert_profiles(batch, store, tag, s)
+            store.write(rfm.rfm_segments(rfm.score_customers(profiles, s.tiles, s.weights)), "rfm_segments", tag=tag)
 
-def publish_rfm_segments(store: TableStore, as_of: dt.date, churn_days: int = 90, tag: str | None = None) -> DataFrame:
-    profile = customer_profile_result(store, as_of, churn_days)
-    return store.replace(rfm.rfm_segments(rfm.score_customers(profile)), "rfm_segments", tag=tag)
+    return [start_batches(lines, rescore, checkpoint_root, "rfm_segments", available_now)]
 
 
 # ---------------------------------------------------------------------------
@@ -192,13 +151,13 @@ def start_cohort_activity(
 ) -> list[StreamingQuery]:
     """First purchase per customer, and distinct (customer, invoice, month) rows."""
     return [
-        start_keyed(lines, store, checkpoint_root, FIRST_PURCHASE, None, available_now),
+        start_keyed(lines, store, checkpoint_root, FIRST_PURCHASE, available_now),
         start_distinct(lines, store, checkpoint_root, INVOICE_MONTHS, available_now),
     ]
 
 
 def cohort_activity_result(store: TableStore) -> DataFrame:
-    cohorts = store.read("customer_first_purchase").select(
+    cohorts = FIRST_PURCHASE.read(store).select(
         "customer_id", month_start(F.col("first_purchase")).alias("cohort_month")
     )
     months = store.read_parts("invoice_months", "customer_id string, invoice_no string, order_month date")
@@ -268,19 +227,19 @@ def start_monthly_kpis(
 ) -> list[StreamingQuery]:
     """Monthly totals, first month per customer and distinct counts per month."""
     return [
-        start_keyed(lines, store, checkpoint_root, spec, None, available_now)
+        start_keyed(lines, store, checkpoint_root, spec, available_now)
         for spec in (MONTH_TOTALS, FIRST_MONTH, MONTH_COUNTS)
     ]
 
 
 def monthly_kpis_result(store: TableStore) -> DataFrame:
-    totals = store.read("month_totals")
-    counts = store.read("month_distinct_counts").groupBy("activity_month").agg(
+    totals = MONTH_TOTALS.read(store)
+    counts = MONTH_COUNTS.read(store).groupBy("activity_month").agg(
         F.sum(F.when(F.col("kind") == "invoice", F.col("n")).otherwise(0)).alias("invoices"),
         F.sum(F.when(F.col("kind") == "customer", F.col("n")).otherwise(0)).alias("active_customers"),
     )
     newcomers = (
-        store.read("customer_first_month")
+        FIRST_MONTH.read(store)
         .groupBy(F.col("first_month").alias("activity_month"))
         .agg(F.count(F.lit(1)).alias("new_customers"))
     )
@@ -298,6 +257,9 @@ def monthly_kpis_result(store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Campaign comparison
 # ---------------------------------------------------------------------------
+SIDE_KEYS = ["customer_id", "side"]
+
+
 def _sided(lines: DataFrame, windows: Window2) -> DataFrame:
     ts = F.col("invoice_date")
     sides = F.filter(
@@ -316,14 +278,14 @@ def start_campaign_uplift(
     """Per (customer, window side) revenue and lines, and distinct invoices."""
     totals = KeyedAggregate(
         "campaign_side_totals",
-        ["customer_id", "side"],
+        SIDE_KEYS,
         lambda s: _sided(s, windows).groupBy("customer_id", "side").agg(
             F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("lines")
         ),
     )
     orders = KeyedAggregate(
         "campaign_side_orders",
-        ["customer_id", "side"],
+        SIDE_KEYS,
         lambda s: _sided(s, windows)
         .select("customer_id", "side", "invoice_no")
         .dropDuplicates(["customer_id", "side", "invoice_no"])
@@ -331,14 +293,14 @@ def start_campaign_uplift(
         .agg(F.count(F.lit(1)).alias("n")),
     )
     return [
-        start_keyed(lines, store, checkpoint_root, totals, None, available_now),
-        start_keyed(lines, store, checkpoint_root, orders, None, available_now),
+        start_keyed(lines, store, checkpoint_root, totals, available_now),
+        start_keyed(lines, store, checkpoint_root, orders, available_now),
     ]
 
 
 def campaign_uplift_result(store: TableStore) -> DataFrame:
-    sides = store.read("campaign_side_totals").join(
-        store.read("campaign_side_orders").withColumnRenamed("n", "orders"), ["customer_id", "side"], "left"
+    sides = store.newest("campaign_side_totals", SIDE_KEYS).join(
+        store.newest("campaign_side_orders", SIDE_KEYS).withColumnRenamed("n", "orders"), ["customer_id", "side"], "left"
     )
     pre, post = F.col("side") == "pre", F.col("side") == "post"
     agg = sides.groupBy("customer_id").agg(
@@ -353,30 +315,28 @@ def campaign_uplift_result(store: TableStore) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Export deliveries: upsert re-sent files
+# Export deliveries: a re-sent file replaces its earlier delivery
 # ---------------------------------------------------------------------------
 def start_merge_exports(
     raw_rows: DataFrame, store: TableStore, checkpoint_root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Merge each micro-batch of raw export rows into the staged deliveries table by file."""
+    """Append each micro-batch of raw export rows, normalised, to the staged deliveries.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        name = "staged_deliveries"
-        if store.has_tag(name, tag):
-            return
-        incoming = stg.latest_deliveries(stg.normalise_lines(batch, keep=stg.DELIVERY_KEYS))
-        merged = stg.merge_deliveries(store.read(name), incoming) if store.exists(name) else incoming
-        store.write(merged, name, tag=tag)
-
-    writer = (
-        raw_rows.writeStream.queryName("merge_exports")
-        .option("checkpointLocation", f"{checkpoint_root}/merge_exports")
-        .foreachBatch(merge)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return [writer.start()]
+    Rows must arrive in the order of loaded_at, in batches of any size. A delivery takes the place of the
+    file's earlier one when a later delivery begins to arrive, or through `finish_merge_exports`.
+    """
+    log = DeliveryLog(store)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.append(stg.normalise_lines(batch, keep=stg.DELIVERY_KEYS), run_of(batch), f"{batch_id:012d}")
+
+    return [start_batches(raw_rows, append, checkpoint_root, "merge_exports", available_now)]
 
 
-def merged_exports_result(store: TableStore) -> DataFrame:
-    return store.read("staged_deliveries")
+def finish_merge_exports(queries: list[StreamingQuery], store: TableStore) -> DataFrame:
+    """Wait until all that has landed is merged, count its last deliveries as complete, and return the lines in force."""
+    await_all(queries)
+    log = DeliveryLog(store)
+    for query in queries:
+        log.close(query.id.replace("-", ""))
+    return log.read()

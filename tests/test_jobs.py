@@ -1,5 +1,7 @@
 """Whole jobs: versioned publishing, load checks, delivery merges and incremental profiles."""
 
+import dataclasses
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +12,7 @@ from basketry.operators import customers as cust
 from basketry.operators import staging as stg
 from basketry.plans import jobs
 from basketry.plans import queries as q
+from basketry.plans.settings import DEFAULT
 from basketry.sources.tables import TableStore, read_table
 from compare import data_dir, same_rows
 
@@ -67,16 +70,18 @@ def test_profile_upsert_equals_full_rebuild(spark):
     first, second = lines.randomSplit([0.5, 0.5], seed=3)
     store = new_store(spark)
     jobs.upsert_profiles(first, store, "one")
-    after_first = jobs.current_profiles(store)
+    customers = jobs.current_profiles(store).count()
     jobs.upsert_profiles(second, store, "two")
     merged = jobs.upsert_profiles(second, store, "two")
     full = q.profile(spark, data_dir("sf0.001"))
     assert same_rows(merged, full)
     # The second batch wrote rows only for the customers it touched.
     touched = stg.clean_lines(second).select("customer_id").distinct().count()
-    parts = store.read_parts("customer_profiles")
-    assert parts.where(F.col("batch_seq") == 2).count() == touched
-    assert after_first.count() == parts.where(F.col("batch_seq") == 1).count()
+    assert store.read_part("profile_totals", "two").count() == touched
+    assert store.read_part("profile_totals", "one").count() == customers
+    # Days since the last purchase follow the day of analysis for customers that no batch touches.
+    later = jobs.current_profiles(store, dataclasses.replace(DEFAULT, as_of=DEFAULT.as_of + dt.timedelta(days=30)))
+    assert later.agg(F.sum("recency_days")).first()[0] == full.agg(F.sum("recency_days") + 30 * F.count("recency_days")).first()[0]
 
 
 def test_export_dashboard_tables(spark):

@@ -2,12 +2,19 @@
 
 import datetime as dt
 import tempfile
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.parsing import RAW_COLUMNS
+from basketry.operators import campaigns, rfm
 from basketry.operators import cohorts as coh
 from basketry.operators import customers as cust
 from basketry.operators import staging as stg
+from basketry.plans import jobs
+from basketry.plans.settings import DEFAULT
+from basketry.sources.deliveries import DeliveryLog
 from basketry.sources.tables import TableStore, read_table
 from basketry.streaming import jobs as sj
 from basketry.streaming.incremental import await_all
@@ -40,25 +47,120 @@ def test_profile_and_retention_stream_with_restart(spark):
 
     run()
     partial = cust.customer_profile(stg.clean_lines(first), AS_OF)
-    assert same_rows(sj.customer_profile_result(store, AS_OF), partial)
+    assert same_rows(jobs.current_profiles(store), partial)
     land(rest, landing, 3)
     run()
     run()  # nothing new: a rerun changes nothing
     full = cust.customer_profile(stg.clean_lines(lines), AS_OF)
-    assert same_rows(sj.customer_profile_result(store, AS_OF), full)
+    assert same_rows(jobs.current_profiles(store), full)
     retention = coh.cohort_retention(stg.clean_lines(lines))
     assert same_rows(sj.cohort_retention_result(store), retention)
 
 
-def test_upsert_replaces_changed_keys_once(spark):
-    from basketry.streaming.incremental import upsert_keys
-
+def test_upsert_replaces_changed_keys_once(spark, monkeypatch):
+    monkeypatch.setattr(TableStore, "PARTS_PER_SUMMARY", 3)
     store = TableStore(spark, tempfile.mkdtemp(prefix="basketry-state-"))
-    first = spark.createDataFrame([("a", 2), ("b", 1), (None, 7)], "k string, n bigint")
-    upsert_keys(store, "t", first, ["k"], "b000000000001")
-    changed = spark.createDataFrame([("a", 5), (None, 8)], "k string, n bigint")
-    upsert_keys(store, "t", changed, ["k"], "b000000000002")
-    upsert_keys(store, "t", spark.createDataFrame([("a", 99)], "k string, n bigint"), ["k"], "b000000000002")
-    assert sorted(store.read("t").collect(), key=lambda r: str(r.k)) == sorted(
-        [("a", 5), ("b", 1), (None, 8)], key=lambda r: str(r[0])
-    )
+
+    def put(tag, *rows):
+        store.upsert(spark.createDataFrame(rows, "k string, n bigint"), "t", ["k"], tag)
+
+    def now():
+        return {r.k: r.n for r in store.newest("t", ["k"]).collect()}
+
+    put("1", ("a", 2), ("b", 1), (None, 7))
+    put("2", ("a", 5), (None, 8))
+    put("2", ("a", 99))
+    assert now() == {"a": 5, "b": 1, None: 8}
+    assert store.read_parts("t").count() == 5
+    # The third part is followed by a summary of all keys; later changes still count.
+    put("3", ("c", 3))
+    assert store.part_count("t") == 4 and now() == {"a": 5, "b": 1, None: 8, "c": 3}
+    for i in range(4, 9):
+        put(str(i), ("a", i * 10))
+    assert now() == {"a": 80, "b": 1, None: 8, "c": 3}
+
+
+def test_every_published_version_of_the_segments_is_right(spark, tmp_path):
+    lines = read_table(spark, data_dir("sf0.001"), "invoice_lines")
+    store = TableStore(spark, str(tmp_path / "state"))
+    seen = []
+
+    def run():
+        await_all(sj.start_rfm_segments(sj.line_stream(spark, str(tmp_path / "landing")), store, str(tmp_path / "checkpoints")))
+
+    for batch in lines.randomSplit([0.3, 0.3, 0.4], seed=2):
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        run()
+        seen = [*seen, batch]
+        whole = reduce(DataFrame.union, seen)
+        assert same_rows(store.read("rfm_segments"), rfm.rfm_segments(rfm.score_customers(cust.customer_profile(stg.clean_lines(whole), AS_OF))))
+    version = store.path("rfm_segments")
+    run()
+    assert store.path("rfm_segments") == version
+
+
+def test_all_streams_survive_a_restart(spark, tmp_path):
+    lines = read_table(spark, data_dir("sf0.001"), "invoice_lines")
+    store, landing = TableStore(spark, str(tmp_path / "state")), str(tmp_path / "landing")
+    holiday = DEFAULT.holiday
+    for batch in lines.randomSplit([0.5, 0.5], seed=6):
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        stream, kept = sj.line_stream(spark, landing), str(tmp_path / "checkpoints")
+        await_all([
+            *sj.start_quality_audit(stream, store, kept), *sj.start_cohort_activity(stream, store, kept),
+            *sj.start_monthly_kpis(stream, store, kept), *sj.start_campaign_uplift(stream, store, kept, holiday),
+        ])
+    clean = stg.clean_lines(lines)
+    assert same_rows(sj.quality_audit_result(store), stg.quality_audit(lines))
+    assert same_rows(sj.cohort_activity_result(store), coh.cohort_activity(clean))
+    assert same_rows(sj.monthly_kpis_result(store), coh.monthly_activity(clean))
+    assert same_rows(sj.campaign_uplift_result(store), campaigns.campaign_uplift(clean, holiday))
+
+
+RAW = "source_file string, loaded_at timestamp_ntz, line_no int, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+
+
+def delivery(spark, file, day, numbers):
+    """Lines of a made-up export delivery; the invoice number tells day and line."""
+    at = dt.datetime(2024, 1, day)
+    return spark.createDataFrame([(file, at, n, f"{day}-{n}", "S", "x", "1", None, "1.0", "c", "UK") for n in numbers], RAW)
+
+
+def invoices(lines):
+    return sorted(r.invoice_no for r in lines.select("invoice_no").collect())
+
+
+def test_old_delivery_stays_until_the_new_one_is_complete(spark, tmp_path):
+    store, landing = TableStore(spark, str(tmp_path / "state")), str(tmp_path / "landing")
+    log = DeliveryLog(store)
+
+    def arrive(rows, checkpoints="checkpoints"):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        queries = sj.start_merge_exports(sj.line_stream(spark, landing, schema=sj.RAW_SCHEMA), store, str(tmp_path / checkpoints))
+        await_all(queries)
+        return queries
+
+    arrive(delivery(spark, "a", 1, [1, 2, 3]))
+    arrive(delivery(spark, "b", 2, [1]))
+    assert invoices(log.read()) == ["1-1", "1-2", "1-3"]
+    arrive(delivery(spark, "a", 3, [1]))
+    assert invoices(log.read()) == ["1-1", "1-2", "1-3", "2-1"]
+    queries = arrive(delivery(spark, "a", 3, [2]))
+    assert invoices(log.read()) == ["1-1", "1-2", "1-3", "2-1"]
+    assert invoices(sj.finish_merge_exports(queries, store)) == ["2-1", "3-1", "3-2"]
+    assert store.read_parts(log.lines).count() == 6
+    # A stream that starts anew brings everything again; each line still counts once.
+    again = arrive(delivery(spark, "c", 4, [1]), "other")
+    assert invoices(log.read()) == ["2-1", "3-1", "3-2"]
+    assert invoices(sj.finish_merge_exports(again, store)) == ["2-1", "3-1", "3-2", "4-1"]
+
+
+def test_merged_deliveries_write_only_new_lines(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    first = delivery(spark, "a", 2, [1, 2]).union(delivery(spark, "b", 1, [1]))
+    assert invoices(jobs.merge_delivery_batch(first, store)) == ["1-1", "2-1", "2-2"]
+    assert invoices(jobs.merge_delivery_batch(first, store)) == ["1-1", "2-1", "2-2"]
+    assert store.read_parts("staged_deliveries").count() == 3
+    later = delivery(spark, "a", 1, [7, 8, 9]).union(delivery(spark, "b", 3, [5, 6]))
+    assert invoices(jobs.merge_delivery_batch(later, store)) == ["2-1", "2-2", "3-5", "3-6"]
+    assert store.read_parts("staged_deliveries").count() == 5
