@@ -4,9 +4,12 @@
     python -m basketry build-marts --data /data/retail --out s3a://bucket/marts
     python -m basketry load-staging --data /data/retail --out s3a://bucket/staging
     python -m basketry train-churn --data /data/retail --out s3a://bucket/churn
+    python -m basketry load-csv --data /data/exports --out s3a://bucket/staging
+    python -m basketry refresh --data /data/retail --out s3a://bucket/dashboard
     python -m basketry export --marts s3a://bucket/marts --out s3a://bucket/exports
 
-Jobs publish versioned tables under --out (see sources.tables.TableStore).
+Jobs publish versioned tables under --out (see sources.tables.TableStore); `export` writes
+one CSV folder per table there, in place of earlier exports.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--data", required=True)
     q.add_argument("--show", type=int, default=20)
-    for name in ("build-marts", "load-staging", "train-churn"):
+    for name in ("build-marts", "load-staging", "load-csv", "refresh", "train-churn"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True)
         p.add_argument("--out", required=True)
@@ -44,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from basketry.operators.churn import churn_features
     from basketry.plans import jobs, queries
-    from basketry.sources.tables import TableStore, read_table
+    from basketry.sources.tables import Releases, TableStore, read_table
 
     spark = _session()
     if args.command == "query":
@@ -58,6 +61,10 @@ def main(argv: list[str] | None = None) -> int:
         raw = read_table(spark, args.data, "invoice_lines_raw")
         sheets = read_table(spark, args.data, "sheet_rows")
         print(jobs.load_staging(raw, sheets, TableStore(spark, args.out)).count(), "lines staged")
+    elif args.command == "load-csv":
+        jobs.load_csv_exports(args.data, TableStore(spark, args.out))
+    elif args.command == "refresh":
+        jobs.refresh_dashboard(read_table(spark, args.data, "invoice_lines_raw"), Releases(spark, args.out)).show()
     elif args.command == "train-churn":
         store = TableStore(spark, args.out)
         features = store.replace(churn_features(queries.rfm_segments(spark, args.data)), "churn_features")
@@ -65,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
         print("model saved at", run.model_path)
         store.read("churn_classification_report").show()
     elif args.command == "export":
-        jobs.export_dashboard_tables(TableStore(spark, args.marts), TableStore(spark, args.out)).show()
+        jobs.export_dashboard_tables(TableStore(spark, args.marts), args.out).show()
     return 0
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -167,6 +167,16 @@ class FittedChurnModel:
         return float(self.model.stages[-1].intercept)
 
 
+def _require_both_labels(matrix: DataFrame) -> int:
+    """The number of training rows, which must hold both labels."""
+    label_counts = {r[0]: r[1] for r in matrix.groupBy("label").count().collect()}
+    if not label_counts:
+        raise TrainingDataError("no training rows")
+    if len(label_counts) < 2:
+        raise TrainingDataError(f"training labels hold a single class: {sorted(label_counts)}")
+    return sum(label_counts.values())
+
+
 def fit_churn_model(
     train: DataFrame, inverse_regularisation: float = 1.0, max_iter: int = 1000, tol: float = 1e-10
 ) -> FittedChurnModel:
@@ -176,12 +186,7 @@ def fit_churn_model(
     objective (1/n)·Σ logloss + (λ/2)·|w|² with λ = 1 / (C·n).
     """
     matrix = feature_matrix(train)
-    label_counts = {r[0]: r[1] for r in matrix.groupBy("label").count().collect()}
-    n = sum(label_counts.values())
-    if n == 0:
-        raise TrainingDataError("no training rows")
-    if len(label_counts) < 2:
-        raise TrainingDataError(f"training labels hold a single class: {sorted(label_counts)}")
+    n = _require_both_labels(matrix)
     stats = scaler_stats(matrix)
     pipeline = Pipeline(
         stages=[
@@ -203,6 +208,28 @@ def fit_churn_model(
     return FittedChurnModel(pipeline.fit(train_rows), stats, n)
 
 
+def fit_random_forest(train: DataFrame, seed: int = 42, trees: int = 100, depth: int = 6, parts: int = 32) -> PipelineModel:
+    """A random forest on the same feature rows, to compare the logistic model with.
+
+    Samples of rows are drawn per partition, so rows are first dealt to `parts` by customer and put in
+    order: the same rows and seed give the same forest.
+    """
+    matrix = feature_matrix(train)
+    _require_both_labels(matrix)
+    rows = matrix.repartition(parts, "customer_id").sortWithinPartitions("customer_id").withColumn("label_value", F.col("label").cast("double"))
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label_value", numTrees=trees, maxDepth=depth, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+
+
+def compare_models(spark, models: dict[str, tuple[list[tuple[str, float]], float]], test_rows: int) -> DataFrame:
+    """One row per model and feature from each model's feature importances and hold-out ROC area."""
+    rows = []
+    for model, (importances, auc) in models.items():
+        ordered = sorted(importances, key=lambda kv: (-kv[1], kv[0]))
+        rows += [(model, name, float(w), rank, auc, test_rows) for rank, (name, w) in enumerate(ordered, 1)]
+    return spark.createDataFrame(rows, "model string, feature string, importance double, importance_rank bigint, auc double, test_rows bigint")
+
+
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
     """(customer_id, churn_probability, churn_predicted, churn_actual) for every feature row."""
     matrix = feature_matrix(features).withColumn("churn_actual", F.col("label") == 1)

@@ -26,7 +26,7 @@ from basketry.operators.campaigns import UPLIFT_COLUMNS, campaign_uplift_exact
 from basketry.plans.settings import DEFAULT, RetailSettings
 from basketry.sources.csv_files import export_csv_tables, read_export_folder
 from basketry.sources.deliveries import DeliveryLog
-from basketry.sources.tables import TableStore
+from basketry.sources.tables import Releases, TableStore
 from basketry.sources.workbooks import read_workbooks
 
 log = logging.getLogger("basketry")
@@ -67,10 +67,14 @@ def load_staging(
     log.info("staged %d lines", rows)
     if quarantine is not None:
         store.write(quarantine, "quarantined_lines")
+    _write_load_reports(staged, store, s)
+    return staged
+
+
+def _write_load_reports(staged: DataFrame, store: TableStore, s: RetailSettings) -> None:
     store.write(stg.quality_audit(staged, s.cancel_prefix), "load_quality_audit")
     store.write(stg.date_range(staged), "load_date_range")
     store.write(stg.top_countries(staged, 5), "load_top_countries")
-    return staged
 
 
 def load_csv_exports(folder: str, store: TableStore, s: RetailSettings = DEFAULT, multi_line: bool = True) -> DataFrame:
@@ -232,9 +236,9 @@ def score_with_saved_model(features: DataFrame, store: TableStore) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Export
 # ---------------------------------------------------------------------------
-def export_dashboard_tables(marts: TableStore, exports: TableStore) -> DataFrame:
+def export_dashboard_tables(marts: TableStore, folder: str) -> DataFrame:
     """Export rfm_segments, fct_cohort_retention (sorted), churn_predictions and
-    fct_campaign_uplift as CSV folders with headers; (table_name, row_count)."""
+    fct_campaign_uplift as one CSV folder each, in place of earlier exports; (table_name, row_count)."""
     retention = marts.read("fct_cohort_retention").orderBy(
         F.asc_nulls_last("cohort_month"), F.asc_nulls_last("period_number")
     )
@@ -244,7 +248,38 @@ def export_dashboard_tables(marts: TableStore, exports: TableStore) -> DataFrame
         "churn_predictions": marts.read("churn_predictions"),
         "fct_campaign_uplift": marts.read("fct_campaign_uplift"),
     }
-    return export_csv_tables(tables, exports)
+    return export_csv_tables(tables, folder)
+
+
+# ---------------------------------------------------------------------------
+# The whole daily run
+# ---------------------------------------------------------------------------
+def refresh_dashboard(raw: DataFrame, releases: Releases, s: RetailSettings = DEFAULT) -> DataFrame:
+    """From raw export deliveries to staged lines, customer tables, churn predictions and dashboard files.
+
+    All of it is written to a new release, which takes the place of the last one in a single step at
+    the end. If anything fails, readers keep all tables of the last release. The dashboard's CSV folders lie in
+    `exports` below the release. Prints the load report and the churn model's hold-out figures, and
+    returns (table_name, row_count) for the eight tables.
+    """
+    stg.require_raw_columns(raw)
+    store = releases.start()
+    lines = stg.latest_deliveries(stg.normalise_lines(raw, keep=stg.DELIVERY_KEYS))
+    staged, rows = _write_counted(store, lines, "stg_transactions")
+    _write_load_reports(staged, store, s)
+    marts = build_marts(staged, store, s)
+    features = store.replace(ch.churn_features(store.read("rfm_segments")), "churn_features")
+    predictions = train_and_score_churn(features, store, s).predictions.count()
+    export_dashboard_tables(store, f"{store.root}/exports")
+    releases.publish(store)
+    print(load_report(store))
+    auc = store.read("churn_roc_auc").first()
+    print(f"churn model: ROC area {auc.auc:.3f} on {auc.test_rows:,} customers held out")
+    for r in store.read("churn_classification_report").collect():
+        figures = "".join(f"{name} {r[name]:.3f}  " for name in ("precision", "recall", "f1") if r[name] is not None)
+        print(f"  {r.row_label:<14}{figures}of {r.support:,}")
+    counts = [("stg_transactions", rows), *map(tuple, marts.collect()), ("churn_predictions", predictions)]
+    return raw.sparkSession.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # ---------------------------------------------------------------------------

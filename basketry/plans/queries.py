@@ -28,7 +28,7 @@ from basketry.plans import jobs
 from basketry.plans.settings import DEFAULT, RetailSettings
 from basketry.session import ensure_checkpointing, scratch_folder
 from basketry.sources import workbooks as wb
-from basketry.sources.tables import TableStore, read_table
+from basketry.sources.tables import Releases, TableStore, read_table
 
 
 # ---------------------------------------------------------------------------
@@ -418,6 +418,25 @@ def churn_roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC area and feature importances of a random forest beside the logistic model."""
+    run, store, features = _churn_run(spark, data_dir)
+    split = store.read("churn_split").select("customer_id", "is_test")
+    labelled = features.join(split, "customer_id")
+    forest = ch.fit_random_forest(labelled.where(~F.col("is_test")), DEFAULT.seed)
+    logistic = store.read("churn_roc_auc").first()
+    forest_auc = ch.roc_auc(ch.predict(forest, labelled.where("is_test")))
+    importances = zip(ch.FEATURES, forest.stages[-1].featureImportances.toArray().tolist())
+    return ch.compare_models(
+        spark,
+        {
+            "logistic_regression": ([(name, abs(w)) for name, w in run.fitted.coefficients], logistic.auc),
+            "random_forest": (list(importances), forest_auc),
+        },
+        logistic.test_rows,
+    )
+
+
 def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer spend, frequency, segment and churn probability."""
     predictions = _churn_run(spark, data_dir)[0].predictions
@@ -461,4 +480,9 @@ def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     marts = _store(spark, "export-marts")
     jobs.build_marts(staged_lines(spark, data_dir), marts)
     marts.write(run.predictions, "churn_predictions")
-    return jobs.export_dashboard_tables(marts, _store(spark, "exports"))
+    return jobs.export_dashboard_tables(marts, scratch_folder(spark, "exports"))
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run over the raw export deliveries; returns the rows of each published table."""
+    return jobs.refresh_dashboard(raw_lines(spark, data_dir), Releases(spark, scratch_folder(spark, "dashboard")))

@@ -11,6 +11,7 @@ reads many files in parallel, one task per file. Where no field holds a line bre
 from __future__ import annotations
 
 import csv
+import uuid
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import RAW_COLUMNS
-from basketry.sources.tables import TableStore
 
 EXPORT_ENCODING = "ISO-8859-1"
 
@@ -132,14 +132,44 @@ def write_export_csv(df: DataFrame, path: str, encoding: str = EXPORT_ENCODING)
     csv_writer(df, encoding).mode("errorifexists").csv(path)
 
 
-def export_csv_tables(tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Publish each table as a new CSV version under the store; (table_name, row_count).
+def replace_csv(df: DataFrame, folder: str) -> None:
+    """Write df as the CSV files part-00000.csv, ... of a folder, in place of an earlier export's.
+
+    The new files are written beside the old ones first, and each then takes the place of the old one of
+    its name. If the earlier export had more files, the rest are left with a header only. Files of
+    other names are not touched.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    new = f"{folder.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    csv_writer(df).csv(new)
+    fs = path(new).getFileSystem(conf)
+    written = sorted(st.getPath().getName() for st in fs.listStatus(path(new)) if st.getPath().getName().startswith("part-"))
+    before = sum(1 for st in fs.listStatus(path(folder)) if st.getPath().getName().startswith("part-"))
+    if before > len(written):
+        nothing = f"{new}/nothing"
+        csv_writer(df.limit(0).coalesce(1)).csv(nothing)
+        header = next(st.getPath() for st in fs.listStatus(path(nothing)) if st.getPath().getName().startswith("part-"))
+        for k in range(len(written), before):
+            written.append(f"header-{k}")
+            jvm.org.apache.hadoop.fs.FileUtil.copy(fs, header, fs, path(f"{new}/header-{k}"), False, True, conf)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    for k, name in enumerate(written):
+        files.rename(fs.makeQualified(path(f"{new}/{name}")), fs.makeQualified(path(f"{folder}/part-{k:05d}.csv")), overwrite)
+    fs.delete(path(new), True)
+
+
+def export_csv_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Export each table to a CSV folder of its name, in place of its earlier export; (table_name, row_count).
 
     Inputs are stored tables, so their row counts come from file metadata.
     """
-    spark = store.spark
     counts = []
     for name, df in tables.items():
-        store.write_with(lambda path, d=df: csv_writer(d).mode("errorifexists").csv(path), name)
+        replace_csv(df, f"{folder.rstrip('/')}/{name}")
         counts.append((name, df.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return df.sparkSession.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,12 +8,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import campaigns, cohorts
 from basketry.operators import customers as cust
 from basketry.operators import staging as stg
 from basketry.plans import jobs
 from basketry.plans import queries as q
 from basketry.plans.settings import DEFAULT
-from basketry.sources.tables import TableStore, read_table
+from basketry.sources.tables import Releases, TableStore, read_table
 from compare import data_dir, same_rows
 
 
@@ -84,29 +85,60 @@ def test_profile_upsert_equals_full_rebuild(spark):
     assert later.agg(F.sum("recency_days")).first()[0] == full.agg(F.sum("recency_days") + 30 * F.count("recency_days")).first()[0]
 
 
-def test_export_dashboard_tables(spark):
-    marts, exports = new_store(spark), new_store(spark)
+def test_export_dashboard_tables(spark, tmp_path):
+    marts, exports = new_store(spark), str(tmp_path / "exports")
     jobs.build_marts(read_table(spark, data_dir("sf0.001"), "invoice_lines"), marts)
-    predictions = spark.createDataFrame(
-        [("c, 1", 0.25, 0, False), ('c "2"', 0.75, 1, True)],
-        "customer_id string, churn_probability double, churn_predicted bigint, churn_actual boolean",
-    )
-    marts.write(predictions, "churn_predictions")
-    counts = {r.table_name: r.row_count for r in jobs.export_dashboard_tables(marts, exports).collect()}
+    # Made-up customers whose ids need quoting.
+    rows = [("c, 1", 0.25, 0, False), ('c "2"', 0.75, 1, True), ("c3", 0.5, 0, True)]
+    schema = "customer_id string, churn_probability double, churn_predicted bigint, churn_actual boolean"
+    for n in (3, 2):
+        marts.write(spark.createDataFrame(rows[:n], schema).repartitionByRange(n, "customer_id"), "churn_predictions")
+        counts = {r.table_name: r.row_count for r in jobs.export_dashboard_tables(marts, exports).collect()}
     assert counts["churn_predictions"] == 2 and counts["rfm_segments"] == marts.read("rfm_segments").count()
-    text = "".join(
-        open(os.path.join(exports.path("churn_predictions"), f)).read()
-        for f in sorted(os.listdir(exports.path("churn_predictions")))
-        if f.endswith(".csv")
-    )
-    assert text.startswith("customer_id,churn_probability") and '"c, 1"' in text and '"c ""2"""' in text
-    back = spark.read.option("header", True).csv(exports.path("fct_cohort_retention"))
+    assert sorted(os.listdir(exports)) == sorted(counts)
+    # The second export took the place of the first, of which one file more is left without rows.
+    folder = tmp_path / "exports" / "churn_predictions"
+    files = [f for f in sorted(os.listdir(folder)) if not f.startswith(".")]
+    assert files == [f"part-{k:05d}.csv" for k in range(len(files))]
+    lines = [line for f in files for line in (folder / f).read_text().splitlines()]
+    assert set(lines) == {",".join(c.split()[0] for c in schema.split(", ")), '"c, 1",0.25,0,false', '"c ""2""",0.75,1,true'}
+    back = spark.read.option("header", True).csv(f"{exports}/fct_cohort_retention")
     keys = [
         (r.cohort_month, r.period_number is None, int(r.period_number or 0)) for r in back.collect()
     ]
     assert keys == sorted(keys) and len(keys) == counts["fct_cohort_retention"]
 
 
+def test_refresh_publishes_all_tables_together(spark, tmp_path, monkeypatch, capsys):
+    raw = read_table(spark, data_dir("sf0.001"), "invoice_lines_raw")
+    releases = Releases(spark, str(tmp_path))
+    counts = {r.table_name: r.row_count for r in jobs.refresh_dashboard(raw, releases).collect()}
+    assert set(counts) == {"stg_transactions", "churn_predictions", *jobs.MART_TABLES}
+    first = releases.current()
+    lines = first.read("stg_transactions")
+    assert same_rows(lines, jobs.merge_delivery_batch(raw, new_store(spark)))
+    clean = stg.clean_lines(lines)
+    expected = {
+        "int_customers": cust.customer_profile(clean, DEFAULT.as_of), "int_cohort_orders": cohorts.cohort_activity(clean),
+        "fct_cohort_retention": cohorts.cohort_retention(clean), "fct_campaign_uplift": campaigns.campaign_uplift(clean, DEFAULT.holiday),
+    }
+    for name, table in expected.items():
+        assert same_rows(first.read(name), table), name
+    assert all(first.read(name).count() == n for name, n in counts.items())
+    assert {r[0] for r in first.read("fct_rfm_scores").select("customer_id").collect()} == {r[0] for r in first.read("int_customers").select("customer_id").collect()}
+    assert len(os.listdir(f"{first.root}/exports")) == 4
+    report = capsys.readouterr().out
+    assert f"{counts['stg_transactions']:,} lines staged" in report and "churn model: ROC area" in report
+
+    def fail(*args):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(jobs, "export_dashboard_tables", fail)
+    with pytest.raises(OSError, match="no space"):
+        jobs.refresh_dashboard(raw, releases)
+    assert releases.current().root == first.root
+
+
 def test_load_staging_falls_back_to_workbooks(spark):
     store = new_store(spark)
     raw = read_table(spark, data_dir("sf0.001"), "invoice_lines_raw")
