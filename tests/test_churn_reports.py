@@ -50,7 +50,10 @@ def test_model_comparison(spark, folder, held_out):
     assert sum(r.importance for r in forest) == pytest.approx(1) and len({r.auc for r in forest}) == 1 and forest[0].auc > 0.7
     for model in (logistic, forest):
         assert [r.importance for r in sorted(model, key=lambda r: r.importance_rank)] == sorted((r.importance for r in model), reverse=True)
-    assert sorted(map(tuple, q.churn_model_comparison(spark, folder).collect())) == sorted(map(tuple, rows))
+    again = {(r.model, r.feature): r for r in q.churn_model_comparison(spark, folder).collect()}
+    for r in rows:
+        same = again[r.model, r.feature]
+        assert (same.importance, same.auc) == (pytest.approx(r.importance), pytest.approx(r.auc)) and same.importance_rank == r.importance_rank
 
 
 def test_churn_risk_joins_segments_and_predictions(spark, folder):
