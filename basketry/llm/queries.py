@@ -72,8 +72,8 @@ def _fold(doc_id: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; the labels of fold 0 are held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labelled = docs.where(_fold() != 0).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, labelled)
+    labels = _table(spark, folder, "labels").where(_fold() != 0)
+    scored = toxicity.score_toxicity(docs, toxicity.labelled_texts(docs, labels))
     return scored.select(
         "doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )

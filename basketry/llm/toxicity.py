@@ -9,6 +9,7 @@ so that unseen forms of a known word count too. A document scores as its worst w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm.arrow_text import LOWER, scramble, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.gru import Adam, Params, backward, forward, gru_params, sigmoid
 from basketry.llm.sampling import distinct_texts
+from basketry.llm.storage import stored
 
 WINDOW, STRIDE, HIDDEN = 64, 48, 8
 SLOTS, GRAM = 1 << 18, 5
@@ -140,8 +142,11 @@ def _originals(texts: list[str]) -> list[int]:
     return kept
 
 
-def train(texts: list[str], labels: list[int], epochs: int = 6, seed: int = 0) -> Params:
-    """Fit the network. The evidence a training text's words carry is taken from the other half of the texts."""
+def train(texts: list[str], labels: list[int], updates: int = 600, seed: int = 0) -> Params:
+    """Fit the network in so many small steps, whatever the number of texts.
+
+    The evidence a training text's words carry is taken from the other half of the texts.
+    """
     kept = _originals(texts)
     rng, labels, texts = np.random.default_rng(seed), np.asarray(labels, np.int64)[kept], [texts[i] for i in kept]
     half = np.zeros(len(labels), np.int64)
@@ -183,9 +188,10 @@ def train(texts: list[str], labels: list[int], epochs: int = 6, seed: int = 0) -
     x, length, y = np.concatenate(xs, axis=1), np.concatenate(lengths), np.concatenate(ys)
     adam = Adam({name: v for name, v in p.items() if name not in ("word", "run")}, 0.01)
     size = min(128, max(8, len(y) // 16))
-    for _ in range(max(epochs, -(-600 * size // max(1, len(y))) if len(y) < 4000 else epochs)):
+    per_pass = -(-len(y) // size)
+    for done in range(0, updates, per_pass):
         order = rng.permutation(len(y))
-        for at in range(0, len(y), size):
+        for at in range(0, min(per_pass, updates - done) * size, size):
             own = order[at : at + size]
             logit, saved = _network(x[:, own], length[own], p)
             adam.update(_gradients(((sigmoid(logit) - y[own]) / len(own)).astype(np.float32), saved, p))
@@ -204,11 +210,26 @@ def predict(texts: pa.Array, p: Params) -> np.ndarray:
     return score
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic) for `score_toxicity`, from documents and labels (doc_id, toxic).
+
+    Labels meet short hashes of the texts. Only the texts then chosen are fetched: per label, the SAMPLE
+    different ones with the smallest hashes, of SAMPLE_BYTES at most. Labels other than 0
+    and 1 and rows without doc_id or text do not count.
+    """
+    hashed = F.xxhash64("text")
+    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", hashed.alias("hash"))
+    known = stored(short.join(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id").select("hash", "toxic").distinct())
+    chosen = reduce(DataFrame.unionAll, (known.where(F.col("toxic") == label).orderBy("hash").limit(n) for label, n in enumerate(SAMPLE)))
+    texts = docs.select("text", hashed.alias("hash")).join(F.broadcast(chosen), "hash")
+    return stored(texts.dropDuplicates(["hash", "toxic"]).select("text", "toxic"))
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add `toxicity` (0 to 1) to every document, learned from labelled rows (text, toxic).
 
-    At most SAMPLE different labelled texts, in an order that depends on them
-    alone, reach the driver for training; every document is scored as a whole. Null and
+    At most SAMPLE different labelled texts of SAMPLE_BYTES at most, in an order that depends on
+    them alone, reach the driver for training; every document is scored as a whole. Null and
     empty texts score 0. A column already named toxicity is replaced.
     """
     known = labelled.where(F.col("toxic").isin(0, 1) & (F.octet_length("text") <= SAMPLE_BYTES)).select("text", F.col("toxic").cast("int").alias("toxic"))

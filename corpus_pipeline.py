@@ -20,8 +20,7 @@ from basketry.session import scratch_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on the folder's labels, rejects."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    labelled = toxicity.labelled_texts(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score_toxicity(docs, labelled).where("toxicity < 0.5").select(docs.columns)
 
 

@@ -52,9 +52,19 @@ def test_copies_of_a_toxic_text_leave_room_for_others(spark, monkeypatch):
     assert np.mean([(got[i] >= 0.5) == bool(y) for i, (_, y) in enumerate(tests)]) >= 0.95
 
 
+def test_labelled_texts_are_chosen_by_short_hashes(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", (3, 2))
+    rows = [(i, f"text {i % 20}") for i in range(200)] + [(900, None), (None, "no id"), (901, "x" * 60_000)]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, hash string")
+    labels = spark.createDataFrame([(i, 1.0 if i % 20 < 10 else 0.0, 0) for i in range(0, 200)] + [(900, 1.0, 0), (901, 1.0, 0), (None, 1.0, 0), (3, None, 0), (7, 5.0, 0)], "doc_id long, toxic double, text int")
+    got = [tuple(r) for r in toxicity.labelled_texts(docs, labels).collect()]
+    assert len(got) == len(set(got)) == 5 and sum(toxic for _, toxic in got) == 2
+    assert all(int(text.split()[1]) < 10 if toxic else int(text.split()[1]) >= 10 for text, toxic in got)
+
+
 def test_gradients_of_the_toxicity_network():
     rng = np.random.default_rng(0)
-    p = toxicity.train(["a b c d e f", "zorb c d e g"] * 4, [0, 1] * 4, epochs=1)
+    p = toxicity.train(["a b c d e f", "zorb c d e g"] * 4, [0, 1] * 4, updates=1)
     p = {k: v.astype(np.float64) for k, v in p.items() if k not in ("word", "run")}
     x, length, y = rng.standard_normal((7, 4, 2)), np.array([7, 3, 1, 5]), np.array([0, 1, 1, 0])
 
