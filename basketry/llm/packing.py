@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketry.llm.arrow_text import LOWER, span_hashes, text_bytes, text_slices, word_bounds
 
 #: Words whose ids one task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 
 
@@ -116,7 +116,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
-        for part in text_slices(batches, n_bytes=4 << 20):
+        for part in text_slices(batches):
             ids, before = words.encode(part.column("text"))
             ids = np.insert(ids, before[1:], end_id).astype("<u4")
             lengths = np.diff(before) + 1
