@@ -68,3 +68,18 @@ def product_affinity(bought: DataFrame, top: int = 5) -> DataFrame:
     return best.join(products, "product").join(partners, "partner").select(
         "stock_code", "rank", "partner_code", "customers", (F.col("customers") / F.col("buyers")).alias("share")
     )
+
+
+def recommend_products(bought: DataFrame, partners: DataFrame, top: int = 5) -> DataFrame:
+    """(customer_id, rank, stock_code, score): products a customer has not bought that go with those bought.
+
+    `partners` is the result of `product_affinity`. A candidate's score adds up the shares, to 6 decimals, with which the
+    customer's products lead to it. A customer meets a few partners for each product bought, so
+    even the largest basket stays small.
+    """
+    leads = partners.select("stock_code", "partner_code", F.round("share", 6).cast("decimal(20,6)").alias("share"))
+    scores = bought.join(leads, "stock_code").groupBy("customer_id", F.col("partner_code").alias("stock_code")).agg(F.sum("share").alias("score"))
+    new = scores.join(bought, ["customer_id", "stock_code"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code"))
+    ranked = new.withColumn("rank", rank.cast("bigint")).where(F.col("rank") <= top)
+    return ranked.select("customer_id", "rank", "stock_code", F.col("score").cast("double").alias("score"))

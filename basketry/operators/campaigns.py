@@ -185,3 +185,31 @@ def uplift_summary(uplift_exact: DataFrame, by: list[str] | None = None) -> Data
         F.col("total").cast("double").alias("total_revenue_uplift"),
         half_up_ratio(F.col("total"), F.col("customers"), 2).alias("mean_revenue_uplift"),
     )
+
+
+def campaign_ab_test(clean: DataFrame, campaigns: DataFrame, groups: DataFrame) -> DataFrame:
+    """Uplift of every campaign from a treated and a control group, with its 95% confidence interval.
+
+    `groups` says who was treated: (campaign_id, customer_id, treated). Customers take part if they had bought
+    before the campaign's post window began; those who then bought nothing count with a revenue of
+    0. The interval allows for unequal variances. Groups too small for a figure leave it NULL.
+    """
+    starts = campaigns.select("campaign_id", F.col("post_start").cast("timestamp_ntz").alias("start"))
+    first = clean.groupBy("customer_id").agg(F.min("invoice_date").alias("first"))
+    revenue = campaign_uplift_by_campaign(clean, campaigns).select("campaign_id", "customer_id", "post_revenue")
+    members = groups.join(first, "customer_id").join(starts, "campaign_id").where(F.col("first") < F.col("start"))
+    spent = members.join(revenue, ["campaign_id", "customer_id"], "left").withColumn("spent", F.coalesce("post_revenue", F.lit(0.0)))
+    figures = []
+    for name, chosen in (("treated", F.col("treated")), ("control", ~F.col("treated"))):
+        own = F.when(chosen, F.col("spent"))
+        figures += [F.count(own).alias(f"{name}_customers"), F.avg(own).alias(f"{name}_mean"), F.var_samp(own).alias(f"{name}_variance")]
+    counted = campaigns.select("campaign_id").join(spent.groupBy("campaign_id").agg(*figures), "campaign_id", "left").fillna(0, ["treated_customers", "control_customers"])
+    error = F.sqrt(
+        F.when(F.col("treated_customers") > 1, F.col("treated_variance") / F.col("treated_customers"))
+        + F.when(F.col("control_customers") > 1, F.col("control_variance") / F.col("control_customers"))
+    )
+    uplift = counted.withColumn("uplift", F.col("treated_mean") - F.col("control_mean")).withColumn("standard_error", error)
+    return uplift.select(
+        "campaign_id", "treated_customers", "control_customers", "treated_mean", "control_mean", "uplift", "standard_error",
+        (F.col("uplift") - 1.96 * F.col("standard_error")).alias("ci_low"), (F.col("uplift") + 1.96 * F.col("standard_error")).alias("ci_high"),
+    )

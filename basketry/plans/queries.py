@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import month_ends
-from basketry.operators import affinity, lifetime, returns
+from basketry.operators import affinity, flows, lifetime, restatements, returns
 from basketry.operators import campaigns as camp
 from basketry.operators import churn as ch
 from basketry.operators import cohorts as coh
@@ -219,6 +219,23 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_affinity(affinity.purchases(clean(spark, data_dir)))
 
 
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for every customer that go with what they bought and that they never bought."""
+    ensure_checkpointing(spark)
+    bought = affinity.purchases(clean(spark, data_dir)).checkpoint()
+    return affinity.recommend_products(bought, affinity.product_affinity(bought))
+
+
+def rolling_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, churned, returned and active customers of every month under a rolling 90-day window."""
+    return flows.rolling_churn(clean(spark, data_dir), DEFAULT.as_of, DEFAULT.churn_days)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each export delivery changed the revenue of the months already reported."""
+    return restatements.revenue_restatements(normalise_lines(spark, data_dir), DEFAULT.cancel_prefix)
+
+
 # ---------------------------------------------------------------------------
 # Campaigns
 # ---------------------------------------------------------------------------
