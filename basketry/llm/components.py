@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.storage import stored
+from basketry.llm.storage import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,11 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "v").where("u > v").select(F.col("u").alias("v"), F.col("m").alias("u")).distinct()
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         small = large.join(least, "v").select("v", "u", "m")
-        edges = stored(
+        before, edges = edges, stored(
             small.select(F.col("u").alias("v"), F.col("m").alias("u"))
             .unionByName(small.select("v", F.col("m").alias("u")))
             .where("u <> v").distinct()
         )
+        discard(before)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

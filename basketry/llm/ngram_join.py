@@ -19,12 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import LOWER, scramble, span_hashes, text_bytes, text_slices, word_bounds
 from basketry.llm.components import connected_components
-from basketry.llm.storage import stored
+from basketry.llm.key_filter import key_filter, may_hold
+from basketry.llm.storage import discard, stored
 
 #: Word counts are kept in this many slots; they only decide the order of n-grams.
 SLOTS = 1 << 16
@@ -82,12 +84,17 @@ def _node(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, scramble(sums[bounds[1:]] - sums[bounds[:-1]] + np.uint64(1)), 0).astype(np.uint64).view(np.int64)
 
 
+def _row_key() -> Column:
+    """Tells a document's row from others; rows that share it are the same in id and text."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: doc_id, node, size of its set and its spread over the parts; and word counts of each task."""
+    """Per document: doc_id, row_key, node, size of its set and its spread over the parts; and word counts of each task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(SLOTS, np.int64), None
-        names = ["doc_id", "node", "size", "parts", "counts"]
+        names = ["doc_id", "row_key", "node", "size", "parts", "counts"]
         for part in text_slices(batches):
             hashes, bounds, slots = word_sets(part.column("text"), n)
             counts += np.bincount(slots, minlength=SLOTS)
@@ -97,14 +104,16 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
             parts = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARTS), pa.array(spread))
             kind = part.column("doc_id").type
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(_node(hashes, bounds)), pa.array(sizes), parts, pa.nulls(len(sizes), pa.binary())], names
+                [part.column("doc_id"), part.column("row_key"), pa.array(_node(hashes, bounds)), pa.array(sizes), parts, pa.nulls(len(sizes), pa.binary())], names
             )
         if kind is not None:
             packed = pa.array([np.minimum(counts, 2**32 - 1).astype("<u4").tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.list_(pa.int32()))), packed], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))), packed], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, node long, size long, parts array<int>, counts binary")
+    return docs.select("doc_id", "text", _row_key()).mapInArrow(
+        describe, f"doc_id {id_type}, row_key long, node long, size long, parts array<int>, counts binary"
+    )
 
 
 def _word_levels(counts: DataFrame) -> np.ndarray:
@@ -123,8 +132,8 @@ def _word_levels(counts: DataFrame) -> np.ndarray:
     return np.minimum(255, 8 * np.log2(1 + total)).astype(np.uint8)
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """(gram, node, size, place) for the first n-grams of each document's set, rarest first."""
+def _prefixes(docs: DataFrame, n: int, percent: int, levels: np.ndarray, wanted: Broadcast | None = None) -> DataFrame:
+    """(gram, node, size, place) for the first n-grams of each document's set, rarest first; with a filter, only for those it lets through."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -135,13 +144,32 @@ def _prefixes(docs: DataFrame, n: int, percent: int, levels: np.ndarray) -> Data
             place = np.arange(length.sum()) - np.repeat(before, length)
             grams = ordered[np.repeat(bounds[:-1], length) + place].view(np.int64)
             columns = [grams, np.repeat(_node(hashes, bounds), length), np.repeat(sizes, length).astype(np.int32), place.astype(np.int32)]
+            if wanted is not None:
+                keep = may_hold(wanted.value, grams)
+                columns = [x[keep] for x in columns]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["gram", "node", "size", "place"])
 
     return docs.select("text").mapInArrow(prefixes, "gram long, node long, size int, place int")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are similar enough."""
+def _whole_sets(docs: DataFrame, n: int, wanted: Broadcast) -> DataFrame:
+    """(node, grams): the whole n-gram sets of the documents whose row key the filter lets through."""
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = (batch.filter(pa.array(may_hold(wanted.value, batch.column("row_key").to_numpy()))) for batch in batches)
+        for part in text_slices(asked):
+            hashes, bounds, _ = word_sets(part.column("text"), n)
+            sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(_node(hashes, bounds)), pa.array(sets, pa.binary())], ["node", "grams"])
+
+    return docs.select("text", _row_key()).mapInArrow(whole_sets, "node long, grams binary").dropDuplicates(["node"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are similar enough; row_a and row_b name a document of each.
+
+    Only the sets of these pairs are made and sent, from the texts, so that no table of all sets is kept.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,9 +180,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs)
+    sets = _whole_sets(docs, n, key_filter(pairs.select(F.explode(F.array("row_a", "row_b")).alias("row_key")), F.col("row_key")))
     one = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
     two = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(verify, "a long, b long")
+    links = stored(pairs.join(one, "a").join(two, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(verify, "a long, b long"))
+    discard(pairs)
+    return links
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -166,36 +198,27 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     may share a doc_id or have none; extra columns are ignored.
     """
     described = stored(_describe(docs, n))
-    rows = described.where("counts is null").select("doc_id", "node", "size", "parts")
+    rows = described.where("counts is null").select("doc_id", "row_key", "node", "size", "parts")
     levels = _word_levels(described.where("counts is not null").select("counts"))
 
     grams = _prefixes(docs, n, percent, levels)
-    shared = grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("gram")
-    entries = stored(grams.join(shared, "gram", "left_semi").distinct())
-
-    # Whole sets of the documents that may have a partner, one document for each set.
-    asked = rows.join(entries.select("node").distinct(), "node", "left_semi")
-    holders = asked.groupBy("node").agg(F.min("doc_id").alias("holder"))
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            hashes, bounds, _ = word_sets(part.column("text"), n)
-            keep = np.flatnonzero(_node(hashes, bounds) == part.column("node").to_numpy())
-            sets = pa.array([hashes[bounds[i] : bounds[i + 1]].tobytes() for i in keep], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(keep)), sets], ["node", "grams"])
+    shared = stored(grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("gram"))
+    met = _prefixes(docs, n, percent, levels, key_filter(shared, F.col("gram")))
+    entries = stored(met.join(shared, "gram", "left_semi").distinct())
+    discard(shared)
 
-    texts = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("node", "text")
-    sets = stored(texts.mapInArrow(whole_sets, "node long, grams binary").dropDuplicates(["node"]))
-    spread = asked.groupBy("node").agg(F.first("parts").alias("parts"), F.first("size").alias("n"))
+    # One document for each set that may have a partner.
+    nodes = stored(rows.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("parts").alias("parts"), F.first("size").alias("n"), F.min("row_key").alias("row")
+    ))
 
     def plausible(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose spread over the hash range alone shows too many different n-grams."""
-        one = spread.select(F.col("node").alias("a"), F.col("parts").alias("parts_a"), F.col("n").alias("n_a"))
-        two = spread.select(F.col("node").alias("b"), F.col("parts").alias("parts_b"), F.col("n").alias("n_b"))
+        """Drop pairs whose spread over the hash range alone shows too many different n-grams; add a document of each node."""
+        one, two = (nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("parts", "n", "row"))) for x in "ab")
         apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
         # At intersection i, n_a + n_b - 2i n-grams differ, and (100 + percent) * i >= percent * (n_a + n_b).
         both = F.col("n_a") + F.col("n_b")
-        return pairs.join(one, "a").join(two, "b").where(apart * (100 + percent) <= both * (100 - percent)).select("a", "b")
+        return pairs.join(one, "a").join(two, "b").where(apart * (100 + percent) <= both * (100 - percent)).select("a", "b", "row_a", "row_b")
 
     def possible(other: str) -> Column:
         """Whether lengths, and the n-grams left after the shared one, allow a similar pair."""
@@ -216,7 +239,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             F.min_by("top.pivot.node", F.xxhash64("top.pivot.node", "node", F.lit(turn))).alias("pivot")
         )
         pairs = partners.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        links = stored(links.unionByName(_verified(plausible(pairs), sets, percent)))
+        links = links.unionByName(_verified(plausible(pairs), docs, n, percent))
         groups = stored(connected_components(links))
 
     # What is left: members outside their bucket's largest group, against all of other groups.
@@ -229,10 +252,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     once = (F.col("group") == F.col("top")) | (F.col("few.node") < F.col("node"))
     crossing = few.join(open_, "gram").where((F.col("group") != F.col("few.group")) & possible("few.") & once)
     pairs = crossing.select(F.least("node", "few.node").alias("a"), F.greatest("node", "few.node").alias("b")).distinct()
-    links = links.unionByName(_verified(plausible(pairs), sets, percent))
+    links = links.unionByName(_verified(plausible(pairs), docs, n, percent))
     groups = connected_components(links)
 
-    named = stored(rows.join(groups, "node", "left"))
+    named = stored(rows.select("doc_id", "node", "size").join(groups, "node", "left"))
+    discard(described, entries, nodes)
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("linked_id"))
     equal = named.where("component is null and size > 0").groupBy("node").agg(F.min("doc_id").alias("equal_id"))
     return named.join(names, "component", "left").join(equal, "node", "left").select(

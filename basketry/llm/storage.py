@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from basketry.session import scratch_folder
 
+#: The folder of each table that this process has stored and not yet removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(table: DataFrame) -> DataFrame:
     """Write a table to the folder that spark.checkpoint.dir names, and read it from there.
@@ -17,4 +22,16 @@ def stored(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = scratch_folder(spark, "stored")
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    result = spark.read.schema(table.schema).parquet(path)
+    _folders[result] = path
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove stored tables that nothing will read again; only what `stored` wrote in this process is removed."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path is not None:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
