@@ -1,4 +1,5 @@
 import random
+import re
 
 from basketry.llm.line_dedup import dedupe_lines, repeated_lines
 from tests.llm.rows import SCHEMA, documents, prose
@@ -28,8 +29,9 @@ def made_up_rows():
 
 def test_equals_comparing_every_pair(spark):
     rows = made_up_rows()
-    lines = {((r[0] is None, r[0] or 0, i), x) for r in rows for i, x in enumerate((r[1] or "").split("\n")) if len(x) >= 20}
-    want = {(a[1] if not a[0] else None, a[2]) for a, x in lines if any(b < a and one_edit(x, y) for b, y in lines)}
+    lines = {((r[0] is None, r[0] or 0, i), x) for r in rows for i, x in enumerate((r[1] or "").split("\n")) if re.search("[A-Za-z\x80-\uffff]", x)}
+    repeats = lambda x, y: x == y or (len(x) >= 20 and len(y) >= 20 and one_edit(x, y))
+    want = {(a[1] if not a[0] else None, a[2]) for a, x in lines if any(b < a and repeats(x, y) for b, y in lines)}
     got = {(r.doc_id, r.line_no) for r in repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
     assert got == want and len(want) > 30
 
@@ -41,5 +43,25 @@ def test_texts_lose_only_repeated_lines(spark):
     assert [r.lines_dropped for r in got] == [0, 1, 0, 0]
 
 
+def test_short_lines_repeat_exactly_and_lines_without_letters_stay(spark):
+    ruler = "-" * 30
+    rows = [(1, f"Home\n\n{ruler}\n42"), (2, f"Home\n\n{ruler}\n42\nHose"), (3, "Home")]
+    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], f"\n{ruler}\n42\nHose", ""]
+
+
+def test_rows_without_id_or_with_one_id_keep_their_own_lines(spark):
+    rows = [(None, "first text alone\nshared"), (None, "second text\nshared"), (7, "third\nfourth"), (7, "fifth\nthird"), (7, "fifth\nthird")]
+    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    lines = [x for text in {(r.doc_id, r.text) for r in got} for x in text[1].split("\n")]
+    assert len(got) == 5 and sorted(lines) == ["fifth", "first text alone", "fourth", "second text", "shared", "third"]
+
+
+def test_columns_named_like_internal_ones(spark):
+    rows = [(1, "Home", 1, 2, 3, 4), (2, "Home", 5, 6, 7, 8)]
+    got = dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string, drops int, text_key int, own_key int, document int"))
+    assert sorted(map(tuple, got.collect())) == [(*rows[0], 0), (2, "", *rows[1][2:], 1)]
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
