@@ -260,6 +260,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*new)
     kept = [c for c in docs.columns if c != "text"]
+    # The documents' other columns travel inside one, by number, so that no name can clash.
+    document = F.struct(F.lit(True).alias("is_document"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)))
+    docs = docs.select(document.alias("document"), "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, p = shared.value
@@ -273,7 +276,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             for part, _, bounds, columns in waiting:
                 columns["model"] = pa.array(logs[at : at + part.num_rows])
                 at += part.num_rows
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *columns.values()], [*kept, *columns])
+                yield pa.RecordBatch.from_arrays([part.column("document"), *columns.values()], ["document", *columns])
 
         for part in text_slices(batches):
             keys, bounds = _tokens(part.column("text"))
@@ -292,16 +295,15 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         if waiting:
             yield from scored()
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
     added = "n_tokens long, known double, logs double, outside double, outside_logs double, others array<long>, model double"
-    parts = stored(docs.mapInArrow(score, ", ".join([*fields, added])).withColumn("row", F.monotonically_increasing_id()))
+    parts = stored(docs.mapInArrow(score, f"document {docs.schema['document'].dataType.simpleString()}, {added}").withColumn("row", F.monotonically_increasing_id()))
     # Words that are not frequent get their counts by a join; unseen ones have none.
     others = parts.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"), F.count("n").alias("more_known")
     )
     more = F.coalesce("more_logs", F.lit(0.0))
     return parts.join(others, "row", "left").select(
-        *(F.col(f"`{c}`") for c in kept), "n_tokens", (F.col("known").cast("long") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        *(F.col(f"document.c{i}").alias(c) for i, c in enumerate(kept)), "n_tokens", (F.col("known").cast("long") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * float(vocabulary.log_all)).alias("base_score"),
         (F.col("model") + F.col("outside_logs") + more - F.col("outside") * float(vocabulary.log_rest)).alias("score"),

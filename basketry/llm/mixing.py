@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents are dealt to this many bins of a seeded hash, to find where a partial epoch ends.
 BINS = 4096
@@ -70,8 +72,13 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: flo
     shuffled, so a source that holds most of the rows costs no more than the others.
     """
     docs = docs.drop("source_size", "target", "taken", "repeats")
-    order = F.xxhash64(F.lit(seed), F.col("mix_order"))
-    narrow = docs.select("source", "size", order.alias("place"), F.pmod(order, F.lit(BINS)).cast("int").alias("bin"))
+    order = F.col("place")
+    own_bin = F.pmod(order, F.lit(BINS)).cast("int")
+    # The documents' own columns stay inside one, so that no name can clash.
+    whole = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "source", "size", F.xxhash64(F.lit(seed), F.col("mix_order")).alias("place")
+    )
+    narrow = whole.select("source", "size", "place", own_bin.alias("bin"))
 
     bins = narrow.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     targets = water_fill(cyclic_weights(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights), max_epochs)
@@ -94,18 +101,18 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: flo
     within = narrow.join(last_bin.withColumnRenamed("name", "bin_name"), F.col("source").eqNullSafe(F.col("bin_name")) & (F.col("bin") == F.col("last.bin")))
     places = within.groupBy("source", "place").agg(F.sum("size").alias("place_size"), F.first("last.start").alias("start"))
     last_place = last(places.join(epochs, named), "place", "place_size", "start")
-    ends = (
+    # Stored, so that Spark knows the table's size: few sources are broadcast, and a large source is not gathered.
+    ends = stored(
         epochs.join(last_bin.select(F.col("name").alias("b"), F.col("last.bin").alias("last_bin")), F.col("name").eqNullSafe(F.col("b")))
         .join(last_place.select(F.col("name").alias("p"), "last"), F.col("name").eqNullSafe(F.col("p")))
         .select("name", "source_size", "target", "epochs", "part", "last_bin", "last")
     )
-    own_bin = F.pmod(order, F.lit(BINS)).cast("int")
     before = (own_bin < F.col("last_bin")) | ((own_bin == F.col("last_bin")) & (order < F.col("last.place")))
     share = F.col("size") * (F.col("part") - F.col("last.start")) / F.col("last.place_size")
     extra = F.when(before, F.col("size")).when(order == F.col("last.place"), F.coalesce(F.round(share), F.lit(0))).otherwise(0)
     return (
-        docs.join(ends, named)
+        whole.join(ends, named)
         .withColumn("taken", (F.col("epochs") * F.col("size") + extra).cast("long"))
         .withColumn("repeats", F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(F.lit(0.0)))
-        .select(*docs.columns, "source_size", "target", "taken", "repeats")
+        .select(*(F.col(f"document.`{c}`") for c in docs.columns), "source_size", "target", "taken", "repeats")
     )
