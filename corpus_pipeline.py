@@ -33,10 +33,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of documents similar in their five-word shingles, keep the one with the smallest id."""
-    groups = ngram_join.similar_groups(docs, n=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of documents similar in their five-word shingles, keep the one with the smallest id.
+
+    Ids may be null (they come last) or shared by different texts. Of rows equal in id and
+    text one stays. Texts without words are similar to none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"))
+    groups = ngram_join.similar_groups(docs.select(key.alias("doc_id"), "text"), n=5, percent=80)
+    marks = stored(
+        groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.count("*").alias("copies"), F.min("component_id").alias("stays"))
+        .where("copies > 1 or row_key <> stays")
+    )
+    repeated = docs.join(marks.where("row_key = stays"), key == F.col("row_key"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marks, key == F.col("row_key"), "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
