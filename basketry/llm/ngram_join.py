@@ -30,8 +30,8 @@ from basketry.llm.storage import discard, stored
 
 #: Word counts are kept in this many slots; they only decide the order of n-grams.
 SLOTS = 1 << 16
-#: Parts of the hash range for the last filter before pairs are verified.
-PARTS = 16
+#: Parts of the hash range for the last filter before pairs are verified (6 bits). Long texts need many to be told apart.
+PARTS = 64
 PIVOT_ROUNDS = 2
 STEPS = np.random.default_rng(9).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -99,7 +99,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
             hashes, bounds, slots = word_sets(part.column("text"), n)
             counts += np.bincount(slots, minlength=SLOTS)
             sizes = np.diff(bounds)
-            own = np.repeat(np.arange(len(sizes)), sizes) * PARTS + (hashes >> np.uint64(60)).astype(np.int64)
+            own = np.repeat(np.arange(len(sizes)), sizes) * PARTS + (hashes >> np.uint64(58)).astype(np.int64)
             spread = np.bincount(own, minlength=len(sizes) * PARTS).astype(np.int32)
             parts = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARTS), pa.array(spread))
             kind = part.column("doc_id").type
