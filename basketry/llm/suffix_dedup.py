@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrow_text import BASE, BYTE_CODE, powers, scramble, text_bytes, text_slices
-from basketry.llm.storage import stored
+from basketry.llm.storage import discard, stored
 
 GRAM = 24
 #: One in so many runs cuts a stretch.
@@ -208,7 +208,7 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _earlier_suffixes(stretches: DataFrame, length: int) -> DataFrame:
-    """(stretch_id, at): suffixes of which an equal one has a smaller owner. Owners are numbers.
+    """(stretch_id, at, count): `count` neighbouring suffixes from `at` on of which equal ones have smaller owners. Owners are numbers.
 
     Suffixes that are equal for `length` bytes have their anchor, the first of the runs with
     the smallest hash there, at the same distance. So neighbouring suffixes with one anchor
@@ -251,25 +251,35 @@ def _earlier_suffixes(stretches: DataFrame, length: int) -> DataFrame:
             owners = np.repeat(owner[own], n)[by_text]
             least = np.full(group[-1] + 1, np.iinfo(np.int64).max)
             np.minimum.at(least, group, owners)
-            # The first and last anchor may go on in the next partition; both sides tell their least owner.
-            edge = np.repeat((gram[rows] == 0) | (gram[rows] == gram[-1]), n)[by_text]
-            keep = np.flatnonzero(edge | (least[group] < owners))
-            at = by_text[keep]
-            suffix = pa.array([text[i, :length].tobytes() if e else None for i, e in zip(at, edge[keep], strict=True)], pa.binary())
-            columns = np.repeat(stretch[own], n)[at], _spread(place[own] // ROOM, n)[at], owners[keep], least[group[keep]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), suffix], ["stretch_id", "at", "owner", "least", "edge"])
+            found = least[group] < owners
+            # The first and last anchor may go on in the next partition. Only suffixes without an earlier equal here
+            # are open then, so a very common passage sends few rows.
+            edge = by_text[np.repeat((gram[rows] == 0) | (gram[rows] == gram[-1]), n)[by_text] & ~found]
+            # Neighbours in one piece that are found make one row.
+            piece = np.repeat(np.arange(len(n)), n)
+            marked, new = np.zeros(len(piece), bool), np.append(True, piece[1:] != piece[:-1])
+            marked[by_text[found]] = True
+            first = np.flatnonzero(marked & (new | ~np.append(False, marked[:-1])))
+            last = np.flatnonzero(marked & np.append(new[1:] | ~marked[1:], True))
+            at = np.append(first, edge)
+            columns = stretch[own][piece[at]], _spread(place[own] // ROOM, n)[at], np.append(last - first + 1, np.ones(len(edge), np.int64)), owner[own][piece[at]]
+            suffix = pa.array([None] * len(first) + [text[i, :length].tobytes() for i in edge], pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), suffix], ["stretch_id", "at", "count", "owner", "edge"])
 
     partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leading = F.substring("piece", (F.col("place") % ROOM + 1).cast("int"), F.lit(GRAM))
     found = stored(
         stretches.mapInArrow(pieces, "piece binary, stretch_id long, place long, owner long")
         .repartitionByRange(partitions, leading, "stretch_id")
-        .mapInArrow(compare, "stretch_id long, at long, owner long, least long, edge binary")
+        .mapInArrow(compare, "stretch_id long, at long, count long, owner long, edge binary")
     )
-    edges = found.where("edge is not null").groupBy("edge").agg(F.min("least").alias("across"))
+    edges = found.where("edge is not null").groupBy("edge").agg(F.min("owner").alias("across"))
     # Most suffixes are at no edge; they stay out of the join, where nulls would gather in one task.
-    across = found.join(edges, "edge").where("least(least, across) < owner")
-    return found.where("edge is null").select("stretch_id", "at").unionByName(across.select("stretch_id", "at"))
+    across = found.join(edges, "edge").where("across < owner")
+    columns = ["stretch_id", "at", "count"]
+    earlier = stored(found.where("edge is null").select(columns).unionByName(across.select(columns)))
+    discard(found)
+    return earlier
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -284,19 +294,24 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must be over {GRAM}")
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     keyed = docs.select("doc_id", "text", owner.alias("owner"), F.xxhash64("doc_id", "text").alias("key"))
-    runs = shared_runs(keyed, length)
-    stretches = stored(_stretches(keyed.join(runs, F.col("key") == F.col("run_key")), length).withColumn("stretch_id", F.xxhash64("stretch")))
-    distinct = stretches.groupBy("stretch_id").agg(F.min("owner").alias("owner"), F.first("stretch").alias("stretch"))
-    earlier = _earlier_suffixes(distinct, length).groupBy("stretch_id").agg(F.collect_list("at").alias("at"))
+    # Each step is stored, so that the disk never holds more than one step's shuffles.
+    runs = stored(shared_runs(keyed, length))
+    stretches = stored(_stretches(keyed.join(runs, F.col("key") == F.col("run_key")), length).select(
+        "*", F.octet_length("stretch").alias("n"), F.xxhash64("stretch").alias("stretch_id")
+    ))
+    discard(runs)
+    distinct = stored(stretches.groupBy("stretch_id").agg(F.min("owner").alias("owner"), F.first("stretch").alias("stretch")))
+    found = _earlier_suffixes(distinct, length)
+    earlier = found.groupBy("stretch_id").agg(F.collect_list(F.struct("at", "count")).alias("runs"))
 
     # A stretch that an earlier document holds as a whole goes as a whole.
-    first = stretches.groupBy("stretch_id").agg(F.min("owner").alias("first"))
-    n = F.octet_length("stretch")
-    spans = stretches.select("key", "owner", "start", n.alias("n"), "stretch_id").join(first, "stretch_id").join(earlier, "stretch_id", "left").select(
+    first = distinct.select("stretch_id", F.col("owner").alias("first"))
+    spans = stored(stretches.drop("stretch").join(first, "stretch_id").join(earlier, "stretch_id", "left").select(
         "key", F.when(F.col("owner") > F.col("first"), F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("n")).alias("b")))).otherwise(
-            F.transform("at", lambda x: F.struct((F.col("start") + x).alias("a"), (F.col("start") + x + length).alias("b")))
+            F.transform("runs", lambda x: F.struct((F.col("start") + x["at"]).alias("a"), (F.col("start") + x["at"] + x["count"] - 1 + length).alias("b")))
         ).alias("spans")
-    ).where("spans is not null").groupBy(F.col("key").alias("span_key")).agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    ).where("spans is not null").groupBy(F.col("key").alias("span_key")).agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    discard(stretches, distinct, found)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

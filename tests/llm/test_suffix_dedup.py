@@ -34,6 +34,18 @@ def test_equals_looking_up_every_window(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        blocks = disk.getAllBlocks()
+        return {b.name() for b in map(blocks.apply, range(blocks.size())) if b.isShuffle()}
+
+    before = shuffles()
+    remove_repeats(spark.createDataFrame(documents(12), SCHEMA))
+    assert not shuffles() - before
+
+
 def test_documents_whose_keys_differ_in_high_bits_only(spark):
     passage = "a passage of more than fifty bytes that only two documents share"
     # Made-up documents, with ids for which the low 40 bits of their keys are equal.
