@@ -3,8 +3,8 @@
 Each document's n-grams are put in one order for the whole corpus, rarest words first.
 Two similar sets must share an n-gram among the first few of each, so only those
 prefixes are joined. Candidates pass filters on length, on the place of the shared
-n-gram and on how the n-grams spread over parts of the hash range; each pair that is
-left is verified once, on the whole sets.
+n-gram and on sketches, which tell in which parts of the hash range a set has an odd
+number of n-grams; each pair that is left is verified once, on the whole sets.
 
 Documents with equal sets are one node. In a bucket of documents that share an n-gram,
 members are first compared with one pivot of the bucket's largest group, round by round;
@@ -30,8 +30,8 @@ from basketry.llm.storage import discard, stored
 
 #: Word counts are kept in this many slots; they only decide the order of n-grams.
 SLOTS = 1 << 16
-#: Parts of the hash range for the last filter before pairs are verified (6 bits). Long texts need many to be told apart.
-PARTS = 64
+#: Numbers of 64 bits in a sketch of fixed size, which filters pairs where they meet.
+WORDS = 8
 PIVOT_ROUNDS = 2
 STEPS = np.random.default_rng(9).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -84,35 +84,51 @@ def _node(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, scramble(sums[bounds[1:]] - sums[bounds[:-1]] + np.uint64(1)), 0).astype(np.uint64).view(np.int64)
 
 
+def _sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each part of the hash range: whether the set has an odd number of n-grams there.
+
+    Where two sketches differ, the sets differ by an n-gram at least. There are two parts
+    for each n-gram or more, so that long texts are told apart as well as short ones.
+    """
+    parts = max(64 * WORDS, 1 << (2 * len(hashes)).bit_length())
+    counts = np.bincount((hashes & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((counts & 1).astype(np.uint8))
+
+
+def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with fewer parts, in `size` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 def _row_key() -> Column:
     """Tells a document's row from others; rows that share it are the same in id and text."""
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: doc_id, row_key, node, size of its set and its spread over the parts; and word counts of each task."""
+    """Per document: doc_id, row_key, node, size of its set and its sketches; and word counts of each task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(SLOTS, np.int64), None
-        names = ["doc_id", "row_key", "node", "size", "parts", "counts"]
+        names = ["doc_id", "row_key", "node", "size", "words", "sketch", "counts"]
         for part in text_slices(batches):
             hashes, bounds, slots = word_sets(part.column("text"), n)
             counts += np.bincount(slots, minlength=SLOTS)
             sizes = np.diff(bounds)
-            own = np.repeat(np.arange(len(sizes)), sizes) * PARTS + (hashes >> np.uint64(58)).astype(np.int64)
-            spread = np.bincount(own, minlength=len(sizes) * PARTS).astype(np.int32)
-            parts = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PARTS), pa.array(spread))
+            sketches = [_sketch(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            words = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([_fold(x, 8 * WORDS) for x in sketches]).view(np.int64)), WORDS).cast(pa.list_(pa.int64()))
             kind = part.column("doc_id").type
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("row_key"), pa.array(_node(hashes, bounds)), pa.array(sizes), parts, pa.nulls(len(sizes), pa.binary())], names
+                [part.column("doc_id"), part.column("row_key"), pa.array(_node(hashes, bounds)), pa.array(sizes), words,
+                 pa.array([x.tobytes() for x in sketches], pa.binary()), pa.nulls(len(sizes), pa.binary())], names
             )
         if kind is not None:
             packed = pa.array([np.minimum(counts, 2**32 - 1).astype("<u4").tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))), packed], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, kind), *(pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())), packed], names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", _row_key()).mapInArrow(
-        describe, f"doc_id {id_type}, row_key long, node long, size long, parts array<int>, counts binary"
+        describe, f"doc_id {id_type}, row_key long, node long, size long, words array<long>, sketch binary, counts binary"
     )
 
 
@@ -165,6 +181,31 @@ def _whole_sets(docs: DataFrame, n: int, wanted: Broadcast) -> DataFrame:
     return docs.select("text", _row_key()).mapInArrow(whole_sets, "node long, grams binary").dropDuplicates(["node"])
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b, row_a, row_b): the pairs whose sketches do not show too many different n-grams, with a document of each node."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, both in zip(batch.column("sketch_a"), batch.column("sketch_b"), batch.column("both").to_pylist(), strict=True):
+                x, y = (np.frombuffer(z.as_buffer(), np.uint8) for z in (x, y))
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count(_fold(x, size) ^ _fold(y, size)).sum())
+                keep.append(_near(apart, both, percent))
+            yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(keep, pa.bool_()))
+
+    one, two = (nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("sketch", "n", "row"))) for x in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "row_a", "row_b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("both")).mapInArrow(
+        compare, "a long, b long, row_a long, row_b long"
+    )
+
+
+def _near(apart: Column | int, both: Column | int, percent: int) -> Column | bool:
+    """Whether sets of `both` n-grams together can be similar if `apart` of them are in one set only."""
+    # At intersection i, both - 2i n-grams differ, and (100 + percent) * i >= percent * both.
+    return apart * (100 + percent) <= both * (100 - percent)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar enough; row_a and row_b name a document of each.
 
@@ -198,7 +239,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     may share a doc_id or have none; extra columns are ignored.
     """
     described = stored(_describe(docs, n))
-    rows = described.where("counts is null").select("doc_id", "row_key", "node", "size", "parts")
+    rows = described.where("counts is null").select("doc_id", "row_key", "node", "size", "words", "sketch")
     levels = _word_levels(described.where("counts is not null").select("counts"))
 
     grams = _prefixes(docs, n, percent, levels)
@@ -209,17 +250,9 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     # One document for each set that may have a partner.
     nodes = stored(rows.join(entries.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("parts").alias("parts"), F.first("size").alias("n"), F.min("row_key").alias("row")
+        F.first("words").alias("words"), F.first("sketch").alias("sketch"), F.first("size").alias("n"), F.min("row_key").alias("row")
     ))
 
-    def plausible(pairs: DataFrame) -> DataFrame:
-        """Drop pairs whose spread over the hash range alone shows too many different n-grams; add a document of each node."""
-        one, two = (nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("parts", "n", "row"))) for x in "ab")
-        apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-        # At intersection i, n_a + n_b - 2i n-grams differ, and (100 + percent) * i >= percent * (n_a + n_b).
-        both = F.col("n_a") + F.col("n_b")
-        return pairs.join(one, "a").join(two, "b").where(apart * (100 + percent) <= both * (100 - percent)).select("a", "b", "row_a", "row_b")
-
     def possible(other: str) -> Column:
         """Whether lengths, and the n-grams left after the shared one, allow a similar pair."""
         size, place = F.col(f"{other}size"), F.col(f"{other}place")
@@ -239,7 +272,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             F.min_by("top.pivot.node", F.xxhash64("top.pivot.node", "node", F.lit(turn))).alias("pivot")
         )
         pairs = partners.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        links = links.unionByName(_verified(plausible(pairs), docs, n, percent))
+        links = links.unionByName(_verified(_plausible(pairs, nodes, percent), docs, n, percent))
         groups = stored(connected_components(links))
 
     # What is left: members outside their bucket's largest group, against all of other groups.
@@ -247,12 +280,15 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     largest = members.groupBy("gram", "group").agg(F.count("*").alias("rows")).groupBy("gram").agg(
         F.max_by("group", F.struct("rows", "group")).alias("top"), F.count("*").alias("groups")
     ).where("groups > 1")
-    open_ = members.join(largest.select("gram", "top"), "gram")
-    few = open_.where("group <> top").select("gram", F.struct("node", "group", "size", "place").alias("few"))
+    words = [f"word{i}" for i in range(WORDS)]
+    short = nodes.select("node", *(F.col("words")[i].alias(w) for i, w in enumerate(words)))
+    open_ = members.join(largest.select("gram", "top"), "gram").join(short, "node")
+    few = open_.where("group <> top").select("gram", F.struct("node", "group", "size", "place", *words).alias("few"))
+    apart = sum((F.bit_count(F.col(w).bitwiseXOR(F.col(f"few.{w}"))) for w in words), F.lit(0))
     once = (F.col("group") == F.col("top")) | (F.col("few.node") < F.col("node"))
-    crossing = few.join(open_, "gram").where((F.col("group") != F.col("few.group")) & possible("few.") & once)
+    crossing = few.join(open_, "gram").where((F.col("group") != F.col("few.group")) & possible("few.") & once & _near(apart, F.col("size") + F.col("few.size"), percent))
     pairs = crossing.select(F.least("node", "few.node").alias("a"), F.greatest("node", "few.node").alias("b")).distinct()
-    links = links.unionByName(_verified(plausible(pairs), docs, n, percent))
+    links = links.unionByName(_verified(_plausible(pairs, nodes, percent), docs, n, percent))
     groups = connected_components(links)
 
     named = stored(rows.select("doc_id", "node", "size").join(groups, "node", "left"))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from basketry.llm import ngram_join
 from basketry.llm.ngram_join import similar_groups
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -52,3 +53,15 @@ def test_groups_equal_comparing_every_pair(spark, n, percent):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_long_texts_that_share_a_passage_are_not_compared_whole(spark, monkeypatch):
+    rng = random.Random(4)
+    # Made-up texts of random words, each with the same rare words at its end.
+    rare = " ".join(f"rare{i}" for i in range(12))
+    rows = [(i, " ".join(f"w{rng.randrange(300)}" for _ in range(2000)) + " " + rare) for i in range(12)]
+    verified, compared = ngram_join._verified, []
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    got = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(compared) == 0
+    assert all(r.doc_id == r.component_id for r in got)
