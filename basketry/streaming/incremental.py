@@ -1,26 +1,22 @@
 """Exactly-once incremental aggregation with Structured Streaming.
 
-* **keyed aggregates** - a streaming `groupBy(keys).agg(...)` (sums, counts, minima, maxima),
-  optionally after `dropDuplicates` for exact distinct counts, run in update mode. Its state
-  lives in Spark's state store. Each micro-batch carries the new full values of the keys it
-  changed, and `foreachBatch` appends just those to the published table;
-* **distinct rows** - `dropDuplicates` in append mode: each micro-batch holds only rows
-  never seen before, appended once;
+* **totals** - sums, counts, minima and distinct keys. Each micro-batch is aggregated by itself and its
+  result appended to a published table; reading combines what all batches have added. So a batch
+  costs what its own lines cost, however long the history is, and no line is
+  compared with state kept for all earlier ones;
 * **batches** - a job that merges each micro-batch into tables of its own.
 
 Whatever a batch writes is tagged with the checkpoint and the batch's number, so a batch that
 is run again after a failure does not write twice, and a stream with a new checkpoint is
-not mistaken for the old one. No watermark is set on purpose: a line may arrive weeks late
-and must still count, so the state keeps every key. For large state use the RocksDB state
-store provider (`spark.sql.streaming.stateStore.providerClass`).
+not mistaken for the old one. A line may arrive weeks late and still counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources.tables import TableStore
@@ -36,31 +32,32 @@ def batch_tag(batch: DataFrame, batch_id: int) -> str:
 
 
 @dataclass
-class KeyedAggregate:
-    """A published table kept equal to a streaming aggregation keyed by `keys`."""
+class Totals:
+    """A published table with one row of totals for each of its keys.
 
-    name: str
-    keys: list[str]
-    aggregate: Callable[[DataFrame], DataFrame]
-
-    def read(self, store: TableStore) -> DataFrame:
-        return store.newest(self.name, self.keys)
+    `rows` turns staged lines into rows of all columns in `schema`; `values` says how those that are
+    not keys are combined (F.sum, F.min, F.max). Without values the table holds distinct keys.
+    """
 
+    name: str
+    schema: str
+    rows: Callable[[DataFrame], DataFrame]
+    values: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
-@dataclass
-class DistinctRows:
-    """A published append-only table of rows deduplicated on `columns` across all history."""
+    def combine(self, rows: DataFrame) -> DataFrame:
+        keys = [c for c in rows.columns if c not in self.values]
+        if not self.values:
+            return rows.distinct()
+        return rows.groupBy(*keys).agg(*(how(c).alias(c) for c, how in self.values.items()))
 
-    name: str
-    columns: list[str]
-    select: Callable[[DataFrame], DataFrame]
+    def read(self, store: TableStore) -> DataFrame:
+        return store.combined(self.name, self.combine, self.schema)
 
 
-def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_root: str, name: str, available_now: bool = True, mode: str = "append") -> StreamingQuery:
+def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_root: str, name: str, available_now: bool = True) -> StreamingQuery:
     """Run `handler` on every micro-batch, with progress kept below `checkpoint_root`."""
     writer = (
         df.writeStream.queryName(name)
-        .outputMode(mode)
         .option("checkpointLocation", f"{checkpoint_root}/{name}")
         .foreachBatch(handler)
     )
@@ -68,26 +65,15 @@ def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     return writer.start()
 
 
-def start_keyed(
-    lines: DataFrame, store: TableStore, checkpoint_root: str, spec: KeyedAggregate, available_now: bool = True
-) -> StreamingQuery:
-    """Run `spec`'s streaming aggregation and append the changed keys of every batch."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, spec.name, spec.keys, batch_tag(batch, batch_id))
-
-    return start_batches(spec.aggregate(lines), upsert, checkpoint_root, spec.name, available_now, "update")
-
-
-def start_distinct(
-    lines: DataFrame, store: TableStore, checkpoint_root: str, spec: DistinctRows, available_now: bool = True
+def start_totals(
+    lines: DataFrame, store: TableStore, checkpoint_root: str, totals: Totals, available_now: bool = True
 ) -> StreamingQuery:
-    """Deduplicate `spec`'s rows in the state store and append the new ones per batch."""
+    """Add the totals of every micro-batch to their table."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        store.append_part(batch.select(*spec.columns), spec.name, batch_tag(batch, batch_id))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(totals.combine(totals.rows(batch)), totals.name, batch_tag(batch, batch_id), totals.combine)
 
-    return start_batches(spec.select(lines).dropDuplicates(spec.columns), append, checkpoint_root, spec.name, available_now)
+    return start_batches(lines, add, checkpoint_root, totals.name, available_now)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

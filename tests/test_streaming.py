@@ -17,7 +17,7 @@ from basketry.plans.settings import DEFAULT
 from basketry.sources.deliveries import DeliveryLog
 from basketry.sources.tables import TableStore, read_table
 from basketry.streaming import jobs as sj
-from basketry.streaming.incremental import await_all
+from basketry.streaming.incremental import Totals, await_all
 from compare import data_dir, same_rows
 
 AS_OF = dt.date(2024, 12, 9)
@@ -164,3 +164,26 @@ def test_merged_deliveries_write_only_new_lines(spark, tmp_path):
     later = delivery(spark, "a", 1, [7, 8, 9]).union(delivery(spark, "b", 3, [5, 6]))
     assert invoices(jobs.merge_delivery_batch(later, store)) == ["2-1", "2-2", "3-5", "3-6"]
     assert store.read_parts("staged_deliveries").count() == 5
+
+
+def test_totals_are_added_once_and_summed_up(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(TableStore, "PARTS_PER_SUMMARY", 3)
+    store, totals = TableStore(spark, str(tmp_path)), Totals("t", "k string, n bigint", lambda lines: lines, {"n": F.sum})
+    assert totals.read(store).collect() == []
+    for tag, rows in (("1", [("a", 2), (None, 1)]), ("2", [("a", 3)]), ("2", [("a", 99)]), ("3", [("b", 1), (None, 4)]), ("4", [("a", 1)])):
+        store.add(totals.combine(spark.createDataFrame(rows, totals.schema)), "t", tag, totals.combine)
+    # The third part is followed by a summary, which takes the place of the parts before it.
+    assert store.part_count("t") == 5
+    assert {r.k: r.n for r in totals.read(store).collect()} == {"a": 6, "b": 1, None: 5}
+
+
+def test_streams_keep_no_state_of_earlier_lines(spark, tmp_path):
+    lines = read_table(spark, data_dir("sf0.001"), "invoice_lines")
+    lines.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    stream, store, kept = sj.line_stream(spark, str(tmp_path / "landing")), TableStore(spark, str(tmp_path / "state")), str(tmp_path / "checkpoints")
+    queries = [
+        *sj.start_quality_audit(stream, store, kept), *sj.start_cohort_activity(stream, store, kept), *sj.start_cohort_retention(stream, store, kept),
+        *sj.start_monthly_kpis(stream, store, kept), *sj.start_campaign_uplift(stream, store, kept, DEFAULT.holiday),
+    ]
+    await_all(queries)
+    assert len(queries) == 5 and all(not q.lastProgress.stateOperators for q in queries)
