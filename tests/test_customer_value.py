@@ -84,3 +84,19 @@ def test_affinity_equals_counting_all_pairs(spark, monkeypatch):
         for i, (q, n) in enumerate(sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:5]):
             want[p, i + 1] = (q, n, n / len(owners))
     assert got == want
+
+
+def test_each_task_sends_a_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "PAIRS_AT_ONCE", 4)
+    baskets = spark.createDataFrame([([0, 1, 2, 3], 0, 4)] * 50 + [([1, 3, 7], 1, 3)], "basket array<long>, start int, stop int").coalesce(1)
+    got = [(r.pair >> 32, r.pair & 0xFFFFFFFF, r.n) for r in affinity._pair_counts(baskets, 8).collect()]
+    assert sorted(got) == [(0, 1, 50), (0, 2, 50), (0, 3, 50), (1, 2, 50), (1, 3, 50), (2, 3, 50), (3, 7, 1)]
+
+
+def test_affinity_beyond_the_table_of_popular_products(spark, monkeypatch):
+    bought = spark.createDataFrame([(f"c{c}", f"{p}") for c in range(30) for p in range(40) if (c * p) % 7 < 3], "customer_id string, stock_code string")
+    whole = sorted(affinity.product_affinity(bought).collect())
+    monkeypatch.setattr(affinity, "TABLE_SIDE", 6)
+    monkeypatch.setattr(affinity, "BASKET_PART", 5)
+    monkeypatch.setattr(affinity, "BROADCAST_PRODUCTS", 0)
+    assert sorted(affinity.product_affinity(bought).collect()) == whole and len(whole) == 200
