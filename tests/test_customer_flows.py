@@ -108,3 +108,11 @@ def test_ab_test_compares_customers_known_before_the_campaign(spark):
         error = math.sqrt(variance(treated) / len(treated) + variance(control) / len(control))
         assert (r.uplift, r.standard_error) == (pytest.approx(mean(treated) - mean(control)), pytest.approx(error))
         assert r.ci_high - r.ci_low == pytest.approx(2 * 1.96 * error)
+
+
+def test_recommending_sends_purchases_once(spark):
+    bought = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "1")], "customer_id string, stock_code string")
+    partners = spark.createDataFrame([("1", 1, "2", 1, 0.5), ("2", 1, "1", 1, 1.0)], "stock_code string, rank bigint, partner_code string, customers bigint, share double")
+    offers = affinity.recommend_products(bought, partners)
+    assert offers._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in offers.collect()] == [("b", 1, "2", 0.5)]
