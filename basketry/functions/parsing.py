@@ -30,9 +30,9 @@ NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "#N/A", "n/a", "None
 
 PRICE_TYPE = "decimal(18,4)"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_SPACE = " \t\n\x0b\f\r"
 # Optionally signed integer, or a number whose fraction is all zeros ('6.0').
-_INTEGER_TEXT = r"^([+-]?)([0-9]+)(\.0*)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 # Optionally signed plain decimal with at most four significant fraction digits.
 _PRICE_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,4}0*)?|\.[0-9]{1,4}0*)$"
 # 'M/d/yyyy H:mm', e.g. '10/28/2024 13:22'.
@@ -48,14 +48,13 @@ def null_na(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_SPACE))
 
 
 def parse_quantity(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Integer quantity from text such as '6', ' -3 ' or '6.0'; NULL otherwise."""
     t = strip_space(null_na(text, na_tokens))
-    whole = F.regexp_replace(t, _INTEGER_TEXT, "$1$2")
-    return F.when(t.rlike(_INTEGER_TEXT), whole.try_cast("bigint"))
+    return F.when(t.rlike(_INTEGER_TEXT), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def parse_price(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
@@ -67,24 +66,17 @@ def parse_price(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
 def parse_invoice_date(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
     """Zone-free timestamp from 'M/d/yyyy H:mm' or 'yyyy-MM-dd HH:mm:ss'.
 
-    The shape is checked with one anchored pattern per format and the numbers
-    are taken from a single split on non-digits. Impossible calendar values
+    The shape is checked with one anchored pattern per format. The text is then cast once, after
+    plain cuts have brought it to the second format: taking the numbers out one by one
+    would split the text again for each of them. Impossible calendar values
     ('2/30/2024 8:26', '31/12/2024 10:00') and any other text give NULL.
     """
     t = null_na(text, na_tokens)
-    us, iso = t.rlike(_US_MINUTES), t.rlike(_ISO_SECONDS)
-    parts = F.split(t, "[^0-9]+")
-
-    def num(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    year = F.when(us, num(3)).otherwise(num(1))
-    month = F.when(us, num(1)).otherwise(num(2))
-    day = F.when(us, num(2)).otherwise(num(3))
-    hour, minute = num(4), num(5)
-    second = F.when(us, F.lit(0)).otherwise(num(6))
-    ok = (us | iso) & (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    day, clock = F.substring_index(t, " ", 1), F.substring_index(t, " ", -1)
+    year, month_day = F.substring_index(day, "/", -1), F.substring_index(day, "/", 2)
+    hour, minute = F.substring_index(clock, ":", 1), F.substring(F.substring_index(clock, ":", -1), 1, 2)
+    us = F.concat(year, F.lit("-"), F.replace(month_day, F.lit("/"), F.lit("-")), F.lit(" "), hour, F.lit(":"), minute, F.lit(":00"))
+    return F.when(t.rlike(_US_MINUTES), us).when(t.rlike(_ISO_SECONDS), F.substring(t, 1, 19)).try_cast("timestamp_ntz")
 
 
 def clean_customer_id(text: Column, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:

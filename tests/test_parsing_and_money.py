@@ -79,3 +79,10 @@ def test_custom_na_tokens(spark):
     raw = spark.createDataFrame([row], ", ".join(f"{c} string" for c in RAW_COLUMNS))
     got = normalise_lines(raw, na_tokens=("-", "?")).first()
     assert got.description is None and got.customer_id is None and got.quantity == 5
+
+
+def test_dates_are_parsed_without_splitting_the_text_for_each_number(spark):
+    parsed = spark.createDataFrame([("10/28/2024 13:22",)], "t string").select(parse_invoice_date(F.col("t")).alias("d"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("split(") == 0 and plan.count("RLIKE") == 2
+    assert str(parsed.first().d) == "2024-10-28 13:22:00"
